@@ -1,0 +1,41 @@
+"""Partition-scoped, replay-safe upserts used by the streaming jobs.
+
+A micro-batch touches a few partitions of a keyed table. ``upsert_partitions`` reads
+only those partitions (a semi-join on the partition column, pruned at the scan),
+merges them with the new rows by last-wins on an ordering that every row carries,
+checkpoints the merge to cut its lineage from the files it will replace, and
+overwrites just those partitions. Because the winner is decided by the stored order
+columns and not by arrival, replaying a micro-batch or applying files in another
+grouping gives the same table.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rivulet.operators.dedup import latest_by_key
+from rivulet.session import checkpoint_root
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jvm_path)
+
+
+def upsert_partitions(spark: SparkSession, new_rows: DataFrame, root: str, keys: Sequence[str],
+                      order: Sequence[str], partition_col: str) -> None:
+    """Merge ``new_rows`` into the Parquet table at ``root`` partition by partition."""
+    checkpoint_root(spark)
+    columns = new_rows.columns
+    combined = new_rows
+    if path_exists(spark, root):
+        touched = new_rows.select(partition_col).distinct()
+        existing = spark.read.schema(new_rows.schema).parquet(root).join(touched, partition_col, "left_semi")
+        combined = existing.select(*columns).unionByName(new_rows)
+    merged = latest_by_key(combined, keys, order, columns=[c for c in columns if c not in keys])
+    merged = merged.select(*columns).checkpoint(eager=True)
+    (merged.repartition(partition_col).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(root))
