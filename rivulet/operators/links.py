@@ -78,24 +78,26 @@ def internal_links(links: DataFrame, pub: DataFrame) -> DataFrame:
             .join(pub.select("path", "slug", "simple_slug"), "path"))
 
 
-def resolve_links(links: DataFrame, known: DataFrame | None, strategy: str) -> DataFrame:
+def resolve_links(links: DataFrame, known: DataFrame | None, strategy: str,
+                  keep: tuple[str, ...] = ()) -> DataFrame:
     """Distinct (path, target) with targets in simple form, for one resolution strategy.
 
     ``links`` carries path, slug and target. ``shortest`` takes the only known slug
     whose final segment equals a one-segment link, else reads the link from the root;
     ``absolute`` reads from the root; ``relative`` walks from the linking note's folder.
+    ``keep`` columns are carried per link (then rows are per link, not distinct).
     """
     decoded = _segments(tx.uri_decode(F.col("target")))
     if strategy == "relative":
         walked = resolve_segments(_folder_segments(F.col("slug")), F.transform(
             decoded, lambda s: F.when(s.isin("..", ".", ""), s).otherwise(tx.slug_text(s))))
         slug = tx.slugify_path(F.array_join(walked, "/"))
-        return links.select("path", tx.simple_slug(slug).alias("target")).distinct()
+        return _finish(links.select("path", *keep, tx.simple_slug(slug).alias("target")), keep)
     kept = F.filter(decoded, lambda s: ~s.isin("", ".", ".."))
-    base = links.select("path", tx.slugify_path(F.array_join(kept, "/")).alias("_slug"),
+    base = links.select("path", *keep, tx.slugify_path(F.array_join(kept, "/")).alias("_slug"),
                         F.exists(decoded, lambda s: s == "..").alias("_up"))
     if strategy == "absolute":
-        return base.select("path", tx.simple_slug(F.col("_slug")).alias("target")).distinct()
+        return _finish(base.select("path", *keep, tx.simple_slug(F.col("_slug")).alias("target")), keep)
     if strategy != "shortest":
         raise ValueError(f"unknown strategy {strategy}")
     unique_names = (known.select("slug", F.element_at(_segments(F.col("slug")), -1).alias("_name"))
@@ -104,7 +106,11 @@ def resolve_links(links: DataFrame, known: DataFrame | None, strategy: str) -> D
     one_segment = ~F.col("_up") & ~F.col("_slug").contains("/")
     joined = base.join(unique_names, one_segment & (F.col("_slug") == F.col("_name")), "left")
     target = F.coalesce(F.col("_only"), F.col("_slug"))
-    return joined.select("path", tx.simple_slug(target).alias("target")).distinct()
+    return _finish(joined.select("path", *keep, tx.simple_slug(target).alias("target")), keep)
+
+
+def _finish(df: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    return df if keep else df.distinct()
 
 
 def broken_links(links: DataFrame, known: DataFrame) -> DataFrame:

@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rivulet.operators import changes as ch
+from rivulet.operators import embeds as em
 from rivulet.operators import hierarchy as hi
 from rivulet.operators import links as lk
 from rivulet.operators import notes as nt
 from rivulet.operators import search as se
-from rivulet.session import table_path
+from rivulet.session import spread, table_path
 
 RUN_TIME = dt.datetime(2025, 12, 22, 4, 0, 0, tzinfo=dt.timezone.utc)
 GRAPH_SEED = "/"
@@ -28,7 +29,7 @@ GRAPH_DEPTH = 2
 # ---------------------------------------------------------------- inputs
 
 def files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spark.read.parquet(table_path(tables_dir, "note_files")).select("path", "raw", "mtime")
+    return spread(spark.read.parquet(table_path(tables_dir, "note_files")).select("path", "raw", "mtime"))
 
 
 def history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -154,6 +155,18 @@ def broken_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lk.broken_links(nt.note_links(all_notes), known)
 
 
+def embed_resolve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Embeds of published notes filled with the target note, section or block."""
+    pub = published(spark, tables_dir)
+    links = nt.note_links(pub).filter(F.col("is_embed") & (F.col("kind") == "wiki") & (F.col("class") == "internal"))
+    with_source = links.join(pub.select("path", "slug", "simple_slug"), "path")
+    known = lk.known_slugs(nt.corpus_listing(files(spark, tables_dir)), pub)
+    keyed = with_source.withColumn("_target_raw", F.col("target"))
+    resolved = lk.resolve_links(keyed.select("path", "slug", "target", "pos"), known, "shortest", keep=("pos",))
+    embeds = keyed.select("path", "pos", "anchor").join(resolved, ["path", "pos"]).withColumnRenamed("target", "target_slug")
+    return em.resolve_embeds(embeds, pub.select("simple_slug", "body"))
+
+
 def alias_redirects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Aliases and permalinks of published notes with relative redirect hrefs."""
     return lk.alias_redirects(published(spark, tables_dir))

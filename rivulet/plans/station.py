@@ -17,7 +17,7 @@ from rivulet.functions.dates import date_literal, name_date
 from rivulet.functions.numbers import exact_mean, round_half_even
 from rivulet.operators.dedup import latest_by_key
 from rivulet.operators.quality import REASON_CODES, rejected_rows, valid_rows, with_reasons
-from rivulet.session import table_path, work_folder
+from rivulet.session import spread, table_path, work_folder
 from rivulet.sources import drops, layers
 
 SILVER_KEYS = ("id", "extraction_date")
@@ -32,7 +32,7 @@ QUARANTINE_COLUMNS = ("id", "barrio", "estado", "slots_libres", "_ingest_ts", "_
 def read_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The drop folder: lines of files a ``*.json`` reader picks up."""
     lines = spark.read.parquet(table_path(tables_dir, "drop_lines"))
-    return drops.drop_folder(lines.select(*drops.LINE_COLUMNS))
+    return spread(drops.drop_folder(lines.select(*drops.LINE_COLUMNS)))
 
 
 def parsed(lines: DataFrame, ctx: RunContext = CATALOGUE_CONTEXT) -> DataFrame:

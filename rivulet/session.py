@@ -23,6 +23,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -64,3 +65,16 @@ def work_folder(spark: SparkSession, name: str) -> str:
 def table_path(tables_dir: str, name: str) -> str:
     """Path of one Parquet table in a folder of tables."""
     return os.path.join(tables_dir, f"{name}.parquet")
+
+
+def spread(df, min_partitions: int | None = None):
+    """Round-robin a scan that yields fewer partitions than the session has cores.
+
+    A single large file with one row group is read by one task; spreading it lets the
+    parsing stages use every core. Inputs that already arrive in many splits (the
+    normal case at scale) are returned unchanged, so no extra shuffle is added.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
