@@ -226,3 +226,31 @@ FROM (SELECT * FROM batch UNION ALL BY NAME SELECT * FROM prior)
 QUALIFY row_number() OVER (PARTITION BY id, d ORDER BY ts DESC NULLS LAST, _batch_id DESC,
                            f DESC NULLS LAST, l DESC NULLS LAST, _ingest_ts DESC, _source_file DESC) = 1
 """
+
+# Brute-force replay: every run sees the files that arrived before it started and
+# re-dates undated files to its run date; the last run of a date with a valid line wins.
+STATION_RUN_REPLAY = DROP_STEPS.replace(
+    "coalesce(try_strptime(regexp_extract(file_name, 'estaciones_(\\d{8})', 1), '%Y%m%d')::DATE,\n"
+    "                  DATE '2025-12-22') AS extraction_date",
+    "try_strptime(regexp_extract(file_name, 'estaciones_(\\d{8})', 1), '%Y%m%d')::DATE AS extraction_date") + r"""
+, per_run AS (
+  SELECT r.batch_id, r.started_at, r.run_date, v.id, coalesce(v.extraction_date, r.run_date) AS d,
+         v.barrio, v.slots_libres, v.file_name, v.line_no
+  FROM valid v
+  JOIN (SELECT batch_id, timezone('UTC', started_at) AS started_at, run_date FROM ingest_runs) r
+    ON (SELECT min(arrived_at) FROM folder f WHERE f.file_name = v.file_name) <= r.started_at
+),
+run_silver AS (
+  SELECT * FROM per_run
+  QUALIFY row_number() OVER (PARTITION BY batch_id, id, d ORDER BY file_name DESC, line_no DESC) = 1
+),
+kept AS (
+  SELECT batch_id, run_date FROM (SELECT DISTINCT batch_id, started_at, run_date FROM per_run)
+  QUALIFY row_number() OVER (PARTITION BY run_date ORDER BY started_at DESC, batch_id DESC) = 1
+)
+SELECT k.run_date, s.barrio,
+       round_even(sum(s.slots_libres)::DOUBLE / count(s.slots_libres) * 100, 0) / 100 AS disponibilidad_media
+FROM run_silver s JOIN kept k USING (batch_id)
+WHERE s.barrio IS NOT NULL
+GROUP BY k.run_date, s.barrio
+"""
