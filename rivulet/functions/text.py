@@ -170,10 +170,15 @@ def slug_tag(tag: Column) -> Column:
 # ---------------------------------------------------------------- links and tags
 
 def link_occurrences(body: Column) -> Column:
-    """Array of link structs in text order (before classification)."""
-    groups = [F.regexp_extract_all(body, F.lit(LINK_PATTERN), i) for i in range(1, 11)]
+    """Array of link structs in text order (before classification).
+
+    The link pattern scans each body once for whole matches; capture groups are then
+    read from each short match, so long notes are not rescanned per group.
+    """
     names = ["wbang", "wmark", "wtarget", "wanchor", "walias", "mbang", "mmark", "mtext", "mdest", "url"]
-    return F.arrays_zip(*[g.alias(n) for g, n in zip(groups, names)])
+    matches = F.regexp_extract_all(body, F.lit(LINK_PATTERN), 0)
+    return F.transform(matches, lambda m: F.struct(
+        *[F.regexp_extract(m, LINK_PATTERN, i + 1).alias(n) for i, n in enumerate(names)]))
 
 
 def inline_tags(body: Column) -> Column:

@@ -166,9 +166,10 @@ def note_dates(notes: DataFrame, history: DataFrame | None, run_ts: dt.datetime)
 def headings(notes: DataFrame) -> DataFrame:
     """All ATX headings of masked bodies: (path, idx, level, text), idx from 0."""
     pattern = r"(?m)^(#{1,6})[ \t]+([^\r\n]*)$"
-    levels = F.regexp_extract_all(F.col("body"), F.lit(pattern), 1)
-    texts = F.regexp_extract_all(F.col("body"), F.lit(pattern), 2)
-    rows = notes.select("path", "toc_enabled", F.posexplode(F.arrays_zip(levels.alias("l"), texts.alias("t"))).alias("idx", "h"))
+    found = F.regexp_extract_all(F.col("body"), F.lit(pattern), 0)
+    parts = F.transform(found, lambda h: F.struct(F.regexp_extract(h, r"^(#{1,6})", 1).alias("l"),
+                                                  F.regexp_extract(h, r"^#{1,6}[ \t]+(.*)$", 1).alias("t")))
+    rows = notes.select("path", "toc_enabled", F.posexplode(parts).alias("idx", "h"))
     clean = F.trim(F.regexp_replace(F.trim(F.col("h.t")), r"[ \t]*#+$", ""))
     return rows.select("path", "toc_enabled", "idx", F.length("h.l").alias("level"), clean.alias("text"))
 

@@ -19,7 +19,7 @@ from rivulet.operators import hierarchy as hi
 from rivulet.operators import links as lk
 from rivulet.operators import notes as nt
 from rivulet.operators import search as se
-from rivulet.session import spread, table_path
+from rivulet.session import checkpoint_root, spread, table_path
 
 RUN_TIME = dt.datetime(2025, 12, 22, 4, 0, 0, tzinfo=dt.timezone.utc)
 GRAPH_SEED = "/"
@@ -48,6 +48,67 @@ def notes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nt.notes_frame(files(spark, tables_dir))
 
 
+def materialized_notes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The notes frame computed once and checkpointed (reliably, to the shared folder).
+
+    Jobs that read the notes in several branches (links, tags, text, dates) reuse
+    it instead of re-running the text extraction per branch, and their plans start
+    from a plain scan instead of the long expression lineage.
+    """
+    checkpoint_root(spark)
+    return notes(spark, tables_dir).drop("raw").checkpoint(eager=True)
+
+
+class Corpus:
+    """Shared inputs of one corpus job, each derived at most once."""
+
+    def __init__(self, spark: SparkSession, tables_dir: str, materialize: bool = True):
+        self.spark = spark
+        self.tables_dir = tables_dir
+        self.notes = materialized_notes(spark, tables_dir) if materialize else notes(spark, tables_dir)
+        self.pub = nt.published(self.notes)
+        self._cache: dict = {}
+
+    def _get(self, key, build):
+        if key not in self._cache:
+            self._cache[key] = build()
+        return self._cache[key]
+
+    @property
+    def dates(self) -> DataFrame:
+        return self._get("dates", lambda: nt.note_dates(self.notes, history(self.spark, self.tables_dir), RUN_TIME))
+
+    @property
+    def tags(self) -> DataFrame:
+        return self._get("tags", lambda: nt.note_tags(self.pub))
+
+    @property
+    def listing(self) -> DataFrame:
+        return self._get("listing", lambda: nt.corpus_listing(files(self.spark, self.tables_dir)))
+
+    @property
+    def known(self) -> DataFrame:
+        return self._get("known", lambda: lk.known_slugs(self.listing, self.pub))
+
+    def targets(self, strategy: str = "shortest") -> DataFrame:
+        def build():
+            internal = lk.internal_links(nt.note_links(self.pub), self.pub)
+            return lk.resolve_links(internal, self.known if strategy == "shortest" else None, strategy)
+        return self._get(("targets", strategy), build)
+
+    @property
+    def edges(self) -> DataFrame:
+        return self._get("edges", lambda: lk.graph_edges(self.pub, self.targets("shortest"), self.tags))
+
+    @property
+    def nodes(self) -> DataFrame:
+        return self._get("nodes", lambda: hi.folder_hierarchy(self.pub))
+
+    @property
+    def content(self) -> DataFrame:
+        return self._get("content", lambda: nt.plain_text(self.pub).select("path", "content"))
+
+
 def published(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nt.published(notes(spark, tables_dir))
 
@@ -57,17 +118,11 @@ def dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def link_targets(spark: SparkSession, tables_dir: str, strategy: str) -> DataFrame:
-    pub = published(spark, tables_dir)
-    internal = lk.internal_links(nt.note_links(pub), pub)
-    known = None
-    if strategy == "shortest":
-        known = lk.known_slugs(nt.corpus_listing(files(spark, tables_dir)), pub)
-    return lk.resolve_links(internal, known, strategy)
+    return Corpus(spark, tables_dir).targets(strategy)
 
 
 def edges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    pub = published(spark, tables_dir)
-    return lk.graph_edges(pub, link_targets(spark, tables_dir, "shortest"), nt.note_tags(pub))
+    return Corpus(spark, tables_dir).edges
 
 
 def nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -150,21 +205,18 @@ def link_targets_relative(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def broken_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Wiki links whose slugged target is not a known slug."""
-    all_notes = notes(spark, tables_dir)
-    known = lk.known_slugs(nt.corpus_listing(files(spark, tables_dir)), nt.published(all_notes))
-    return lk.broken_links(nt.note_links(all_notes), known)
+    c = Corpus(spark, tables_dir)
+    return lk.broken_links(nt.note_links(c.notes), c.known)
 
 
 def embed_resolve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Embeds of published notes filled with the target note, section or block."""
-    pub = published(spark, tables_dir)
-    links = nt.note_links(pub).filter(F.col("is_embed") & (F.col("kind") == "wiki") & (F.col("class") == "internal"))
-    with_source = links.join(pub.select("path", "slug", "simple_slug"), "path")
-    known = lk.known_slugs(nt.corpus_listing(files(spark, tables_dir)), pub)
-    keyed = with_source.withColumn("_target_raw", F.col("target"))
-    resolved = lk.resolve_links(keyed.select("path", "slug", "target", "pos"), known, "shortest", keep=("pos",))
-    embeds = keyed.select("path", "pos", "anchor").join(resolved, ["path", "pos"]).withColumnRenamed("target", "target_slug")
-    return em.resolve_embeds(embeds, pub.select("simple_slug", "body"))
+    c = Corpus(spark, tables_dir)
+    links = nt.note_links(c.pub).filter(F.col("is_embed") & (F.col("kind") == "wiki") & (F.col("class") == "internal"))
+    with_source = links.join(c.pub.select("path", "slug", "simple_slug"), "path")
+    resolved = lk.resolve_links(with_source.select("path", "slug", "target", "pos"), c.known, "shortest", keep=("pos",))
+    embeds = with_source.select("path", "pos", "anchor").join(resolved, ["path", "pos"]).withColumnRenamed("target", "target_slug")
+    return em.resolve_embeds(embeds, c.pub.select("simple_slug", "body"))
 
 
 def alias_redirects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -174,27 +226,29 @@ def alias_redirects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def backlinks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Published notes linking to each published note."""
-    return lk.backlinks(published(spark, tables_dir), link_targets(spark, tables_dir, "shortest"))
+    c = Corpus(spark, tables_dir)
+    return lk.backlinks(c.pub, c.targets("shortest"))
 
 
 def graph_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links between published notes plus note-to-tag edges."""
-    return edges(spark, tables_dir)
+    return Corpus(spark, tables_dir).edges
 
 
 def graph_neighbourhood(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nodes within two undirected hops of the root page."""
-    return lk.neighbourhood(edges(spark, tables_dir), GRAPH_SEED, GRAPH_DEPTH)
+    return lk.neighbourhood(Corpus(spark, tables_dir).edges, GRAPH_SEED, GRAPH_DEPTH)
 
 
 def node_degree(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Edges touching each graph node and its drawn radius."""
-    return lk.node_degree(edges(spark, tables_dir))
+    return lk.node_degree(Corpus(spark, tables_dir).edges)
 
 
 def orphan_notes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Published notes with no link edge to or from another note."""
-    return lk.orphans(published(spark, tables_dir), edges(spark, tables_dir))
+    c = Corpus(spark, tables_dir)
+    return lk.orphans(c.pub, c.edges)
 
 
 # ---------------------------------------------------------------- tree and listings
@@ -206,39 +260,44 @@ def folder_hierarchy(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def folder_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Direct children counts of each folder page."""
-    return hi.folder_summary(published(spark, tables_dir), nodes(spark, tables_dir))
+    c = Corpus(spark, tables_dir)
+    return hi.folder_summary(c.pub, c.nodes)
 
 
 def breadcrumbs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ancestor chains of published notes."""
-    return hi.breadcrumbs(published(spark, tables_dir), nodes(spark, tables_dir))
+    c = Corpus(spark, tables_dir)
+    return hi.breadcrumbs(c.pub, c.nodes)
 
 
 def tag_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Notes per tag prefix and whether the tag has its own page."""
-    pub = published(spark, tables_dir)
-    return hi.tag_rollup(pub, nt.note_tags(pub))
+    c = Corpus(spark, tables_dir, materialize=False)
+    return hi.tag_rollup(c.pub, c.tags)
 
 
 def top_notes_per_tag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First ten notes of each tag page in listing order, with the total."""
-    pub = published(spark, tables_dir)
-    return hi.top_per_tag(pub, nt.note_tags(pub), dates(spark, tables_dir))
+    c = Corpus(spark, tables_dir)
+    return hi.top_per_tag(c.pub, c.tags, c.dates)
 
 
 def recent_notes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Three newest published notes and how many remain."""
-    return hi.recent_notes(published(spark, tables_dir), dates(spark, tables_dir))
+    c = Corpus(spark, tables_dir)
+    return hi.recent_notes(c.pub, c.dates)
 
 
 def feed_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten newest published notes with absolute links, for the feed."""
-    return hi.feed_entries(published(spark, tables_dir), dates(spark, tables_dir))
+    c = Corpus(spark, tables_dir)
+    return hi.feed_entries(c.pub, c.dates)
 
 
 def url_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Absolute location and last-modified time of every published note."""
-    return hi.url_catalog(published(spark, tables_dir), dates(spark, tables_dir))
+    c = Corpus(spark, tables_dir)
+    return hi.url_catalog(c.pub, c.dates)
 
 
 def explorer_order(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -250,14 +309,17 @@ def explorer_order(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def content_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One record per published note: slug, path, title, links, tags, text, date, description."""
-    pub = published(spark, tables_dir)
-    links = (link_targets(spark, tables_dir, "shortest").groupBy("path")
+    return content_index_of(Corpus(spark, tables_dir))
+
+
+def content_index_of(c: Corpus) -> DataFrame:
+    links = (c.targets("shortest").groupBy("path")
              .agg(F.array_sort(F.collect_set("target")).alias("links")))
-    text = nt.plain_text(pub).select("path", "content")
-    desc = nt.excerpt(pub).select("path", "description")
-    tags = nt.note_tags(pub).groupBy("path").agg(F.array_sort(F.collect_set("tag")).alias("tags"))
-    return (pub.select("path", "slug", "title").join(links, "path", "left").join(tags, "path", "left")
-            .join(text, "path", "left").join(desc, "path", "left").join(dates(spark, tables_dir), "path", "left")
+    text = nt.plain_text(c.pub).select("path", "content")
+    desc = nt.excerpt(c.pub).select("path", "description")
+    tags = c.tags.groupBy("path").agg(F.array_sort(F.collect_set("tag")).alias("tags"))
+    return (c.pub.select("path", "slug", "title").join(links, "path", "left").join(tags, "path", "left")
+            .join(text, "path", "left").join(desc, "path", "left").join(c.dates, "path", "left")
             .select("slug", F.col("path").alias("file_path"), "title",
                     F.coalesce("links", F.array().cast("array<string>")).alias("links"),
                     F.coalesce("tags", F.array().cast("array<string>")).alias("tags"),
@@ -267,9 +329,10 @@ def content_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 def site_corpus_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole site build: listing, keys, metadata, text, resolved links, drafts dropped,
     content index plus each page's backlinks and outline size."""
-    idx = content_index(spark, tables_dir)
-    back = backlinks(spark, tables_dir).groupBy("slug").agg(F.count(F.lit(1)).alias("backlinks"))
-    toc = note_outline(spark, tables_dir).groupBy("path").agg(F.count(F.lit(1)).alias("toc_entries"))
+    c = Corpus(spark, tables_dir)
+    idx = content_index_of(c)
+    back = lk.backlinks(c.pub, c.targets("shortest")).groupBy("slug").agg(F.count(F.lit(1)).alias("backlinks"))
+    toc = nt.outline(c.notes).groupBy("path").agg(F.count(F.lit(1)).alias("toc_entries"))
     return (idx.join(back, "slug", "left").join(toc, idx["file_path"] == toc["path"], "left").drop("path")
             .withColumn("backlinks", F.coalesce("backlinks", F.lit(0)))
             .withColumn("toc_entries", F.coalesce("toc_entries", F.lit(0))))
@@ -296,7 +359,8 @@ def changed_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def search_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Postings of title, content and tag tokens of published notes."""
-    return se.postings(published(spark, tables_dir), content(spark, tables_dir))
+    c = Corpus(spark, tables_dir)
+    return se.postings(c.pub, c.content)
 
 
 def title_search_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -306,28 +370,28 @@ def title_search_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tag_search_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """'#tag' queries against note tags, best eight per query."""
-    pub = published(spark, tables_dir)
-    return se.tag_hits(pub, nt.note_tags(pub), search_log(spark, tables_dir))
+    c = Corpus(spark, tables_dir)
+    return se.tag_hits(c.pub, c.tags, search_log(spark, tables_dir))
 
 
 def search_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every logged query over titles, content and tags."""
-    pub = published(spark, tables_dir)
-    return se.search_hits(pub, nt.note_tags(pub), content(spark, tables_dir), search_log(spark, tables_dir))
+    c = Corpus(spark, tables_dir)
+    return se.search_hits(c.pub, c.tags, c.content, search_log(spark, tables_dir))
 
 
 def search_snippets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Highlighted snippet of each search hit."""
-    pub = published(spark, tables_dir)
-    hits = se.search_hits(pub, nt.note_tags(pub), content(spark, tables_dir), search_log(spark, tables_dir))
-    return se.snippets(hits, search_log(spark, tables_dir), pub, content(spark, tables_dir))
+    c = Corpus(spark, tables_dir)
+    log = search_log(spark, tables_dir)
+    hits = se.search_hits(c.pub, c.tags, c.content, log)
+    return se.snippets(hits, log, c.pub, c.content)
 
 
 def site_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole search job: hits with their field, score and snippet."""
-    pub = published(spark, tables_dir)
-    body = content(spark, tables_dir)
+    c = Corpus(spark, tables_dir)
     log = search_log(spark, tables_dir)
-    hits = se.search_hits(pub, nt.note_tags(pub), body, log)
-    snips = se.snippets(hits, log, pub, body)
+    hits = se.search_hits(c.pub, c.tags, c.content, log)
+    snips = se.snippets(hits, log, c.pub, c.content)
     return hits.join(snips, ["query_id", "rank", "slug"], "left")

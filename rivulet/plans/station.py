@@ -204,9 +204,9 @@ def bronze_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the current batch into the prior bronze layer and store a new version."""
     prior = spark.read.parquet(table_path(tables_dir, "bronze_prior")).select(*layers.BRONZE_COLUMNS)
     root = work_folder(spark, "bronze")
-    layers.write_bronze(spark, prior, root)
     batch = bronze_batch(parsed(read_lines(spark, tables_dir)))
-    merged = merge_bronze(layers.read_bronze(spark, root), batch)
+    existing = layers.read_bronze(spark, root)
+    merged = merge_bronze(existing if existing is not None else prior, batch)
     layers.write_bronze(spark, merged, root)
     return layers.read_bronze(spark, root)
 

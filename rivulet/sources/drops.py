@@ -91,6 +91,20 @@ def parse_lines(lines: DataFrame, fields: Sequence[str] = PAYLOAD_FIELDS,
     return exploded.select(*keep, *[F.col(f"_obj.{f}").alias(f) for f in fields])
 
 
+def classify_lines(lines: DataFrame, fields: Sequence[str] = PAYLOAD_FIELDS,
+                   keep: Sequence[str] = ("file_name", "line_no", "arrived_at")) -> DataFrame:
+    """Every line with ``_kind`` ('object', 'blank' or 'corrupt') and its fields.
+
+    Meant to be persisted: parsed rows and corrupt counts then come from one parse.
+    """
+    parsed = object_fields(F.col("line"), fields)
+    staged = lines.select(*keep, "line", parsed.alias("_objs"))
+    kind = (F.when(is_object_line(F.col("line"), F.col("_objs")), "object")
+            .when(is_blank(F.col("line")), "blank").otherwise("corrupt"))
+    obj = F.when(kind == "object", F.element_at("_objs", 1))
+    return staged.select(*keep, kind.alias("_kind"), *[obj[f].alias(f) for f in fields])
+
+
 def corrupt_lines(lines: DataFrame) -> DataFrame:
     """Non-blank lines that are not exactly one JSON object, text unchanged."""
     parsed = object_fields(F.col("line"), ("id",))

@@ -37,5 +37,5 @@ def upsert_partitions(spark: SparkSession, new_rows: DataFrame, root: str, keys:
         combined = existing.select(*columns).unionByName(new_rows)
     merged = latest_by_key(combined, keys, order, columns=[c for c in columns if c not in keys])
     merged = merged.select(*columns).checkpoint(eager=True)
-    (merged.repartition(partition_col).write.mode("overwrite")
+    (merged.hint("rebalance", partition_col).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(root))
