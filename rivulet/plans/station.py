@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from rivulet.context import CATALOGUE_CONTEXT, RunContext
 from rivulet.functions.dates import date_literal, name_date
-from rivulet.functions.numbers import exact_mean, round_half_even
+from rivulet.functions.numbers import exact_mean, is_decimal_literal, round_half_even, truncated_long
 from rivulet.operators.dedup import latest_by_key
 from rivulet.operators.quality import REASON_CODES, rejected_rows, valid_rows, with_reasons
 from rivulet.session import spread, table_path, work_folder
@@ -44,10 +44,13 @@ def checked(parsed_df: DataFrame) -> DataFrame:
     return with_reasons(parsed_df)
 
 
-def silver_of(checked_df: DataFrame, order=("file_name", "line_no")) -> DataFrame:
-    """Latest valid row per (id, extraction_date); keeps the order columns for upserts."""
+def silver_of(checked_df: DataFrame, order=("file_name", "line_no"), extra=()) -> DataFrame:
+    """Latest valid row per (id, extraction_date); keeps the order columns for upserts.
+
+    ``extra`` payload columns (for example ``capacidad``) ride along with the winner.
+    """
     valid = valid_rows(checked_df)
-    cols = [c for c in (*SILVER_COLUMNS, *order) if c not in SILVER_KEYS]
+    cols = [c for c in (*SILVER_COLUMNS, *extra, *order) if c not in SILVER_KEYS]
     return latest_by_key(valid, SILVER_KEYS, order, columns=list(dict.fromkeys(cols)))
 
 
@@ -345,13 +348,55 @@ def late_drop_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def layer_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per snapshot date: parsed lines split into silver rows, duplicates and quarantine."""
-    chk = checked(parsed(read_lines(spark, tables_dir))).cache()
+    """Per snapshot date: parsed lines split into silver rows, duplicates and quarantine.
+
+    One aggregation: silver rows of a date are the distinct station keys among its
+    valid lines (the null id is one key), so no second pass over the lines is needed.
+    """
+    chk = checked(parsed(read_lines(spark, tables_dir)))
+    valid = F.col("_quarantine_reason") == ""
     counts = chk.groupBy("extraction_date").agg(
         F.count(F.lit(1)).alias("parsed"),
-        F.count_if(F.col("_quarantine_reason") != "").alias("quarantined"))
-    silver = silver_of(chk).groupBy("extraction_date").agg(F.count(F.lit(1)).alias("silver"))
-    out = counts.join(silver, "extraction_date", "left").fillna(0, ["silver"])
-    valid = F.col("parsed") - F.col("quarantined")
-    return out.select("extraction_date", "parsed", valid.alias("valid"), "silver",
-                      (valid - F.col("silver")).alias("duplicates"), "quarantined")
+        F.count_if(~valid).alias("quarantined"),
+        F.count_distinct(F.when(valid, F.struct("id"))).alias("silver"))
+    n_valid = F.col("parsed") - F.col("quarantined")
+    return counts.select("extraction_date", "parsed", n_valid.alias("valid"), "silver",
+                         (n_valid - F.col("silver")).alias("duplicates"), "quarantined")
+
+
+# ---------------------------------------------------------------- optional payload fields
+
+def station_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latest reported position of each station, for the station map.
+
+    Uses valid lines whose ``lat`` and ``lon`` are decimal literals within range; the
+    winner is the latest snapshot date, then the greatest (file_name, line_no).
+    """
+    fields = (*drops.PAYLOAD_FIELDS, "lat", "lon")
+    valid = valid_rows(with_reasons(drops.parse_drops(read_lines(spark, tables_dir), CATALOGUE_CONTEXT, fields)))
+    lat, lon = F.col("lat").cast("double"), F.col("lon").cast("double")
+    located = valid.filter(F.col("id").isNotNull() & is_decimal_literal(F.col("lat")) & is_decimal_literal(F.col("lon")))
+    located = located.withColumns({"lat_d": lat, "lon_d": lon}).filter(
+        F.col("lat_d").between(-90.0, 90.0) & F.col("lon_d").between(-180.0, 180.0))
+    latest = located.groupBy("id").agg(
+        F.max(F.struct("extraction_date", "file_name", "line_no", "lat_d", "lon_d")).alias("_l"),
+        F.count_distinct("extraction_date").alias("days_located"))
+    return latest.select("id", F.col("_l.extraction_date").alias("extraction_date"),
+                         F.col("_l.lat_d").alias("lat"), F.col("_l.lon_d").alias("lon"), "days_located")
+
+
+def district_capacity_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Free docks against reported capacity per (date, district) over silver rows.
+
+    Only silver rows whose winning line reports a capacity (a decimal literal whose
+    truncation is positive) count; free_share is free docks over total capacity.
+    """
+    fields = (*drops.PAYLOAD_FIELDS, "capacidad")
+    chk = with_reasons(drops.parse_drops(read_lines(spark, tables_dir), CATALOGUE_CONTEXT, fields))
+    silver = silver_of(chk, extra=("capacidad",))
+    cap = truncated_long(F.col("capacidad"))
+    rows = silver.filter(F.col("barrio").isNotNull()).withColumn("cap", cap).filter(F.col("cap") > 0)
+    return (rows.groupBy("extraction_date", "barrio")
+            .agg(F.count(F.lit(1)).alias("stations"), F.sum("cap").alias("capacity"),
+                 F.sum("slots_libres").alias("free"))
+            .withColumn("free_share", F.col("free") / F.col("capacity")))

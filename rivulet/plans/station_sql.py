@@ -254,3 +254,47 @@ FROM run_silver s JOIN kept k USING (batch_id)
 WHERE s.barrio IS NOT NULL
 GROUP BY k.run_date, s.barrio
 """
+
+STATION_LOCATIONS = DROP_STEPS.replace(
+    "json_extract_string(line, '$.slots_libres') AS slots_libres,",
+    "json_extract_string(line, '$.slots_libres') AS slots_libres, json_extract_string(line, '$.lat') AS lat, "
+    "json_extract_string(line, '$.lon') AS lon,").replace(
+    "SELECT id, barrio, estado, slots_value AS slots_libres, _ingest_ts, _source_file, _batch_id,\n"
+    "         extraction_date, file_name, line_no",
+    "SELECT id, barrio, estado, slots_value AS slots_libres, _ingest_ts, _source_file, _batch_id,\n"
+    "         extraction_date, file_name, line_no, lat, lon") + r"""
+, located AS (
+  SELECT id, extraction_date, file_name, line_no, lat::DOUBLE AS lat, lon::DOUBLE AS lon FROM valid
+  WHERE id IS NOT NULL
+    AND regexp_full_match(coalesce(lat, ''), '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
+    AND regexp_full_match(coalesce(lon, ''), '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
+    AND lat::DOUBLE BETWEEN -90 AND 90 AND lon::DOUBLE BETWEEN -180 AND 180
+)
+SELECT id, extraction_date, lat, lon, count(DISTINCT extraction_date) OVER (PARTITION BY id) AS days_located
+FROM located
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY extraction_date DESC, file_name DESC, line_no DESC) = 1
+"""
+
+DISTRICT_CAPACITY_USAGE = DROP_STEPS.replace(
+    "json_extract_string(line, '$.slots_libres') AS slots_libres,",
+    "json_extract_string(line, '$.slots_libres') AS slots_libres, "
+    "json_extract_string(line, '$.capacidad') AS capacidad,").replace(
+    "SELECT id, barrio, estado, slots_value AS slots_libres, _ingest_ts, _source_file, _batch_id,\n"
+    "         extraction_date, file_name, line_no",
+    "SELECT id, barrio, estado, slots_value AS slots_libres, _ingest_ts, _source_file, _batch_id,\n"
+    "         extraction_date, file_name, line_no, capacidad") + r"""
+, winners AS (
+  SELECT * FROM valid
+  QUALIFY row_number() OVER (PARTITION BY id, extraction_date ORDER BY file_name DESC, line_no DESC) = 1
+), capped AS (
+  SELECT extraction_date, barrio, slots_libres,
+    CASE WHEN regexp_full_match(coalesce(capacidad, ''), '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
+         THEN CASE WHEN regexp_matches(capacidad, '[eE]')
+                   THEN TRY_CAST(trunc(TRY_CAST(capacidad AS DECIMAL(38,18))) AS BIGINT)
+                   ELSE TRY_CAST(regexp_extract(capacidad, '^([+-]?[0-9]+)', 1) AS BIGINT) END END AS cap
+  FROM winners WHERE barrio IS NOT NULL
+)
+SELECT extraction_date, barrio, count(*) AS stations, sum(cap)::BIGINT AS capacity,
+       sum(slots_libres)::BIGINT AS free, sum(slots_libres)::DOUBLE / sum(cap) AS free_share
+FROM capped WHERE cap > 0 GROUP BY extraction_date, barrio
+"""

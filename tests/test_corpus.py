@@ -169,3 +169,17 @@ def test_prefixes_and_natural_order(spark):
                                   "parent string, node string, name string, is_folder boolean")
     ranked = hierarchy.explorer_order(names.withColumn("node", F.col("name"))).orderBy("rank").collect()
     assert [r["node"] for r in ranked] == ["Ábaco", "nota 1", "nota 2", "nota 10"]
+
+
+def test_corpus_folder_source(spark, tmp_path):
+    from rivulet.sources.corpus import read_corpus_folder
+    # A made-up corpus folder with a note, an image, and an ignored folder.
+    (tmp_path / "sub dir").mkdir()
+    (tmp_path / "private").mkdir()
+    (tmp_path / "sub dir" / "nota 1.md").write_text("---\ntitle: Uno\n---\nTexto", encoding="utf-8")
+    (tmp_path / "img.png").write_bytes(b"\x89PNG")
+    (tmp_path / "private" / "secreto.md").write_text("x", encoding="utf-8")
+    rows = {(r["path"], r["raw"]) for r in read_corpus_folder(spark, str(tmp_path)).collect()}
+    assert rows == {("sub dir/nota 1.md", "---\ntitle: Uno\n---\nTexto"), ("img.png", None)}
+    keyed = notes.notes_frame(read_corpus_folder(spark, str(tmp_path))).select("slug", "title").collect()
+    assert [(r["slug"], r["title"]) for r in keyed] == [("sub-dir/nota-1", "Uno")]
