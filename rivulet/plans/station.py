@@ -317,10 +317,16 @@ def duplicate_observation_keys(spark: SparkSession, tables_dir: str) -> DataFram
 
 
 def district_station_count_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate distinct stations per district (HyperLogLog++, 1% target error)."""
+    """Approximate distinct stations per district with a mergeable HLL sketch.
+
+    Each task builds a small sketch per district and only sketches are shuffled.
+    With lgK = 12 the estimate is within about 1.6% (one standard error) and small
+    districts are counted from the sketch's coupon list, which is exact in practice.
+    """
     valid = valid_rows(checked(parsed(read_lines(spark, tables_dir))))
+    sketch = F.hll_sketch_agg(F.col("id"), 12)
     return (valid.filter(F.col("barrio").isNotNull())
-            .groupBy("barrio").agg(F.approx_count_distinct("id", 0.01).alias("stations_approx")))
+            .groupBy("barrio").agg(F.hll_sketch_estimate(sketch).alias("stations_approx")))
 
 
 def quarantine_reason_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
