@@ -128,8 +128,12 @@ def backlinks(pub: DataFrame, targets: DataFrame) -> DataFrame:
             .select("slug", "source_slug", "source_title").distinct())
 
 
-def graph_edges(pub: DataFrame, targets: DataFrame, tags: DataFrame) -> DataFrame:
-    """Link edges between published notes plus note-to-tag edges, distinct."""
+def graph_edges(pub: DataFrame, targets: DataFrame, tags: DataFrame, show_tags: bool = True,
+                remove_tags: tuple[str, ...] = ()) -> DataFrame:
+    """Link edges between published notes plus note-to-tag edges, distinct.
+
+    ``show_tags`` switches the tag edges off; ``remove_tags`` drops edges to those tags.
+    """
     src = pub.select("path", F.col("simple_slug").alias("source"))
     published_targets = pub.select(F.col("simple_slug").alias("target"))
     links = (targets.join(src, "path").join(published_targets, "target", "left_semi")
@@ -137,6 +141,10 @@ def graph_edges(pub: DataFrame, targets: DataFrame, tags: DataFrame) -> DataFram
     tag_edges = (tags.select("path", "tag").join(src, "path")
                  .select("source", F.concat(F.lit("tags/"), F.col("tag")).alias("target"),
                          F.lit("tag").alias("kind")))
+    if not show_tags:
+        return links.distinct()
+    if remove_tags:
+        tag_edges = tag_edges.filter(~F.col("target").isin(*[f"tags/{t}" for t in remove_tags]))
     return links.unionByName(tag_edges).distinct()
 
 

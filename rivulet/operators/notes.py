@@ -48,7 +48,7 @@ def notes_frame(files: DataFrame) -> DataFrame:
     """Markdown notes with front matter lifted into columns and the masked body.
 
     Columns added: slug, simple_slug, fm (entries), body, title, tags, aliases,
-    permalink, description, is_draft, toc_enabled.
+    permalink, description, is_draft, is_publish, toc_enabled.
     """
     notes = with_keys(files.filter(F.col("path").endswith(".md")))
     raw = F.coalesce(F.col("raw"), F.lit(""))
@@ -63,6 +63,8 @@ def notes_frame(files: DataFrame) -> DataFrame:
     draft = tx.fm_get(fm, "draft")
     draft_true = (draft["value"] == "true") | (~draft["quoted"] & draft["value"].isin("True", "TRUE"))
     toc = tx.fm_get(fm, "enableToc")
+    publish = tx.fm_get(fm, "publish")
+    publish_true = (publish["value"] == "true") | (~publish["quoted"] & publish["value"].isin("True", "TRUE"))
     return notes.withColumns({
         "title": F.coalesce(F.when(title != "", title), tx.file_stem(F.col("path"))),
         "tags": F.array_distinct(slugged),
@@ -70,13 +72,19 @@ def notes_frame(files: DataFrame) -> DataFrame:
         "permalink": tx.fm_value(fm, "permalink"),
         "description": tx.fm_value(fm, "description"),
         "is_draft": F.coalesce(draft_true, F.lit(False)),
+        "is_publish": F.coalesce(publish_true, F.lit(False)),
         "toc_enabled": ~F.coalesce(toc["value"].isin("false", "False", "FALSE") & ~toc["quoted"], F.lit(False)),
     })
 
 
-def published(notes: DataFrame) -> DataFrame:
-    """Notes that are not drafts (``draft: true`` or ``draft: "true"``)."""
-    return notes.filter(~F.col("is_draft"))
+def published(notes: DataFrame, explicit: bool = False) -> DataFrame:
+    """Notes that are not drafts (``draft: true`` or ``draft: "true"``).
+
+    With ``explicit`` (opt-in publishing) a note must also say ``publish: true``;
+    both filters apply together.
+    """
+    kept = notes.filter(~F.col("is_draft"))
+    return kept.filter(F.col("is_publish")) if explicit else kept
 
 
 # ---------------------------------------------------------------- tags

@@ -312,14 +312,18 @@ def content_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     return content_index_of(Corpus(spark, tables_dir))
 
 
-def content_index_of(c: Corpus) -> DataFrame:
+def content_index_of(c: Corpus, include_empty: bool = True) -> DataFrame:
+    """Content index rows; ``include_empty=False`` leaves out notes without text."""
     links = (c.targets("shortest").groupBy("path")
              .agg(F.array_sort(F.collect_set("target")).alias("links")))
     text = nt.plain_text(c.pub).select("path", "content")
     desc = nt.excerpt(c.pub).select("path", "description")
     tags = c.tags.groupBy("path").agg(F.array_sort(F.collect_set("tag")).alias("tags"))
+    if not include_empty:
+        text = text.filter(F.col("content") != "")
     return (c.pub.select("path", "slug", "title").join(links, "path", "left").join(tags, "path", "left")
-            .join(text, "path", "left").join(desc, "path", "left").join(c.dates, "path", "left")
+            .join(text, "path", "inner" if not include_empty else "left")
+            .join(desc, "path", "left").join(c.dates, "path", "left")
             .select("slug", F.col("path").alias("file_path"), "title",
                     F.coalesce("links", F.array().cast("array<string>")).alias("links"),
                     F.coalesce("tags", F.array().cast("array<string>")).alias("tags"),

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from rivulet.context import CATALOGUE_CONTEXT, RunContext
 from rivulet.functions.dates import date_literal, name_date
 from rivulet.functions.numbers import exact_mean, is_decimal_literal, round_half_even, truncated_long
-from rivulet.operators.dedup import latest_by_key
+from rivulet.operators.dedup import latest_by_key, union_evolving
 from rivulet.operators.quality import REASON_CODES, rejected_rows, valid_rows, with_reasons
 from rivulet.session import spread, table_path, work_folder
 from rivulet.sources import drops, layers
@@ -195,7 +195,7 @@ def merge_bronze(prior_text: DataFrame | None, batch: DataFrame) -> DataFrame:
             F.lit(None).cast("string").alias("_file"), F.lit(None).cast("long").alias("_line"),
             F.col("_raw_ts").alias("_ingest_ts"), F.col("_raw_date").alias("extraction_date"),
             F.col("_raw_ingest_date").alias("ingest_date"))
-        combined = batch_rows.unionByName(prior_rows)
+        combined = union_evolving(batch_rows, prior_rows)
     order = ["_ts", "_batch_id", "_file", "_line", "_ingest_ts", "_source_file",
              "barrio", "estado", "slots_libres", "extraction_date", "ingest_date"]
     merged = latest_by_key(combined, ["id", "_date"], order,

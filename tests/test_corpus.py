@@ -183,3 +183,23 @@ def test_corpus_folder_source(spark, tmp_path):
     assert rows == {("sub dir/nota 1.md", "---\ntitle: Uno\n---\nTexto"), ("img.png", None)}
     keyed = notes.notes_frame(read_corpus_folder(spark, str(tmp_path))).select("slug", "title").collect()
     assert [(r["slug"], r["title"]) for r in keyed] == [("sub-dir/nota-1", "Uno")]
+
+
+def test_publish_modes_and_graph_options(spark):
+    # Made-up notes: one draft, one opted in, one plain.
+    files = spark.createDataFrame([
+        ("a.md", "---\ndraft: true\n---\n[[b]]", dt.datetime(2025, 1, 1)),
+        ("b.md", "---\npublish: true\ntags: [t1, t2]\n---\n[[c]]", dt.datetime(2025, 1, 1)),
+        ("c.md", "#t3 [[b]]", dt.datetime(2025, 1, 1))], "path string, raw string, mtime timestamp")
+    n = notes.notes_frame(files)
+    assert sorted(r["path"] for r in notes.published(n).collect()) == ["b.md", "c.md"]
+    assert [r["path"] for r in notes.published(n, explicit=True).collect()] == ["b.md"]
+    pub = notes.published(n)
+    targets = links.resolve_links(links.internal_links(notes.note_links(pub), pub), None, "absolute")
+    tags = notes.note_tags(pub)
+    all_edges = {(r["source"], r["target"]) for r in links.graph_edges(pub, targets, tags).collect()}
+    assert all_edges == {("b", "c"), ("c", "b"), ("b", "tags/t1"), ("b", "tags/t2"), ("c", "tags/t3")}
+    no_tags = {(r["source"], r["target"]) for r in links.graph_edges(pub, targets, tags, show_tags=False).collect()}
+    assert no_tags == {("b", "c"), ("c", "b")}
+    trimmed = {r["target"] for r in links.graph_edges(pub, targets, tags, remove_tags=("t1",)).collect()}
+    assert "tags/t1" not in trimmed and "tags/t2" in trimmed
