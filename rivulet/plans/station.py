@@ -102,11 +102,16 @@ def valid_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_schema_union(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every parsed object, with one text column per top-level key of any object."""
+    """Every parsed object, with one text column per top-level key of any object.
+
+    Columns: file name, line number, the payload fields, then the other keys in name
+    order with '_'-prefixed keys last.
+    """
     lines = read_lines(spark, tables_dir)
     fields = drops.discover_fields(lines)
     known = [f for f in drops.PAYLOAD_FIELDS if f in fields]
-    ordered = known + [f for f in fields if f not in known]
+    others = sorted((f for f in fields if f not in known), key=lambda k: (k.startswith("_"), k))
+    ordered = known + others
     return drops.union_by_field_name(lines, ordered)
 
 

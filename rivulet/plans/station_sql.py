@@ -298,3 +298,13 @@ SELECT extraction_date, barrio, count(*) AS stations, sum(cap)::BIGINT AS capaci
        sum(slots_libres)::BIGINT AS free, sum(slots_libres)::DOUBLE / sum(cap) AS free_share
 FROM capped WHERE cap > 0 GROUP BY extraction_date, barrio
 """
+
+DROP_SCHEMA_UNION = DROP_STEPS + r"""
+SELECT file_name, line_no,
+       json_extract_string(line, '$.id') AS id, json_extract_string(line, '$.barrio') AS barrio,
+       json_extract_string(line, '$.estado') AS estado, json_extract_string(line, '$.slots_libres') AS slots_libres,
+       json_extract_string(line, '$.capacidad') AS capacidad, json_extract_string(line, '$.lat') AS lat,
+       json_extract_string(line, '$.lon') AS lon, json_extract_string(line, '$.notas') AS notas,
+       json_extract_string(line, '$._source_file') AS _source_file
+FROM objects
+"""

@@ -32,6 +32,7 @@ CASES = {
     "drop_field_inventory": station_sql.DROP_FIELD_INVENTORY,
     "bronze_typed_read": station_sql.BRONZE_TYPED_READ,
     "bronze_upsert": station_sql.BRONZE_UPSERT,
+    "drop_schema_union": station_sql.DROP_SCHEMA_UNION,
     "station_locations": station_sql.STATION_LOCATIONS,
     "district_capacity_usage": station_sql.DISTRICT_CAPACITY_USAGE,
 }
