@@ -12,7 +12,9 @@ computes all surviving snapshots in one pass over the data:
 1. Only the last run with a valid line per run date matters ("effective" runs, k =
    1..m). The schedule is a small fixed table; its m start times become a literal
    array, and each line gets ``vis``, the first effective run that sees its file.
-2. Dated lines: per (station, date, vis) keep the best line (pre-aggregated per task),
+2. Lines: per (station, name date, vis) keep the best line (pre-aggregated per task);
+   dated and undated lines share this one aggregation.
+   Dated lines:
    then a running max over ``vis`` per key gives the winner from each run on. Only
    the runs where a key's winner changes produce rows (change events).
 3. Change events become +/- deltas of (sum, count) per district; a running sum over
@@ -84,8 +86,8 @@ def surviving_gold(lines: DataFrame, runs: list) -> DataFrame:
     seen = valid.withColumn("vis", vis).filter(F.col("vis") <= m)
     best = F.max(F.struct(*[F.col(c) for c in BEST]))
 
-    dated = (seen.filter(F.col("name_date").isNotNull())
-             .groupBy("id", F.col("name_date").alias("date"), "vis").agg(best.alias("best")))
+    grouped = seen.groupBy("id", "name_date", "vis").agg(best.alias("best"))
+    dated = grouped.filter(F.col("name_date").isNotNull()).withColumnRenamed("name_date", "date")
     dated_changes = _changes(dated, ["id", "date"], m)
     deltas = (dated_changes.select("vis", F.col("win.barrio").alias("barrio"),
                                    F.col("win.slots_libres").alias("s"), F.lit(1).alias("c"))
@@ -99,7 +101,7 @@ def surviving_gold(lines: DataFrame, runs: list) -> DataFrame:
                            F.coalesce(F.lead("vis").over(wb) - 1, F.lit(m)).alias("until"))
     base = totals.select("barrio", F.explode(F.sequence("vis", "until")).alias("k"), "s", "c")
 
-    undated = (seen.filter(F.col("name_date").isNull()).groupBy("id", "vis").agg(best.alias("best")))
+    undated = grouped.filter(F.col("name_date").isNull()).drop("name_date")
     fb = (_changes(undated, ["id"], m)
           .select("id", F.explode(F.sequence("vis", "until")).alias("k"), F.col("win").alias("fb")))
     fb = fb.withColumn("date", F.element_at(dates, F.col("k").cast("int")))
