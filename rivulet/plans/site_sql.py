@@ -58,3 +58,53 @@ SELECT array_to_string(segs[1:n], '/') AS folder, count(*) AS events
 FROM s, range(1, len(segs)) AS r(n)
 GROUP BY folder
 """
+
+# Link occurrences of note bodies: front matter dropped, %%comments%% removed, code masked,
+# then wiki links, Markdown links and bare URLs in text order.
+LINK_PATTERN = (r"(!?)(\[\[)([^\[\]|#\\]+)?(#+[^\[\]|#\\]+)?(\\?\|[^\[\]#]*)?\]\]"
+                r"|(!?)(\[)([^\[\]]*)\]\(([^()\s]*)\)|(https?://[^\s]*[^\s.,;:!?)])")
+
+NOTE_LINKS = r"""
+WITH notes AS (
+  SELECT path, coalesce(raw, '') AS raw FROM note_files WHERE suffix(path, '.md')
+), bodies AS (
+  SELECT path,
+    CASE WHEN regexp_matches(raw, '\A---[ \t]*\r?\n---[ \t]*(?:\r?\n|\z)')
+         THEN regexp_replace(raw, '\A---[ \t]*\r?\n---[ \t]*(?:\r?\n|\z)', '')
+         ELSE regexp_replace(raw, '\A---[ \t]*\r?\n([\s\S]*?)\r?\n---[ \t]*(?:\r?\n|\z)', '') END AS body
+  FROM notes
+), masked AS (
+  SELECT path, regexp_replace(regexp_replace(regexp_replace(body, '%%[\s\S]*?%%', '', 'g'),
+           '(?m)^```[^\n]*\n[\s\S]*?^```[^\n]*$', '', 'g'), '`[^`\n]*`', '', 'g') AS body
+  FROM bodies
+), found AS (
+  SELECT path, regexp_extract_all(body, '{pattern}', 0) AS ms FROM masked
+), occ AS (
+  SELECT path, CAST(i AS INTEGER) AS pos, ms[i] AS m FROM found, range(1, len(ms) + 1) AS r(i)
+), parts AS (
+  SELECT path, pos, regexp_extract(m, '{pattern}',
+    ['wbang', 'wmark', 'wtarget', 'wanchor', 'walias', 'mbang', 'mmark', 'mtext', 'mdest', 'url']) AS g
+  FROM occ
+), groups AS (
+  SELECT path, pos, g.wbang, g.wmark, g.wtarget, g.wanchor, g.walias, g.mbang, g.mmark, g.mtext, g.mdest, g.url
+  FROM parts
+), shaped AS (
+  SELECT path, pos,
+    CASE WHEN wmark <> '' THEN 'wiki' WHEN mmark <> '' THEN 'markdown' ELSE 'url' END AS kind,
+    (wbang = '!' OR mbang = '!') AS is_embed,
+    CASE WHEN mmark <> '' THEN mdest ELSE url END AS dest, wtarget, wanchor, walias, mmark, mtext, wmark
+  FROM groups
+), linked AS (
+  SELECT path, pos, kind, is_embed,
+    trim(CASE WHEN kind = 'wiki' THEN wtarget ELSE regexp_extract(dest, '^([^#]*)', 1) END) AS target,
+    CASE WHEN kind = 'wiki' THEN CASE WHEN wanchor <> '' THEN regexp_replace(wanchor, '^#+', '') END
+         WHEN contains(dest, '#') THEN regexp_extract(dest, '^[^#]*#+(.*)$', 1) END AS anchor,
+    CASE WHEN kind = 'wiki' THEN CASE WHEN walias <> '' THEN regexp_replace(walias, '^\\?\|', '') END
+         WHEN kind = 'markdown' THEN mtext END AS alias
+  FROM shaped
+)
+SELECT path, pos, kind, is_embed, target, anchor, alias,
+  CASE WHEN regexp_matches(target, '^[A-Za-z][A-Za-z0-9+.-]*:') THEN 'external'
+       WHEN target = '' AND anchor IS NOT NULL THEN 'same-page' ELSE 'internal' END AS class
+FROM linked
+""".replace("{pattern}", LINK_PATTERN.replace("'", "''"))

@@ -15,6 +15,7 @@ CASES = {
     "published_notes": site_sql.PUBLISHED_NOTES,
     "corpus_change_apply": site_sql.CORPUS_CHANGE_APPLY,
     "changed_folders": site_sql.CHANGED_FOLDERS,
+    "note_links": site_sql.NOTE_LINKS,
 }
 
 
