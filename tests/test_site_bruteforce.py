@@ -118,3 +118,49 @@ def test_folder_summary(spark, folder):
     folders = {n["node"] for n in nodes if n["is_folder"]} | {""}
     want = {(f, files[f], subfolders[f], f in described) for f in folders}
     assert {tuple(r) for r in site.folder_summary(spark, t).collect()} == want
+
+
+def _slug_segment(text: str) -> str:
+    text = re.sub(r"\s", "-", text)
+    return re.sub(r"[?#]", "", text.replace("&", "-and-").replace("%", "-percent"))
+
+
+def _as_list(value, slug: bool):
+    if value is None:
+        return None
+    items = [str(v) for v in value] if isinstance(value, list) else [p.strip() for p in str(value).split(",")]
+    items = [i for i in items if i != ""]
+    if slug:
+        items = [_slug_segment(i) for i in items]
+    out = []
+    for i in items:
+        if i not in out:
+            out.append(i)
+    return out
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_front_matter_against_yaml_parser(spark, folder):
+    yaml = pytest.importorskip("yaml")
+    t = tables(folder)
+    got = {r["path"]: r for r in site.note_front_matter(spark, t).collect()}
+    drafts = {r["path"] for r in site.notes(spark, t).filter("is_draft").select("path").collect()}
+    checked = 0
+    for r in site.files(spark, t).filter("path like '%.md'").collect():
+        raw = r["raw"] or ""
+        m = re.match(r"---[ \t]*\r?\n(.*?)\r?\n---[ \t]*(?:\r?\n|$)", raw, re.S)
+        meta = yaml.load(m.group(1), Loader=yaml.BaseLoader) if m else {}
+        meta = {k: (None if v == "" else v) for k, v in meta.items()} if isinstance(meta, dict) else {}
+        stem = r["path"].rsplit("/", 1)[-1].removesuffix(".md")
+        title = meta.get("title")
+        tags = meta.get("tags") if meta.get("tags") is not None else meta.get("tag")
+        aliases = meta.get("aliases") if meta.get("aliases") is not None else meta.get("alias")
+        row = got[r["path"]]
+        assert row["title"] == (str(title) if title not in (None, "") else stem)
+        assert row["tags"] == _as_list(tags, slug=True)
+        assert row["aliases"] == _as_list(aliases, slug=False)
+        assert row["permalink"] == (None if meta.get("permalink") is None else str(meta["permalink"]))
+        assert row["description"] == (None if meta.get("description") is None else str(meta["description"]))
+        assert (r["path"] in drafts) == (meta.get("draft") == "true")
+        checked += 1
+    assert checked == len(got)
