@@ -163,8 +163,8 @@ def silver_build(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest valid observation per station-day, written as the silver table."""
     silver = silver_frame(spark, tables_dir)
     root = work_folder(spark, "silver")
-    layers.write_silver(silver, root)
-    return spark.read.parquet(root).select(*SILVER_COLUMNS)
+    layers.write_silver(spark, silver, root)
+    return layers.read_silver(spark, root).select(*SILVER_COLUMNS)
 
 
 def gold_district_mean(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -80,9 +80,9 @@ def test_batch_job_metrics_and_layers(spark):
     report = [r["value"] for r in spark.read.text(paths.report).collect()]
     assert any("| A | 7.67 |" in line for line in report)
     # A rerun with the same context leaves the layers unchanged.
-    silver_before = sorted(map(tuple, spark.read.parquet(paths.silver).collect()))
+    silver_before = sorted(map(tuple, layers.read_silver(spark, paths.silver).collect()))
     batch.run_batch(spark, drops.drop_folder(lines), paths, CTX)
-    assert sorted(map(tuple, spark.read.parquet(paths.silver).collect())) == silver_before
+    assert sorted(map(tuple, layers.read_silver(spark, paths.silver).collect())) == silver_before
     assert layers.read_bronze(spark, paths.bronze).count() == 9
 
 
