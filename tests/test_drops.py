@@ -163,3 +163,30 @@ def test_reconciliation_law(spark, sf_small):
     m = batch.station_batch_run(spark, sf_small).first()
     assert sum(r["parsed"] for r in rows) == m["total_leidos"]
     assert sum(r["silver"] for r in rows) == m["total_validos"]
+
+
+def test_replay_job_keeps_the_same_gold_as_the_one_pass_replay(spark):
+    from rivulet.plans import replay
+
+    def us(day, hour):
+        return int(dt.datetime(2025, 11, day, hour, tzinfo=dt.timezone.utc).timestamp() * 1_000_000)
+
+    # A made-up schedule and drop: a same-day rerun, a late file and an undated file.
+    runs = [{"batch_id": "b1", "started_us": us(2, 3), "run_date": dt.date(2025, 11, 2)},
+            {"batch_id": "b2", "started_us": us(3, 3), "run_date": dt.date(2025, 11, 3)},
+            {"batch_id": "b3", "started_us": us(3, 15), "run_date": dt.date(2025, 11, 3)},
+            {"batch_id": "b4", "started_us": us(4, 3), "run_date": dt.date(2025, 11, 4)}]
+    rows = [("estaciones_20251101.json", 1, '{"id":"1","barrio":"A","estado":"libre","slots_libres":10}', dt.datetime(2025, 11, 1, 5)),
+            ("estaciones_20251101.json", 2, '{"id":"2","barrio":"B","estado":"libre","slots_libres":4}', dt.datetime(2025, 11, 1, 5)),
+            ("estaciones_20251101_v2.json", 1, '{"id":"1","barrio":"A","estado":"ocupado","slots_libres":20}', dt.datetime(2025, 11, 3, 10)),
+            ("export.json", 1, '{"id":"1","barrio":"A","estado":"libre","slots_libres":1}', dt.datetime(2025, 11, 2, 1)),
+            ("export.json", 2, '{"id":"3","barrio":"B","estado":"libre","slots_libres":9}', dt.datetime(2025, 11, 2, 1))]
+    lines = spark.createDataFrame(rows, "file_name string, line_no long, line string, arrived_at timestamp")
+    paths = batch.LayerPaths.under(scratch(spark))
+    metrics = replay.replay_runs(spark, lines, runs, paths)
+    assert metrics.count() == 4
+    stored = {(r["run_date"], r["barrio"], r["disponibilidad_media"]) for r in spark.read.parquet(paths.gold).collect()}
+    one_pass = {tuple(r) for r in replay.surviving_gold(lines, runs).collect()}
+    assert stored == one_pass
+    # Restarting finds every run done and writes nothing new.
+    assert replay.replay_runs(spark, lines, runs, paths).count() == 0
