@@ -155,8 +155,39 @@ def natural_key(name: Column, width: int = 20) -> Column:
     return F.collate(trimmed, "UNICODE_CI_AI")
 
 
-def explorer_order(nodes: DataFrame, hidden: str = "tags") -> DataFrame:
-    """Rank siblings: folders first, then natural name order, then node; hides a folder tree."""
+def explorer_order(nodes: DataFrame, hidden: str = "tags", by: str = "name",
+                   dates: DataFrame | None = None) -> DataFrame:
+    """Rank siblings: folders first, then natural name order, then node; hides a folder tree.
+
+    ``by="date"`` ranks files newest first (folders keep name order) and needs
+    ``dates`` with (node, modified) for file nodes.
+    """
     visible = nodes.filter((F.col("node") != hidden) & ~F.col("node").startswith(hidden + "/"))
-    w = Window.partitionBy("parent").orderBy(F.col("is_folder").desc(), natural_key(F.col("name")), F.col("node"))
+    order = [F.col("is_folder").desc()]
+    if by == "date":
+        visible = visible.join(dates.select("node", "modified"), "node", "left")
+        order.append(F.when(~F.col("is_folder"), F.col("modified")).desc_nulls_last())
+    elif by != "name":
+        raise ValueError(f"unknown order {by}")
+    w = Window.partitionBy("parent").orderBy(*order, natural_key(F.col("name")), F.col("node"))
     return visible.select("node", "parent", F.row_number().over(w).cast("int").alias("rank"))
+
+
+def folder_dates(pub: DataFrame, nodes: DataFrame, dates: DataFrame, run_ts) -> DataFrame:
+    """Dates shown on folder pages: the dates of the folder's index note when it has
+    one, else the latest dates of its direct children, else the run time."""
+    from rivulet.functions.dates import ts_literal
+    note_dates = pub.select("path", "slug").join(dates, "path")
+    index = note_dates.filter((F.col("slug") == "index") | F.col("slug").endswith("/index")).select(
+        F.when(F.col("slug") == "index", F.lit("")).otherwise(F.regexp_replace("slug", r"/index$", "")).alias("folder"),
+        F.struct("created", "modified", "published").alias("_own"))
+    children = (nodes.filter(~F.col("is_folder")).join(note_dates.withColumnRenamed("slug", "node"), "node")
+                .groupBy(F.col("parent").alias("folder"))
+                .agg(F.struct(F.max("created").alias("created"), F.max("modified").alias("modified"),
+                              F.max("published").alias("published")).alias("_kids")))
+    folders = nodes.filter("is_folder").select(F.col("node").alias("folder")).unionByName(
+        pub.sparkSession.createDataFrame([("",)], "folder string"))
+    run = ts_literal(run_ts)
+    picked = F.coalesce(F.col("_own"), F.col("_kids"))
+    return (folders.join(index, "folder", "left").join(children, "folder", "left")
+            .select("folder", *[F.coalesce(picked[c], run).alias(c) for c in ("created", "modified", "published")]))

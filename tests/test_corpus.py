@@ -203,3 +203,23 @@ def test_publish_modes_and_graph_options(spark):
     assert no_tags == {("b", "c"), ("c", "b")}
     trimmed = {r["target"] for r in links.graph_edges(pub, targets, tags, remove_tags=("t1",)).collect()}
     assert "tags/t1" not in trimmed and "tags/t2" in trimmed
+
+
+def test_date_order_and_folder_dates(spark):
+    # Made-up notes in one folder, one of them the folder's index.
+    files = spark.createDataFrame([
+        ("f/a.md", "---\nmodified: 2025-01-01\n---\nx", dt.datetime(2025, 1, 1)),
+        ("f/b.md", "---\nmodified: 2025-03-01\n---\nx", dt.datetime(2025, 1, 1)),
+        ("f/sub/c.md", "---\nmodified: 2025-02-01\n---\nx", dt.datetime(2025, 1, 1)),
+        ("g/index.md", "---\nmodified: 2024-06-01\n---\nx", dt.datetime(2025, 1, 1))],
+        "path string, raw string, mtime timestamp")
+    run = dt.datetime(2025, 12, 22, 4, tzinfo=dt.timezone.utc)
+    pub = notes.published(notes.notes_frame(files))
+    dates = notes.note_dates(pub, None, run)
+    nodes = hierarchy.folder_hierarchy(pub)
+    node_dates = pub.select(F.col("slug").alias("node"), "path").join(dates, "path")
+    ranked = hierarchy.explorer_order(nodes, by="date", dates=node_dates).filter("parent = 'f'").orderBy("rank")
+    assert [r["node"] for r in ranked.collect()] == ["f/sub", "f/b", "f/a"]
+    got = {r["folder"]: r["modified"] for r in hierarchy.folder_dates(pub, nodes, dates, run).collect()}
+    assert got["f"] == dt.datetime(2025, 3, 1) and got["g"] == dt.datetime(2024, 6, 1)
+    assert got["f/sub"] == dt.datetime(2025, 2, 1) and got[""] == dt.datetime(2025, 12, 22, 4)
