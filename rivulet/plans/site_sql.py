@@ -108,3 +108,40 @@ SELECT path, pos, kind, is_embed, target, anchor, alias,
        WHEN target = '' AND anchor IS NOT NULL THEN 'same-page' ELSE 'internal' END AS class
 FROM linked
 """.replace("{pattern}", LINK_PATTERN.replace("'", "''"))
+
+# Table of contents: headings of masked bodies, level <= 3, more than one kept heading,
+# anchors de-duplicated over all headings of the note, depth rebased to the shallowest.
+NOTE_OUTLINE = r"""
+WITH notes AS (
+  SELECT path, coalesce(raw, '') AS raw FROM note_files WHERE suffix(path, '.md')
+), bodies AS (
+  SELECT path,
+    regexp_extract(raw, '\A---[ \t]*\r?\n([\s\S]*?)\r?\n---[ \t]*(?:\r?\n|\z)', 1) AS fm,
+    CASE WHEN regexp_matches(raw, '\A---[ \t]*\r?\n---[ \t]*(?:\r?\n|\z)')
+         THEN regexp_replace(raw, '\A---[ \t]*\r?\n---[ \t]*(?:\r?\n|\z)', '')
+         ELSE regexp_replace(raw, '\A---[ \t]*\r?\n([\s\S]*?)\r?\n---[ \t]*(?:\r?\n|\z)', '') END AS body
+  FROM notes
+), masked AS (
+  SELECT path, NOT regexp_matches(fm, '(?m)^enableToc:[ \t]*(false|False|FALSE)[ \t]*$') AS toc,
+    regexp_replace(regexp_replace(regexp_replace(body, '%%[\s\S]*?%%', '', 'g'),
+      '(?m)^```[^\n]*\n[\s\S]*?^```[^\n]*$', '', 'g'), '`[^`\n]*`', '', 'g') AS body
+  FROM bodies
+), found AS (
+  SELECT path, toc, regexp_extract_all(body, '(?m)^(#{1,6})[ \t]+([^\r\n]*)$', 0) AS hs FROM masked
+), heads AS (
+  SELECT path, toc, i AS idx, length(regexp_extract(hs[i], '^(#{1,6})', 1)) AS level,
+         trim(regexp_replace(trim(regexp_extract(hs[i], '^#{1,6}[ \t]+(.*)$', 1)), '[ \t]*#+$', '')) AS text
+  FROM found, range(1, len(hs) + 1) AS r(i)
+), anchored AS (
+  SELECT *, replace(regexp_replace(lower(text), '[^\p{L}\p{N}\p{M}_ -]', '', 'g'), ' ', '-') AS a0 FROM heads
+), numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY path, a0 ORDER BY idx) - 1 AS k FROM anchored
+), kept AS (
+  SELECT *, count(*) OVER (PARTITION BY path) AS n, min(level) OVER (PARTITION BY path) AS lo
+  FROM numbered WHERE level <= 3 AND toc
+)
+SELECT path, CAST(row_number() OVER (PARTITION BY path ORDER BY idx) AS INTEGER) AS pos,
+       CAST(level - lo AS INTEGER) AS depth, text,
+       CASE WHEN k = 0 THEN a0 ELSE a0 || '-' || CAST(k AS VARCHAR) END AS anchor
+FROM kept WHERE n > 1
+"""

@@ -16,6 +16,7 @@ CASES = {
     "corpus_change_apply": site_sql.CORPUS_CHANGE_APPLY,
     "changed_folders": site_sql.CHANGED_FOLDERS,
     "note_links": site_sql.NOTE_LINKS,
+    "note_outline": site_sql.NOTE_OUTLINE,
 }
 
 
