@@ -145,3 +145,51 @@ SELECT path, CAST(row_number() OVER (PARTITION BY path ORDER BY idx) AS INTEGER)
        CASE WHEN k = 0 THEN a0 ELSE a0 || '-' || CAST(k AS VARCHAR) END AS anchor
 FROM kept WHERE n > 1
 """
+
+# Created / modified / published times: first present front-matter candidate (a bare 0
+# is absent), then history and file time; unparseable or epoch-zero values give the run time.
+NOTE_DATES = r"""
+WITH notes AS (
+  SELECT path, timezone('UTC', mtime) AS mtime, coalesce(raw, '') AS raw FROM note_files WHERE suffix(path, '.md')
+), fm AS (
+  SELECT path, mtime, regexp_extract(raw, '\A---[ \t]*\r?\n([\s\S]*?)\r?\n---[ \t]*(?:\r?\n|\z)', 1) AS fm FROM notes
+), vals AS (
+  SELECT path, mtime, {cols} FROM fm
+), cand AS (
+  SELECT path, mtime,
+    coalesce({created}) AS c, coalesce({modified}) AS m, coalesce({published}) AS p FROM vals
+), hist AS (
+  SELECT path, max(timezone('UTC', committed_at)) AS h FROM note_history GROUP BY path
+), parsed AS (
+  SELECT cand.path, mtime, h, c, m, p,
+    timezone('UTC', TRY_CAST(c AS TIMESTAMPTZ)) AS pc, timezone('UTC', TRY_CAST(m AS TIMESTAMPTZ)) AS pm,
+    timezone('UTC', TRY_CAST(p AS TIMESTAMPTZ)) AS pp
+  FROM cand LEFT JOIN hist USING (path)
+), picked AS (
+  SELECT path,
+    CASE WHEN c IS NOT NULL THEN pc ELSE mtime END AS created,
+    CASE WHEN m IS NOT NULL THEN pm WHEN c IS NOT NULL THEN pc ELSE coalesce(h, mtime) END AS modified,
+    CASE WHEN p IS NOT NULL THEN pp END AS published
+  FROM parsed
+)
+SELECT path,
+  CASE WHEN created IS NULL OR created = TIMESTAMP '1970-01-01' THEN TIMESTAMP '2025-12-22 04:00:00' ELSE created END,
+  CASE WHEN modified IS NULL OR modified = TIMESTAMP '1970-01-01' THEN TIMESTAMP '2025-12-22 04:00:00' ELSE modified END,
+  CASE WHEN published IS NULL OR published = TIMESTAMP '1970-01-01' THEN TIMESTAMP '2025-12-22 04:00:00' ELSE published END
+FROM picked
+"""
+
+
+def _fm_value(key: str) -> str:
+    """SQL for one front-matter scalar: unquoted text, null when empty or a bare 0."""
+    raw = rf"trim(regexp_extract(fm, '(?m)^{key}:[ \t]*([^\r\n]*)$', 1))"
+    text = rf"regexp_replace(regexp_replace({raw}, '^\"(.*)\"$', '\1'), '^''(.*)''$', '\1')"
+    return f"CASE WHEN {raw} IN ('', '0') THEN NULL ELSE {text} END AS \"v_{key}\""
+
+
+_KEYS = {"created": ("created", "date"), "modified": ("modified", "lastmod", "updated", "last-modified"),
+         "published": ("published", "publishDate", "date")}
+NOTE_DATES = NOTE_DATES.replace("{cols}", ", ".join(_fm_value(k) for k in
+                                                     dict.fromkeys(k for ks in _KEYS.values() for k in ks)))
+for _name, _keys in _KEYS.items():
+    NOTE_DATES = NOTE_DATES.replace("{" + _name + "}", ", ".join(f'"v_{k}"' for k in _keys))

@@ -17,6 +17,7 @@ CASES = {
     "changed_folders": site_sql.CHANGED_FOLDERS,
     "note_links": site_sql.NOTE_LINKS,
     "note_outline": site_sql.NOTE_OUTLINE,
+    "note_dates": site_sql.NOTE_DATES,
 }
 
 
