@@ -193,3 +193,63 @@ NOTE_DATES = NOTE_DATES.replace("{cols}", ", ".join(_fm_value(k) for k in
                                                      dict.fromkeys(k for ks in _KEYS.values() for k in ks)))
 for _name, _keys in _KEYS.items():
     NOTE_DATES = NOTE_DATES.replace("{" + _name + "}", ", ".join(f'"v_{k}"' for k in _keys))
+
+# Tags per note: front-matter tags (flow list, dash list or comma text; 'tags' else 'tag')
+# and inline #tags of the masked body, slugged per segment; digit-only inline tags ignored.
+NOTE_TAGS = r"""
+WITH notes AS (
+  SELECT path, coalesce(raw, '') AS raw FROM note_files WHERE suffix(path, '.md')
+), split AS (
+  SELECT path,
+    regexp_extract(raw, '\A---[ \t]*\r?\n([\s\S]*?)\r?\n---[ \t]*(?:\r?\n|\z)', 1) AS fm,
+    CASE WHEN regexp_matches(raw, '\A---[ \t]*\r?\n---[ \t]*(?:\r?\n|\z)')
+         THEN regexp_replace(raw, '\A---[ \t]*\r?\n---[ \t]*(?:\r?\n|\z)', '')
+         ELSE regexp_replace(raw, '\A---[ \t]*\r?\n([\s\S]*?)\r?\n---[ \t]*(?:\r?\n|\z)', '') END AS body
+  FROM notes
+), lists AS (
+  SELECT path, body, {tags} AS t_tags, {tag} AS t_tag FROM split
+), fm_tags AS (
+  SELECT path, body, coalesce(t_tags, t_tag) AS fmt FROM lists
+), slugged AS (
+  SELECT path, body,
+    list_distinct(list_transform(list_filter(fmt, lambda x: x <> ''), lambda x:
+      regexp_replace(replace(replace(regexp_replace(x, '\s', '-', 'g'), '&', '-and-'), '%', '-percent'),
+                     '[?#]', '', 'g'))) AS fmt
+  FROM fm_tags
+), masked AS (
+  SELECT path, fmt, regexp_replace(regexp_replace(regexp_replace(body, '%%[\s\S]*?%%', '', 'g'),
+      '(?m)^```[^\n]*\n[\s\S]*?^```[^\n]*$', '', 'g'), '`[^`\n]*`', '', 'g') AS body
+  FROM slugged
+), inline AS (
+  SELECT path, unnest(regexp_extract_all(body, '(?m)(?:^|[ ])#([\p{L}\p{M}\p{N}_-]+(?:/[\p{L}\p{M}\p{N}_-]+)*)', 1)) AS tag
+  FROM masked
+), all_tags AS (
+  SELECT path, unnest(fmt) AS tag FROM masked WHERE fmt IS NOT NULL
+  UNION ALL
+  SELECT path, replace(replace(tag, '&', '-and-'), '%', '-percent') FROM inline
+  WHERE NOT regexp_full_match(tag, '[0-9/]+')
+)
+SELECT DISTINCT a.path, a.tag,
+  CASE WHEN list_contains(coalesce(m.fmt, []), a.tag) THEN 'frontmatter' ELSE 'inline' END AS source
+FROM all_tags a JOIN masked m USING (path)
+"""
+
+
+def _fm_list(key: str) -> str:
+    """SQL for a front-matter list: flow list, dash list or comma text; null when empty."""
+    inline = rf"trim(regexp_extract(fm, '(?m)^{key}:[ \t]*([^\r\n]*)$', 1))"
+    dashes = rf"regexp_extract(fm, '(?m)^{key}:[ \t]*\r?\n((?:[ \t]+-[^\r\n]*(?:\r?\n|$))+)', 1)"
+    unquote = r"regexp_replace(regexp_replace(trim(x), '^\"(.*)\"$', '\1'), '^''(.*)''$', '\1')"
+    dash_items = rf"list_transform(list_filter(string_split_regex({dashes}, '\r?\n'), lambda x: trim(x) <> ''), " \
+                 rf"lambda x: regexp_replace(regexp_replace(trim(regexp_replace(x, '^[ \t]*-[ \t]*', '')), " \
+                 rf"'^\"(.*)\"$', '\1'), '^''(.*)''$', '\1'))"
+    flow = rf"list_transform(list_filter(string_split(regexp_replace({inline}, '^\[|\]$', '', 'g'), ','), " \
+           rf"lambda x: trim(x) <> ''), lambda x: {unquote})"
+    comma = rf"list_filter(list_transform(string_split({unquote.replace('trim(x)', inline)}, ','), lambda x: trim(x)), " \
+            rf"lambda x: x <> '')"
+    return (rf"CASE WHEN {inline} = '' AND {dashes} <> '' THEN {dash_items} "
+            rf"WHEN regexp_matches({inline}, '^\[.*\]$') THEN {flow} "
+            rf"WHEN {inline} <> '' THEN {comma} END")
+
+
+NOTE_TAGS = NOTE_TAGS.replace("{tags}", _fm_list("tags")).replace("{tag}", _fm_list("tag"))

@@ -18,6 +18,7 @@ CASES = {
     "note_links": site_sql.NOTE_LINKS,
     "note_outline": site_sql.NOTE_OUTLINE,
     "note_dates": site_sql.NOTE_DATES,
+    "note_tags": site_sql.NOTE_TAGS,
 }
 
 
