@@ -115,26 +115,32 @@ def top_per_tag(pub: DataFrame, tags: DataFrame, dates: DataFrame, n: int = 10)
             .select("tag", F.col("rank").cast("int").alias("rank"), "slug", "total"))
 
 
-def newest(pub: DataFrame, dates: DataFrame, k: int) -> DataFrame:
+def newest(pub: DataFrame, dates: DataFrame, k: int, where: Column | None = None) -> DataFrame:
     """The ``k`` newest published notes with rank and the count of notes not shown.
 
     A top-k: Spark keeps ``k`` rows per task before the single final sort. The total
-    is one scalar counted by a separate aggregation.
+    is one scalar counted by a separate aggregation. ``where`` (a condition on path,
+    slug, title or modified) narrows the notes first.
     """
     rows = pub.select("path", "slug", "title").join(dates.select("path", "modified"), "path")
+    if where is not None:
+        rows = rows.filter(where)
     total = rows.count()
     top = rows.orderBy(*listing_order()).limit(k)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*listing_order())))
     return ranked.withColumn("remaining", F.lit(total - min(total, k)))
 
 
-def recent_notes(pub: DataFrame, dates: DataFrame, k: int = 3) -> DataFrame:
-    return newest(pub, dates, k).select(F.col("rank").cast("int").alias("rank"), "slug", "title", "modified",
+def recent_notes(pub: DataFrame, dates: DataFrame, k: int = 3, where: Column | None = None) -> DataFrame:
+    """The ``k`` newest notes for the recent-notes list, with how many remain."""
+    return newest(pub, dates, k, where).select(F.col("rank").cast("int").alias("rank"), "slug", "title", "modified",
                                         F.col("remaining").cast("long").alias("remaining"))
 
 
-def feed_entries(pub: DataFrame, dates: DataFrame, limit: int = 10, base: str = BASE_URL) -> DataFrame:
-    return newest(pub, dates, limit).select(
+def feed_entries(pub: DataFrame, dates: DataFrame, limit: int = 10, base: str = BASE_URL,
+                 where: Column | None = None) -> DataFrame:
+    """The newest notes for the site feed with absolute links."""
+    return newest(pub, dates, limit, where).select(
         F.col("rank").cast("int").alias("rank"), "slug", "title",
         F.concat(F.lit(base), tx.uri_encode(F.col("slug"))).alias("link"), F.col("modified").alias("pub_date"))
 

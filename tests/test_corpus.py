@@ -223,3 +223,13 @@ def test_date_order_and_folder_dates(spark):
     got = {r["folder"]: r["modified"] for r in hierarchy.folder_dates(pub, nodes, dates, run).collect()}
     assert got["f"] == dt.datetime(2025, 3, 1) and got["g"] == dt.datetime(2024, 6, 1)
     assert got["f/sub"] == dt.datetime(2025, 2, 1) and got[""] == dt.datetime(2025, 12, 22, 4)
+
+
+def test_recent_notes_filter(spark):
+    # Made-up notes with distinct modification dates.
+    files = spark.createDataFrame([(f"n{i}.md", f"---\nmodified: 2025-01-0{i}\n---\nx", dt.datetime(2025, 1, 1))
+                                   for i in range(1, 6)], "path string, raw string, mtime timestamp")
+    pub = notes.published(notes.notes_frame(files))
+    dates = notes.note_dates(pub, None, dt.datetime(2025, 12, 22, 4, tzinfo=dt.timezone.utc))
+    rows = hierarchy.recent_notes(pub, dates, 2, where=F.col("slug") != "n5").collect()
+    assert [(r["rank"], r["slug"], r["remaining"]) for r in rows] == [(1, "n4", 2), (2, "n3", 2)]
