@@ -411,3 +411,20 @@ def district_capacity_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("stations"), F.sum("cap").alias("capacity"),
                  F.sum("slots_libres").alias("free"))
             .withColumn("free_share", F.col("free") / F.col("capacity")))
+
+
+def drop_file_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per drop file: lines by outcome (blank, corrupt, quarantined, valid) and the
+    valid share of parsed lines, for a file-level data-quality board. One pass: each
+    line is classified once and the counts are partial aggregates per task."""
+    lines = read_lines(spark, tables_dir)
+    flagged = with_reasons(drops.classify_lines(lines))
+    is_object = F.col("_kind") == "object"
+    counts = flagged.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("_kind") == "blank").alias("blank"),
+        F.count_if(F.col("_kind") == "corrupt").alias("corrupt"),
+        F.count_if(is_object & (F.col("_quarantine_reason") != "")).alias("quarantined"),
+        F.count_if(is_object & (F.col("_quarantine_reason") == "")).alias("valid"))
+    parsed_lines = F.col("valid") + F.col("quarantined")
+    return counts.withColumn("valid_share", F.when(parsed_lines > 0, F.col("valid") / parsed_lines))

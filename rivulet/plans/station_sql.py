@@ -308,3 +308,21 @@ SELECT file_name, line_no,
        json_extract_string(line, '$._source_file') AS _source_file
 FROM objects
 """
+
+DROP_FILE_QUALITY = DROP_STEPS + r"""
+, outcome AS (
+  SELECT f.file_name,
+    CASE WHEN regexp_full_match(f.line, '\s*') THEN 'blank'
+         WHEN c.file_name IS NULL THEN 'corrupt'
+         WHEN c._quarantine_reason <> '' THEN 'quarantined' ELSE 'valid' END AS kind
+  FROM folder f LEFT JOIN checked c ON f.file_name = c.file_name AND f.line_no = c.line_no
+)
+SELECT file_name, count(*) AS lines, count(*) FILTER (WHERE kind = 'blank') AS blank,
+       count(*) FILTER (WHERE kind = 'corrupt') AS corrupt,
+       count(*) FILTER (WHERE kind = 'quarantined') AS quarantined,
+       count(*) FILTER (WHERE kind = 'valid') AS valid,
+       CASE WHEN count(*) FILTER (WHERE kind IN ('valid', 'quarantined')) > 0
+            THEN (count(*) FILTER (WHERE kind = 'valid'))::DOUBLE
+                 / count(*) FILTER (WHERE kind IN ('valid', 'quarantined')) END AS valid_share
+FROM outcome GROUP BY file_name
+"""

@@ -35,6 +35,7 @@ CASES = {
     "drop_schema_union": station_sql.DROP_SCHEMA_UNION,
     "station_locations": station_sql.STATION_LOCATIONS,
     "district_capacity_usage": station_sql.DISTRICT_CAPACITY_USAGE,
+    "drop_file_quality": station_sql.DROP_FILE_QUALITY,
 }
 
 
