@@ -15,7 +15,8 @@ from tests.oracle import assert_same
 FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin")
 STATION = ["drop_parse", "observation_reasons", "valid_observations", "district_daily_availability",
            "station_latest_state", "station_status_changes", "duplicate_observation_keys",
-           "quarantine_reason_daily", "late_drop_files", "layer_reconciliation", "drop_field_inventory"]
+           "quarantine_reason_daily", "late_drop_files", "layer_reconciliation", "drop_field_inventory",
+           "drop_file_quality", "station_locations", "district_capacity_usage"]
 SITE = ["note_tags", "note_links", "note_outline", "link_targets_shortest", "broken_links", "backlinks",
         "graph_edges", "node_degree", "folder_hierarchy", "breadcrumbs", "tag_rollup", "top_notes_per_tag",
         "url_catalog", "explorer_order", "search_postings", "title_search_hits", "tag_search_hits",
