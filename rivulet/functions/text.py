@@ -146,12 +146,6 @@ def fm_value(entries: Column, key: str) -> Column:
     return fm_get(entries, key)["value"]
 
 
-def fm_present(entries: Column, key: str) -> Column:
-    """True when the key has a non-empty value (scalar or list)."""
-    e = fm_get(entries, key)
-    return e["value"].isNotNull() | e["items"].isNotNull()
-
-
 def fm_list(entries: Column, key: str) -> Column:
     """A list value: YAML list items, or a text split on ',' with pieces trimmed."""
     e = fm_get(entries, key)

@@ -37,10 +37,6 @@ def latest_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     return best.select(*out)
 
 
-def count_by_key(df: DataFrame, keys: Sequence[str], name: str = "count") -> DataFrame:
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-
-
 def union_evolving(*frames: DataFrame) -> DataFrame:
     """Append tables by column name, keeping duplicates; absent columns become null."""
     out = frames[0]

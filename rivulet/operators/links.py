@@ -22,10 +22,6 @@ def _folder_segments(slug: Column) -> Column:
     return F.slice(segs, F.lit(1), F.greatest(F.size(segs) - 1, F.lit(0)))
 
 
-def _join_slug(segments: Column) -> Column:
-    return tx.slugify_path(F.array_join(segments, "/"))
-
-
 def alias_table(pub: DataFrame) -> DataFrame:
     """(alias_slug, slug, simple_slug) for aliases and permalinks of published notes."""
     aliases = pub.select("slug", "simple_slug", F.explode("aliases").alias("alias"))

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rivulet.functions.numbers import is_decimal_literal, is_negative_literal, truncated_long
+from rivulet.functions.numbers import is_negative_literal, truncated_long
 
 # The only valid station statuses, compared exactly (case, spaces and Unicode form count).
 VALID_STATUSES = ("libre", "ocupado")
@@ -73,16 +73,5 @@ def rejected_rows(checked: DataFrame) -> DataFrame:
 
 
 def split_valid(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(valid, rejected) rows of a checked table."""
     return valid_rows(checked), rejected_rows(checked)
-
-
-def reason_codes(df: DataFrame) -> DataFrame:
-    """One row per (row, failing code): explodes the joined reason text."""
-    return df.withColumn("reason", F.explode(F.split(F.col("_quarantine_reason"), ";"))) \
-             .filter(F.col("reason") != "")
-
-
-def is_valid_text(estado: Column, slots: Column) -> Column:
-    """True when a (status, count) text pair passes every rule."""
-    return ~not_in_domain(estado, VALID_STATUSES) & is_decimal_literal(slots) \
-        & truncated_long(slots).isNotNull() & ~is_negative_literal(slots)
