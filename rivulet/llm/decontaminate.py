@@ -25,7 +25,7 @@ MAX_BENCHMARK_BYTES = 64 << 20
 RESULTS = ("n_words", "n_hit", "items", "spans")
 _RESULT_TYPE = "n_words long, n_hit long, items array<string>, spans array<struct<start:long,end:long>>"
 
-_WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+_WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 #: A-Z become a-z and ASCII signs become blanks; digits, letters and non-ASCII bytes stay.
 _FOLD = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm import decontaminate, licenses, mixing, url_rules
+from rivulet.llm import decontaminate, language, licenses, mixing, near_text, quality, url_rules
 from rivulet.llm.workers import ship_package
 from rivulet.session import table_path
 
@@ -55,3 +55,32 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         decontaminate.digest(F.col("items")).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def remainder(parts: int) -> Column:
+    """A stable fold of each document, by which rows are held out."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(parts))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Chance that each document is of good quality; one fold in five is held out of the training."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    marks = read(spark, tables_dir, "labels").groupBy("doc_id").agg(F.avg("quality").alias("quality"))
+    model = quality.train_quality(docs.join(marks.filter(remainder(5) != 0), "doc_id"))
+    scored = docs.select("doc_id", F.coalesce(remainder(5) == 0, F.lit(False)).alias("held_out"),
+                         quality.quality_score(model, docs).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of each document; one fold in four is held out of the training."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    model = language.train_language(docs.filter(remainder(4) != 2))
+    return (docs.select("doc_id", F.coalesce(remainder(4) == 2, F.lit(False)).alias("held_out"),
+                        language.predict_language(model, docs).alias("found"))
+            .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"))
+
+
+def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that are near copies of each other, and which one to keep."""
+    return near_text.group_near_copies(read(spark, tables_dir, "documents").select("doc_id", "text")).drop("wording")

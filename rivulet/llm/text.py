@@ -25,6 +25,10 @@ _upper = (_bytes >= 65) & (_bytes <= 90)
 ALNUM = ((_bytes >= 48) & (_bytes <= 57)) | _upper | ((_bytes >= 97) & (_bytes <= 122)) | (_bytes >= 128)
 #: Everything but blanks and line breaks.
 VISIBLE = ~np.isin(_bytes, [32, 9, 10, 11, 12, 13])
+#: Letters and digits apart from runs of other signs.
+PIECES = np.where(ALNUM, 1, np.where(VISIBLE & (_bytes > 32) & (_bytes != 127), 2, 0))
+#: Byte codes that tell A-Z from a-z.
+EXACT = _CODES
 #: Byte codes that read A-Z as a-z.
 FOLDED = _CODES[np.where(_upper, _bytes + 32, _bytes)]
 
@@ -85,17 +89,16 @@ def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
 
 
 def word_spans(run: Run, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of the words of byte class ``kind``, and the first word of each text.
+    """Starts and ends of the words, and the first word of each text.
 
-    Words never reach across texts. The third array has one more entry than there are texts.
+    A word is a run of bytes of one class of ``kind``; class 0 parts words. Words never reach across texts. The third array has one more entry than there are texts.
     """
-    inside = np.zeros(len(run.data) + 2, bool)
-    inside[1:-1] = kind[run.data]
-    edge = inside[1:] != inside[:-1]
-    cut = run.bounds[1:-1]
-    edge[cut] |= inside[cut + 1]
-    starts = np.flatnonzero(edge & inside[1:])
-    ends = np.flatnonzero(edge & inside[:-1])
+    padded = np.zeros(len(run.data) + 2, np.uint8)
+    padded[1:-1] = kind[run.data]
+    edge = padded[1:] != padded[:-1]
+    edge[run.bounds[1:-1]] = True
+    starts = np.flatnonzero(edge & (padded[1:] > 0))
+    ends = np.flatnonzero(edge & (padded[:-1] > 0))
     return starts, ends, np.searchsorted(starts, run.bounds)
 
 
@@ -116,6 +119,8 @@ def grams(hashes: np.ndarray, size: int) -> np.ndarray:
 
 def sums_by_text(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     """Sum the rows of ``values`` of each text; ``first`` as :func:`word_spans` gives it."""
-    total = np.zeros((len(values) + 1, *values.shape[1:]), np.float64)
-    np.cumsum(values, axis=0, out=total[1:], dtype=np.float64)
-    return total[first[1:]] - total[first[:-1]]
+    out = np.zeros((len(first) - 1, *values.shape[1:]))
+    full = first[1:] > first[:-1]
+    if full.any():
+        out[full] = np.add.reduceat(values[:first[-1]], first[:-1][full], axis=0)
+    return out
