@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm import decontaminate, language, licenses, mixing, near_text, quality, url_rules
+from rivulet.llm import decontaminate, language, licenses, mixing, near_text, quality, repeats, url_rules
 from rivulet.llm.workers import ship_package
 from rivulet.session import table_path
 
@@ -84,3 +84,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that are near copies of each other, and which one to keep."""
     return near_text.group_near_copies(read(spark, tables_dir, "documents").select("doc_id", "text")).drop("wording")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of each document without passages that stand in earlier ones."""
+    return repeats.remove_repeats(read(spark, tables_dir, "documents").select("doc_id", "text")).drop("text", "kept_text")

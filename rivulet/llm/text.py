@@ -88,6 +88,13 @@ def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix((sums[ends] - sums[starts]) * down[starts])
 
 
+def every_span(sums: np.ndarray, size: int) -> np.ndarray:
+    """Hash of the ``size`` bytes at each offset, equal to what :func:`span_hashes` gives."""
+    count = max(0, len(sums) - size)
+    _, down = _powers(1 << max(10, int(len(sums) - 1).bit_length()))
+    return mix((sums[size:] - sums[:count]) * down[:count])
+
+
 def word_spans(run: Run, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Starts and ends of the words, and the first word of each text.
 
