@@ -162,7 +162,7 @@ def write_order(mixed: DataFrame, shards: int = 64, seed: int = 17) -> DataFrame
 
     Adds ``shard`` and ``copy`` and drops the bookkeeping of :func:`draw_mix`.
     """
-    copies = pack(mixed.drop(*_RESULTS, "shards"), place=mixed["shards"]).select(
+    copies = pack(mixed, place=F.col("shards")).select(
         "row", F.posexplode("place").alias("copy", "shard"))
     return unpack(copies.repartition(shards, "shard").sortWithinPartitions(
-        "shard", F.xxhash64("row", "copy", F.lit(seed))), "shard", "copy")
+        "shard", F.xxhash64("row", "copy", F.lit(seed))), "shard", "copy").drop(*_RESULTS, "shards")
