@@ -15,10 +15,11 @@ bit back, so common passages are no burden. The texts themselves are read again
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import RDD
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,11 +56,11 @@ def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
 class _Texts:
     """The texts of one partition, and what their strings are called."""
 
-    def __init__(self, batch: pa.Table, length: int):
-        self.batch, self.length, self.half = batch, length, (length + 1) // 2
-        keys = batch["key"].combine_chunks()
-        self.keys = keys.fill_null(_NO_KEY).to_numpy(zero_copy_only=False)
-        self.texts = batch["body"].combine_chunks()
+    def __init__(self, batch: pa.Table, text: str, length: int):
+        self.length, self.half = length, (length + 1) // 2
+        self.keys = batch["key"].combine_chunks().fill_null(_NO_KEY).to_numpy(zero_copy_only=False)
+        self.rows = batch["row"].combine_chunks()
+        self.texts = pc.struct_field(self.rows, text)
 
     def runs(self) -> Iterator[tuple[tx.Run, np.ndarray]]:
         for run in tx.runs(self.texts):
@@ -107,6 +108,22 @@ def _found(values: np.ndarray, among: np.ndarray) -> np.ndarray:
     return among[np.minimum(np.searchsorted(among, values), len(among) - 1)] == values
 
 
+def _merged(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Merge sorted names with their smallest and largest keys, a sixteenth of the names at a time."""
+    out, cuts = [], [np.searchsorted(p[0], np.arange(1, 16, dtype=np.uint64) << np.uint64(60)) for p in parts]
+    for k in range(16):
+        slices = [slice(c[k - 1] if k else 0, c[k] if k < 15 else None) for c in cuts]
+        names, least, most = (np.concatenate([p[i][s] for p, s in zip(parts, slices, strict=True)]) for i in range(3))
+        order = np.argsort(names, kind="stable")
+        names = names[order]
+        start = np.flatnonzero(np.r_[True, names[1:] != names[:-1]][:len(names)])
+        if len(start):
+            out.append((names[start], np.minimum.reduceat(least[order], start), np.maximum.reduceat(most[order], start)))
+    if not out:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+    return tuple(np.concatenate([o[i] for o in out]) for i in range(3))
+
+
 def _least(names: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct names in order, with their smallest and largest key."""
     order = np.argsort(names, kind="stable")
@@ -167,45 +184,43 @@ class _Finder:
         found = []
         for run, sums in texts.runs():
             at, names = texts.sampled(run, sums)
-            found.append((names, texts.keys[run.first + np.searchsorted(run.bounds[1:], at, side="right")]))
-        if not found:
-            return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-        return _least(*map(np.concatenate, zip(*found, strict=True)))
+            found.append(_least(names, texts.keys[run.first + np.searchsorted(run.bounds[1:], at, side="right")]))
+        return _merged(found)
 
     def first(self, part: int, texts: _Texts) -> Iterator[tuple]:
         yield from _ask(part, "bucket", self._buckets_of(texts)[0], None, self.buckets)
         names, least, _ = _least(texts.wholes(), texts.keys)
         yield from _ask(part, "copy", names, least, self.buckets)
 
-    def _refined(self, texts: _Texts, answers: list[tuple]):
-        """Texts that copy an earlier one, and the suspects of the others, run by run."""
+    def _refined(self, texts: _Texts, answers: list[tuple]) -> tuple[np.ndarray, Callable]:
+        """Texts that copy an earlier one, and a way to go through the suspects of the others run by run."""
         names, least, most = self._buckets_of(texts)
         shared = names[_read(answers, "bucket") | (least < most)]
         wholes = texts.wholes()
         copied, earliest, _ = _least(wholes, texts.keys)
         place = np.searchsorted(copied, wholes)
         copies = _read(answers, "copy")[place] | (earliest[place] < texts.keys) if len(wholes) else np.zeros(0, bool)
-        return copies, [(run, *texts.suspects(run, sums, shared, copies)) for run, sums in texts.runs()]
+        return copies, lambda: ((run, *texts.suspects(run, sums, shared, copies)) for run, sums in texts.runs())
+
+    def _strings_of(self, texts: _Texts, suspects: Callable) -> tuple[np.ndarray, np.ndarray]:
+        return _merged([_least(names, texts.keys[owners]) for _, _, names, owners in suspects()])[:2]
 
     def second(self, part: int, texts: _Texts, answers: list[tuple]) -> Iterator[tuple]:
-        _, found = self._refined(texts, answers)
-        if found:
-            names, owners = (np.concatenate([f[k] for f in found]) for k in (2, 3))
-            yield from _ask(part, "string", *_least(names, texts.keys[owners])[:2], self.buckets)
-
-    def result(self, texts: _Texts, answers: list[tuple]) -> pa.Table:
-        copies, found = self._refined(texts, answers)
-        rows = []
-        if found:
-            names, least, _ = _least(np.concatenate([f[2] for f in found]), texts.keys[np.concatenate([f[3] for f in found])])
-            earlier = _read(answers, "string")
-        for run, starts, own, owners in found:
+        _, suspects = self._refined(texts, answers)
+        yield from _ask(part, "string", *self._strings_of(texts, suspects), self.buckets)
+
+    def result(self, texts: _Texts, answers: list[tuple]) -> Iterator[pa.Table]:
+        copies, suspects = self._refined(texts, answers)
+        names, least = self._strings_of(texts, suspects)
+        earlier = _read(answers, "string")
+        for run, starts, own, owners in suspects():
             place = np.searchsorted(names, own)
             gone = starts[earlier[place] | (least[place] < texts.keys[owners])] if len(own) else starts
             change = np.zeros(len(run.data) + 1, np.int32)
             np.add.at(change, gone, 1)
             np.add.at(change, gone + self.length, -1)
             covered = np.cumsum(change[:-1]) > 0
+            rows = []
             for k, (a, b) in enumerate(zip(run.bounds[:-1], run.bounds[1:], strict=True)):
                 lost = covered[a:b]
                 if copies[run.first + k] and b - a >= self.length:
@@ -213,17 +228,14 @@ class _Finder:
                 kept = run.data[a:b][~lost].tobytes()
                 spans = int(lost[:1].sum()) + int((lost[1:] & ~lost[:-1]).sum())
                 rows.append((int(b - a), int(lost.sum()), spans, hashlib.sha256(kept).hexdigest(), kept.decode("utf-8", "ignore")))
-        columns = list(zip(*rows, strict=True)) or [()] * len(_RESULTS)
-        kinds = [pa.int64()] * 3 + [pa.string()] * 2
-        table = texts.batch.drop_columns(["key", "body"])
-        for field, column, kind in zip(_RESULTS, columns, kinds, strict=True):
-            table = table.append_column(field.name, pa.array(column, kind))
-        return table
+            kinds = [pa.int64()] * 3 + [pa.string()] * 2
+            columns = [pa.array(c, kind) for c, kind in zip(zip(*rows, strict=True), kinds, strict=True)]
+            yield pa.Table.from_arrays([texts.rows.slice(run.first, len(run)), *columns], ["row", *_RESULTS.names])
 
 
 def _to_bytes(table: pa.Table) -> bytes:
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema) as out:
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="lz4")) as out:
         out.write_table(table)
     return sink.getvalue().to_pybytes()
 
@@ -257,7 +269,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     replaced. The input is read three times and must give the same rows each time, as files do.
     """
     spark = docs.sparkSession
-    packed = pack(docs, key=F.col(key).cast("long"), body=F.coalesce(F.col(text), F.lit("")))
+    packed = pack(docs, key=F.col(key).cast("long"))
     parts = packed.mapInArrow(_gather, "rows binary").rdd.map(lambda r: bytes(r[0]))
     count = parts.getNumPartitions()
     if not count:
@@ -266,7 +278,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     finder = _Finder(length, buckets)
 
     def opened(rows: bytes) -> _Texts:
-        return _Texts(pa.ipc.open_stream(rows).read_all(), length)
+        return _Texts(pa.ipc.open_stream(rows).read_all(), text, length)
 
     def first(part: int, held: Iterator[bytes]) -> Iterator[tuple]:
         return (q for rows in held if rows for q in finder.first(part, opened(rows)))
@@ -275,7 +287,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
         return (q for rows, answers in held if rows for q in finder.second(part, opened(rows), answers))
 
     def last(held: Iterator[tuple]) -> Iterator[tuple]:
-        return ((bytearray(_to_bytes(finder.result(opened(rows), one + two))),) for (rows, one), two in held if rows)
+        return ((bytearray(_to_bytes(table)),) for (rows, one), two in held if rows
+                for table in finder.result(opened(rows), one + two))
 
     shared = _replies(parts.mapPartitionsWithIndex(first), buckets, count)
     spare = shared.getNumPartitions() - count  # sessions may deal into more partitions than asked for

@@ -15,5 +15,6 @@ def bounded_sample(rows: DataFrame, key: str, label: str, most: int) -> DataFram
     kinds = max(1, counts.count())
     draw = F.pmod(F.xxhash64(key, F.lit(11)), F.lit(1 << 30)) / (1 << 30)
     share = counts.select(F.col(label).alias("_label"), (F.lit(most / kinds) / F.col("count")).alias("_share"))
-    return (rows.join(share, F.col(label) == F.col("_label")).filter(draw < F.col("_share"))
+    # one row a label, so the texts stay where they are
+    return (rows.join(F.broadcast(share), F.col(label) == F.col("_label")).filter(draw < F.col("_share"))
             .drop("_label", "_share").repartition(1).sortWithinPartitions(F.xxhash64(key, F.lit(12)), key))
