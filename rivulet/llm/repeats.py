@@ -15,7 +15,7 @@ bit back, so common passages are no burden. The texts themselves are read again
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -58,9 +58,12 @@ class _Texts:
 
     def __init__(self, batch: pa.Table, text: str, length: int):
         self.length, self.half = length, (length + 1) // 2
-        self.keys = batch["key"].combine_chunks().fill_null(_NO_KEY).to_numpy(zero_copy_only=False)
+        keys = batch["key"].combine_chunks().fill_null(_NO_KEY).to_numpy(zero_copy_only=False)
+        self.keys, ranks = np.unique(keys, return_inverse=True)
+        self.ranks = ranks.astype(np.int32)  # of each text's key among the partition's
         self.rows = batch["row"].combine_chunks()
         self.texts = pc.struct_field(self.rows, text)
+        self._samples: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
     def runs(self) -> Iterator[tuple[tx.Run, np.ndarray]]:
         for run in tx.runs(self.texts):
@@ -73,6 +76,11 @@ class _Texts:
 
     def sampled(self, run: tx.Run, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Sampled offsets and the identifiers of the half-length strings there."""
+        if run.first not in self._samples:
+            self._samples[run.first] = self._sample(run, sums)
+        return self._samples[run.first]
+
+    def _sample(self, run: tx.Run, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if len(run.data) < self.length:
             return np.zeros(0, np.int64), np.zeros(0, np.uint64)
         names = tx.every_span(sums, self.half)
@@ -83,7 +91,7 @@ class _Texts:
         at = np.flatnonzero(_sliding(padded, width, np.maximum) == order)
         ends = run.bounds[1:][np.searchsorted(run.bounds[1:], at, side="right")]
         at = at[at + self.half <= ends]
-        return at, names[at]
+        return at.astype(np.int32 if len(run.data) < 1 << 31 else np.int64), names[at]
 
     def suspects(self, run: tx.Run, sums: np.ndarray, shared: np.ndarray, skip: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Offsets whose full string holds a shared identifier, the names of these strings, and their texts."""
@@ -108,30 +116,29 @@ def _found(values: np.ndarray, among: np.ndarray) -> np.ndarray:
     return among[np.minimum(np.searchsorted(among, values), len(among) - 1)] == values
 
 
-def _merged(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Merge sorted names with their smallest and largest keys, a sixteenth of the names at a time."""
-    out, cuts = [], [np.searchsorted(p[0], np.arange(1, 16, dtype=np.uint64) << np.uint64(60)) for p in parts]
-    for k in range(16):
+def _least(names: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct names in order, with their smallest and largest rank."""
+    order = np.argsort(names, kind="stable")
+    names, ranks = names[order], ranks[order]
+    start = np.flatnonzero(np.r_[True, names[1:] != names[:-1]][:len(names)])
+    if not len(start):
+        return names, ranks, ranks
+    return names[start], np.minimum.reduceat(ranks, start), np.maximum.reduceat(ranks, start)
+
+
+def _merged(parts: list[tuple[np.ndarray, np.ndarray]], pick: np.ufunc = np.minimum) -> tuple[np.ndarray, np.ndarray]:
+    """Merge sorted names with one rank each, a sixteenth of the names at a time."""
+    out = [(np.zeros(0, np.uint64), np.zeros(0, np.int32))]
+    cuts = [np.searchsorted(p[0], np.arange(1, 16, dtype=np.uint64) << np.uint64(60)) for p in parts]
+    for k in range(16 if parts else 0):
         slices = [slice(c[k - 1] if k else 0, c[k] if k < 15 else None) for c in cuts]
-        names, least, most = (np.concatenate([p[i][s] for p, s in zip(parts, slices, strict=True)]) for i in range(3))
+        names, ranks = (np.concatenate([p[i][s] for p, s in zip(parts, slices, strict=True)]) for i in range(2))
         order = np.argsort(names, kind="stable")
         names = names[order]
         start = np.flatnonzero(np.r_[True, names[1:] != names[:-1]][:len(names)])
         if len(start):
-            out.append((names[start], np.minimum.reduceat(least[order], start), np.maximum.reduceat(most[order], start)))
-    if not out:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    return tuple(np.concatenate([o[i] for o in out]) for i in range(3))
-
-
-def _least(names: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct names in order, with their smallest and largest key."""
-    order = np.argsort(names, kind="stable")
-    names, keys = names[order], keys[order]
-    start = np.flatnonzero(np.r_[True, names[1:] != names[:-1]][:len(names)])
-    if not len(start):
-        return names, keys, keys
-    return names[start], np.minimum.reduceat(keys, start), np.maximum.reduceat(keys, start)
+            out.append((names[start], pick.reduceat(ranks[order], start)))
+    return np.concatenate([o[0] for o in out]), np.concatenate([o[1] for o in out])
 
 
 def _ask(part: int, topic: str, names: np.ndarray, keys: np.ndarray | None, buckets: int) -> Iterator[tuple]:
@@ -180,42 +187,48 @@ class _Finder:
     def __init__(self, length: int, buckets: int):
         self.length, self.buckets = length, buckets
 
-    def _buckets_of(self, texts: _Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _buckets_of(self, texts: _Texts) -> tuple[np.ndarray, np.ndarray]:
+        """Sampled identifiers, and which of them two keys of this partition share."""
         found = []
         for run, sums in texts.runs():
             at, names = texts.sampled(run, sums)
-            found.append(_least(names, texts.keys[run.first + np.searchsorted(run.bounds[1:], at, side="right")]))
-        return _merged(found)
+            found.append(_least(names, texts.ranks[run.first + np.searchsorted(run.bounds[1:], at, side="right")]))
+        names, least = _merged([(names, least) for names, least, _ in found])
+        return names, least < _merged([(names, most) for names, _, most in found], np.maximum)[1]
 
     def first(self, part: int, texts: _Texts) -> Iterator[tuple]:
         yield from _ask(part, "bucket", self._buckets_of(texts)[0], None, self.buckets)
-        names, least, _ = _least(texts.wholes(), texts.keys)
-        yield from _ask(part, "copy", names, least, self.buckets)
+        names, least, _ = _least(texts.wholes(), texts.ranks)
+        yield from _ask(part, "copy", names, texts.keys[least], self.buckets)
 
-    def _refined(self, texts: _Texts, answers: list[tuple]) -> tuple[np.ndarray, Callable]:
-        """Texts that copy an earlier one, and a way to go through the suspects of the others run by run."""
-        names, least, most = self._buckets_of(texts)
-        shared = names[_read(answers, "bucket") | (least < most)]
+    def _refined(self, texts: _Texts, answers: list[tuple]) -> tuple[np.ndarray, Iterator[tuple]]:
+        """Texts that copy an earlier one, and the suspects of the others run by run."""
+        names, shared = self._buckets_of(texts)
+        shared = names[_read(answers, "bucket") | shared]
         wholes = texts.wholes()
-        copied, earliest, _ = _least(wholes, texts.keys)
+        copied, earliest, _ = _least(wholes, texts.ranks)
         place = np.searchsorted(copied, wholes)
-        copies = _read(answers, "copy")[place] | (earliest[place] < texts.keys) if len(wholes) else np.zeros(0, bool)
-        return copies, lambda: ((run, *texts.suspects(run, sums, shared, copies)) for run, sums in texts.runs())
-
-    def _strings_of(self, texts: _Texts, suspects: Callable) -> tuple[np.ndarray, np.ndarray]:
-        return _merged([_least(names, texts.keys[owners]) for _, _, names, owners in suspects()])[:2]
+        copies = _read(answers, "copy")[place] | (earliest[place] < texts.ranks) if len(wholes) else np.zeros(0, bool)
+        return copies, ((run, *texts.suspects(run, sums, shared, copies)) for run, sums in texts.runs())
 
     def second(self, part: int, texts: _Texts, answers: list[tuple]) -> Iterator[tuple]:
         _, suspects = self._refined(texts, answers)
-        yield from _ask(part, "string", *self._strings_of(texts, suspects), self.buckets)
+        names, least = _merged([_least(names, texts.ranks[owners])[:2] for _, _, names, owners in suspects])
+        yield from _ask(part, "string", names, texts.keys[least], self.buckets)
 
     def result(self, texts: _Texts, answers: list[tuple]) -> Iterator[pa.Table]:
         copies, suspects = self._refined(texts, answers)
-        names, least = self._strings_of(texts, suspects)
+        found, strings = [], []
+        for run, starts, own, owners in suspects:
+            found.append((run, starts.astype(np.int32 if len(run.data) < 1 << 31 else np.int64), own))
+            strings.append(_least(own, texts.ranks[owners])[:2])
+        names, least = _merged(strings)
+        del strings
         earlier = _read(answers, "string")
-        for run, starts, own, owners in suspects():
+        for run, starts, own in found:
+            owners = run.first + np.searchsorted(run.bounds[1:], starts, side="right")
             place = np.searchsorted(names, own)
-            gone = starts[earlier[place] | (least[place] < texts.keys[owners])] if len(own) else starts
+            gone = starts[earlier[place] | (least[place] < texts.ranks[owners])] if len(own) else starts
             change = np.zeros(len(run.data) + 1, np.int32)
             np.add.at(change, gone, 1)
             np.add.at(change, gone + self.length, -1)
@@ -233,28 +246,35 @@ class _Finder:
             yield pa.Table.from_arrays([texts.rows.slice(run.first, len(run)), *columns], ["row", *_RESULTS.names])
 
 
-def _to_bytes(table: pa.Table) -> bytes:
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="lz4")) as out:
-        out.write_table(table)
-    return sink.getvalue().to_pybytes()
+def _to_bytes(batches: Iterable[pa.RecordBatch]) -> pa.Buffer:
+    """Arrow's own format, compressed; nothing for no batches."""
+    sink, out = pa.BufferOutputStream(), None
+    for batch in batches:
+        out = out or pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="lz4"))
+        out.write(batch)
+    if out:
+        out.close()
+    return sink.getvalue()
 
 
 def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The whole partition as one value; a partition without rows gives an empty value."""
-    held = list(batches)
-    yield pa.RecordBatch.from_pydict({"rows": pa.array([_to_bytes(pa.Table.from_batches(held)) if held else b""], pa.binary())})
+    rows = _to_bytes(batches)
+    sizes = pa.py_buffer(np.array([0, rows.size], np.int32))
+    yield pa.RecordBatch.from_arrays([pa.Array.from_buffers(pa.binary(), 1, [None, sizes, rows])], ["rows"])
 
 
 def _scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for rows in batch.column(0).to_pylist():
-            yield from pa.ipc.open_stream(rows).read_all().to_batches(max_chunksize=1000)
+        for rows in batch.column(0):
+            yield from pa.ipc.open_stream(rows.as_buffer())
 
 
-def _replies(asked: RDD, buckets: int, parts: int) -> RDD:
-    """One list of answers for each partition that asked, in the order of the partitions."""
+def _answers(asked: RDD, buckets: int, parts: int, more: RDD | None = None) -> RDD:
+    """One list of answers for each partition that asked, in the order of the partitions, after those of ``more``."""
     answered = asked.partitionBy(buckets, int).mapPartitions(_answer)
+    if more:
+        answered = answered.union(more.mapPartitionsWithIndex(lambda part, lists: ((part, a) for old in lists for a in old)))
     return answered.partitionBy(parts, int).mapPartitions(lambda found: [[answer for _, answer in found]])
 
 
@@ -287,15 +307,14 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
         return (q for rows, answers in held if rows for q in finder.second(part, opened(rows), answers))
 
     def last(held: Iterator[tuple]) -> Iterator[tuple]:
-        return ((bytearray(_to_bytes(table)),) for (rows, one), two in held if rows
-                for table in finder.result(opened(rows), one + two))
+        return ((bytearray(_to_bytes(table.to_batches())),) for rows, answers in held if rows
+                for table in finder.result(opened(rows), answers))
 
-    shared = _replies(parts.mapPartitionsWithIndex(first), buckets, count)
+    shared = _answers(parts.mapPartitionsWithIndex(first), buckets, count)
     spare = shared.getNumPartitions() - count  # sessions may deal into more partitions than asked for
     if spare:
         parts = parts.union(spark.sparkContext.parallelize([b""] * spare, spare))
-    known = parts.zip(shared)
-    earlier = _replies(known.mapPartitionsWithIndex(second), buckets, count)
+    known = _answers(parts.zip(shared).mapPartitionsWithIndex(second), buckets, count, shared)
     schema = T.StructType([packed.schema["row"], *_RESULTS])
-    result = spark.createDataFrame(known.zip(earlier).mapPartitions(last), "rows binary").mapInArrow(_scatter, schema)
+    result = spark.createDataFrame(parts.zip(known).mapPartitions(last), "rows binary").mapInArrow(_scatter, schema)
     return unpack(result, *_RESULTS.names)

@@ -14,7 +14,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-RUN_BYTES = 1 << 20
+RUN_BYTES = 1 << 18  # working arrays then fit a core's cache
 
 _STEP = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
 _CODES = np.random.default_rng(20240229).integers(1, 1 << 63, 256).astype(np.uint64) * np.uint64(2) + np.uint64(1)
@@ -75,6 +75,11 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
+def _stir(h: np.ndarray) -> np.ndarray:
+    """Spread the high bits, the good ones of a running sum, over the low ones; one to one."""
+    return (h ^ (h >> np.uint64(32))) * np.uint64(0xBF58476D1CE4E5B9)
+
+
 def prefix_sums(data: np.ndarray, codes: np.ndarray) -> np.ndarray:
     up, _ = _powers(1 << max(10, int(len(data)).bit_length()))
     out = np.zeros(len(data) + 1, np.uint64)
@@ -85,14 +90,14 @@ def prefix_sums(data: np.ndarray, codes: np.ndarray) -> np.ndarray:
 def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Hash of each byte span; equal bytes give equal hashes wherever they stand."""
     _, down = _powers(1 << max(10, int(len(sums) - 1).bit_length()))
-    return mix((sums[ends] - sums[starts]) * down[starts])
+    return _stir((sums[ends] - sums[starts]) * down[starts])
 
 
 def every_span(sums: np.ndarray, size: int) -> np.ndarray:
     """Hash of the ``size`` bytes at each offset, equal to what :func:`span_hashes` gives."""
     count = max(0, len(sums) - size)
     _, down = _powers(1 << max(10, int(len(sums) - 1).bit_length()))
-    return mix((sums[size:] - sums[:count]) * down[:count])
+    return _stir((sums[size:] - sums[:count]) * down[:count])
 
 
 def word_spans(run: Run, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
