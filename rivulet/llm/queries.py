@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm import decontaminate, language, licenses, mixing, near_text, quality, repeats, url_rules
+from rivulet.llm import decontaminate, language, licenses, mixing, near_text, near_vectors, perplexity, quality, repeats, url_rules
 from rivulet.llm.workers import ship_package
 from rivulet.session import table_path
 
@@ -89,3 +89,16 @@ def near_copy_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of each document without passages that stand in earlier ones."""
     return repeats.remove_repeats(read(spark, tables_dir, "documents").select("doc_id", "text")).drop("text", "kept_text")
+
+
+def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is under a model of the corpus; one fold in seven is held out."""
+    docs = read(spark, tables_dir, "documents").select("doc_id", "text")
+    scored = perplexity.score_texts(docs, remainder(7) != 2)
+    return scored.select("doc_id", F.coalesce(remainder(7) == 2, F.lit(False)).alias("held_out"),
+                         "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def near_vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of near-equal embeddings within each label, and which one to keep."""
+    return near_vectors.group_near_vectors(read(spark, tables_dir, "embeddings"))

@@ -20,12 +20,12 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import RDD
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rivulet.llm import text as tx
+from rivulet.llm.exchange import answers, ask, expand, one_value_each, scatter, to_bytes, with_answers
 from rivulet.llm.frames import pack, unpack
 
 _RESULTS = T.StructType([
@@ -34,15 +34,6 @@ _RESULTS = T.StructType([
 _NO_KEY = np.iinfo(np.int64).max
 
 
-def squeeze(values: np.ndarray) -> bytes:
-    """Bytes of equal weight next to each other, so that Spark's compression removes the empty ones."""
-    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
-
-
-def expand(data: bytes, kind: type) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(kind).ravel()
-
-
 def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     """``pick`` over every ``width`` consecutive values."""
     done = 1
@@ -141,16 +132,6 @@ def _merged(parts: list[tuple[np.ndarray, np.ndarray]], pick: np.ufunc = np.mini
     return np.concatenate([o[0] for o in out]), np.concatenate([o[1] for o in out])
 
 
-def _ask(part: int, topic: str, names: np.ndarray, keys: np.ndarray | None, buckets: int) -> Iterator[tuple]:
-    """Questions about sorted names, dealt by their size over the buckets."""
-    limits = (np.arange(1, buckets, dtype=object) * (1 << 64) // buckets).astype(np.uint64)
-    cuts = np.r_[0, np.searchsorted(names, limits), len(names)]
-    for bucket, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
-        if b > a:
-            gaps = np.diff(names[a:b], prepend=np.uint64(0))
-            yield bucket, (part, topic, bucket, squeeze(gaps), squeeze(keys[a:b]) if keys is not None else None)
-
-
 def _answer(asked: Iterable[tuple]) -> Iterator[tuple]:
     """For each name asked about: does another partition know it, with a smaller key if keys are given?"""
     topics: dict[tuple, list] = {}
@@ -197,9 +178,9 @@ class _Finder:
         return names, least < _merged([(names, most) for names, _, most in found], np.maximum)[1]
 
     def first(self, part: int, texts: _Texts) -> Iterator[tuple]:
-        yield from _ask(part, "bucket", self._buckets_of(texts)[0], None, self.buckets)
+        yield from ask(part, "bucket", self._buckets_of(texts)[0], None, self.buckets)
         names, least, _ = _least(texts.wholes(), texts.ranks)
-        yield from _ask(part, "copy", names, texts.keys[least], self.buckets)
+        yield from ask(part, "copy", names, texts.keys[least], self.buckets)
 
     def _refined(self, texts: _Texts, answers: list[tuple]) -> tuple[np.ndarray, Iterator[tuple]]:
         """Texts that copy an earlier one, and the suspects of the others run by run."""
@@ -214,7 +195,7 @@ class _Finder:
     def second(self, part: int, texts: _Texts, answers: list[tuple]) -> Iterator[tuple]:
         _, suspects = self._refined(texts, answers)
         names, least = _merged([_least(names, texts.ranks[owners])[:2] for _, _, names, owners in suspects])
-        yield from _ask(part, "string", names, texts.keys[least], self.buckets)
+        yield from ask(part, "string", names, texts.keys[least], self.buckets)
 
     def result(self, texts: _Texts, answers: list[tuple]) -> Iterator[pa.Table]:
         copies, suspects = self._refined(texts, answers)
@@ -246,38 +227,6 @@ class _Finder:
             yield pa.Table.from_arrays([texts.rows.slice(run.first, len(run)), *columns], ["row", *_RESULTS.names])
 
 
-def _to_bytes(batches: Iterable[pa.RecordBatch]) -> pa.Buffer:
-    """Arrow's own format, compressed; nothing for no batches."""
-    sink, out = pa.BufferOutputStream(), None
-    for batch in batches:
-        out = out or pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="lz4"))
-        out.write(batch)
-    if out:
-        out.close()
-    return sink.getvalue()
-
-
-def _gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The whole partition as one value; a partition without rows gives an empty value."""
-    rows = _to_bytes(batches)
-    sizes = pa.py_buffer(np.array([0, rows.size], np.int32))
-    yield pa.RecordBatch.from_arrays([pa.Array.from_buffers(pa.binary(), 1, [None, sizes, rows])], ["rows"])
-
-
-def _scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows in batch.column(0):
-            yield from pa.ipc.open_stream(rows.as_buffer())
-
-
-def _answers(asked: RDD, buckets: int, parts: int, more: RDD | None = None) -> RDD:
-    """One list of answers for each partition that asked, in the order of the partitions, after those of ``more``."""
-    answered = asked.partitionBy(buckets, int).mapPartitions(_answer)
-    if more:
-        answered = answered.union(more.mapPartitionsWithIndex(lambda part, lists: ((part, a) for old in lists for a in old)))
-    return answered.partitionBy(parts, int).mapPartitions(lambda found: [[answer for _, answer in found]])
-
-
 def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 50) -> DataFrame:
     """Add ``n_bytes``, ``n_removed``, ``n_spans``, ``kept_sha256`` and ``kept_text`` to every document.
 
@@ -290,7 +239,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     """
     spark = docs.sparkSession
     packed = pack(docs, key=F.col(key).cast("long"))
-    parts = packed.mapInArrow(_gather, "rows binary").rdd.map(lambda r: bytes(r[0]))
+    parts = one_value_each(packed)
     count = parts.getNumPartitions()
     if not count:
         return unpack(packed.select("row", *[F.lit(None).cast(f.dataType).alias(f.name) for f in _RESULTS]), *_RESULTS.names)
@@ -304,17 +253,14 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
         return (q for rows in held if rows for q in finder.first(part, opened(rows)))
 
     def second(part: int, held: Iterator[tuple]) -> Iterator[tuple]:
-        return (q for rows, answers in held if rows for q in finder.second(part, opened(rows), answers))
+        return (q for rows, told in held if rows for q in finder.second(part, opened(rows), told))
 
     def last(held: Iterator[tuple]) -> Iterator[tuple]:
-        return ((bytearray(_to_bytes(table.to_batches())),) for rows, answers in held if rows
-                for table in finder.result(opened(rows), answers))
-
-    shared = _answers(parts.mapPartitionsWithIndex(first), buckets, count)
-    spare = shared.getNumPartitions() - count  # sessions may deal into more partitions than asked for
-    if spare:
-        parts = parts.union(spark.sparkContext.parallelize([b""] * spare, spare))
-    known = _answers(parts.zip(shared).mapPartitionsWithIndex(second), buckets, count, shared)
+        return ((bytearray(to_bytes(table.to_batches())),) for rows, told in held if rows
+                for table in finder.result(opened(rows), told))
+
+    shared = answers(parts.mapPartitionsWithIndex(first), _answer, buckets, count)
+    known = answers(with_answers(parts, shared).mapPartitionsWithIndex(second), _answer, buckets, count, shared)
     schema = T.StructType([packed.schema["row"], *_RESULTS])
-    result = spark.createDataFrame(parts.zip(known).mapPartitions(last), "rows binary").mapInArrow(_scatter, schema)
+    result = spark.createDataFrame(with_answers(parts, known).mapPartitions(last), "rows binary").mapInArrow(scatter, schema)
     return unpack(result, *_RESULTS.names)
