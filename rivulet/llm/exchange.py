@@ -7,6 +7,7 @@ the order of its names. A name that occurs everywhere costs one question per par
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
@@ -14,6 +15,8 @@ import pyarrow as pa
 from pyspark import RDD
 from pyspark.sql import DataFrame
 
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # where the C library has it
+
 
 def squeeze(values: np.ndarray) -> bytes:
     """Bytes of equal weight next to each other, so that Spark's compression removes the empty ones."""
@@ -24,6 +27,29 @@ def expand(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(kind).ravel()
 
 
+def merged(parts: list[tuple[np.ndarray, np.ndarray]], pick: np.ufunc = np.minimum) -> tuple[np.ndarray, np.ndarray]:
+    """Merge lists of sorted names with one number each, a sixteenth of the names at a time to save memory."""
+    out = [(np.zeros(0, np.uint64), parts[0][1][:0] if parts else np.zeros(0, np.int64))]
+    cuts = [np.searchsorted(p[0], np.arange(1, 16, dtype=np.uint64) << np.uint64(60)) for p in parts]
+    for k in range(16 if parts else 0):
+        slices = [slice(c[k - 1] if k else 0, c[k] if k < 15 else None) for c in cuts]
+        names, numbers = (np.concatenate([p[i][s] for p, s in zip(parts, slices, strict=True)]) for i in range(2))
+        order = np.argsort(names, kind="stable")
+        names = names[order]
+        start = np.flatnonzero(np.r_[True, names[1:] != names[:-1]][:len(names)])
+        if len(start):
+            out.append((names[start], pick.reduceat(numbers[order], start)))
+    return np.concatenate([o[0] for o in out]), np.concatenate([o[1] for o in out])
+
+
+def releasing(results: Iterable) -> Iterator:
+    """Pass results on, then give freed memory back: Spark keeps Python workers for later tasks."""
+    yield from results
+    pa.default_memory_pool().release_unused()
+    if _trim:
+        _trim(0)
+
+
 def ask(part: int, topic: str, names: np.ndarray, keys: np.ndarray | None, buckets: int) -> Iterator[tuple]:
     """Questions about sorted names, dealt by their size over the buckets."""
     limits = (np.arange(1, buckets, dtype=object) * (1 << 64) // buckets).astype(np.uint64)
@@ -49,7 +75,7 @@ def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The whole partition as one value; a partition without rows gives an empty value."""
     rows = to_bytes(batches)
     sizes = pa.py_buffer(np.array([0, rows.size], np.int32))
-    yield pa.RecordBatch.from_arrays([pa.Array.from_buffers(pa.binary(), 1, [None, sizes, rows])], ["rows"])
+    yield from releasing([pa.RecordBatch.from_arrays([pa.Array.from_buffers(pa.binary(), 1, [None, sizes, rows])], ["rows"])])
 
 
 def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,7 +94,7 @@ def answers(asked: RDD, answer: Callable, buckets: int, parts: int, more: RDD |
 
 def one_value_each(rows: DataFrame) -> RDD:
     """Every partition's rows as one value; empty for a partition without rows."""
-    return rows.mapInArrow(gather, "rows binary").rdd.map(lambda r: bytes(r[0]))
+    return rows.mapInArrow(gather, "rows binary").rdd.mapPartitions(lambda held: releasing(bytes(r[0]) for r in held))
 
 
 def with_answers(parts: RDD, answered: RDD) -> RDD:

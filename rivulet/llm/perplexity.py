@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rivulet.llm import text as tx
-from rivulet.llm.exchange import answers, ask, expand, one_value_each, scatter, to_bytes, with_answers
+from rivulet.llm.exchange import answers, ask, expand, merged, one_value_each, releasing, scatter, to_bytes, with_answers
 from rivulet.llm.frames import pack, unpack
 
 FEATURES = 1 << 15
@@ -114,8 +114,7 @@ def _count(part: int, rows: pa.Table, buckets: int) -> Iterator[tuple]:
         names, first = tokens(run)
         counted = np.repeat(learn[run.first:run.first + len(run)], np.diff(first))
         held.append(_add(names, counted.astype(np.int64)))
-    names, totals = _add(*(np.concatenate([h[i] for h in held]) for i in range(2)))
-    yield from ask(part, "count", names, totals, buckets)
+    yield from ask(part, "count", *merged(held, np.add), buckets)
 
 
 def _add(names: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -165,7 +164,9 @@ def _count_corpus(asked: RDD) -> Counts:
 
 def _result(rows: pa.Table, told: list[tuple], counts: Counts, weights: np.ndarray) -> Iterator[pa.Table]:
     body, asked = rows["body"].combine_chunks(), rows["row"].combine_chunks()
-    names = np.unique(np.concatenate([np.unique(tokens(run)[0]) for run in tx.runs(body)]))
+    each = [np.unique(tokens(run)[0]) for run in tx.runs(body)]
+    names = merged([(own, np.zeros(len(own), np.int8)) for own in each])[0]
+    del each
     totals = np.concatenate([np.frombuffer(own, np.int64) for _, own in sorted(told)])
     space = np.append(np.log10(np.maximum(counts.by_ending.sum(axis=0) + 1, 1)), np.zeros(HEADS))
     for run in tx.runs(body):
@@ -203,7 +204,7 @@ def _learn(parts: RDD, counts: Counts) -> np.ndarray:
             both = max(1, a[1] + b[1])
             return (a[0] * (a[1] / both) + b[0] * (b[1] / both)).astype(np.float32), a[1] + b[1]
 
-        pieces = dict(parts.mapPartitions(steps).reduceByKey(weigh, 16).collect())
+        pieces = dict(parts.mapPartitions(lambda held, steps=steps: releasing(steps(held))).reduceByKey(weigh, 16).collect())
         weights = np.concatenate([pieces[k][0] for k in sorted(pieces)]) if pieces else weights
     return weights
 
@@ -220,21 +221,21 @@ def score_texts(docs: DataFrame, learn: Column, text: str = "text") -> DataFrame
     """
     spark = docs.sparkSession
     packed = pack(docs, body=F.coalesce(F.col(text), F.lit("")), learn=F.coalesce(learn, F.lit(False)))
+    if docs.isEmpty():
+        return unpack(packed.select("row", *[F.lit(None).cast(f.dataType).alias(f.name) for f in _RESULTS]), *_RESULTS.names)
     lean, parts = one_value_each(packed.select("body", "learn")), one_value_each(packed)
     count, buckets = parts.getNumPartitions(), max(parts.getNumPartitions(), int(spark.conf.get("spark.sql.shuffle.partitions")))
-    if not count:
-        return unpack(packed.select("row", *[F.lit(None).cast(f.dataType).alias(f.name) for f in _RESULTS]), *_RESULTS.names)
 
     def first(part: int, held: Iterator[bytes]) -> Iterator[tuple]:
-        return (q for rows in held if rows for q in _count(part, pa.ipc.open_stream(rows).read_all(), buckets))
+        return releasing(q for rows in held if rows for q in _count(part, pa.ipc.open_stream(rows).read_all(), buckets))
 
     asked = lean.mapPartitionsWithIndex(first).partitionBy(buckets, int)
     counts = _count_corpus(asked)
     weights = spark.sparkContext.broadcast(_learn(lean, counts))
 
     def last(held: Iterator[tuple]) -> Iterator[tuple]:
-        return ((bytearray(to_bytes(table.to_batches())),) for rows, told in held if rows
-                for table in _result(pa.ipc.open_stream(rows).read_all(), told, counts, weights.value))
+        return releasing((bytearray(to_bytes(table.to_batches())),) for rows, told in held if rows
+                         for table in _result(pa.ipc.open_stream(rows).read_all(), told, counts, weights.value))
 
     scored = with_answers(parts, answers(asked, _answer, buckets, count)).mapPartitions(last)
     result = spark.createDataFrame(scored, "rows binary").mapInArrow(scatter, T.StructType([packed.schema["row"], *_RESULTS]))

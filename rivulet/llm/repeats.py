@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rivulet.llm import text as tx
-from rivulet.llm.exchange import answers, ask, expand, one_value_each, scatter, to_bytes, with_answers
+from rivulet.llm.exchange import answers, ask, expand, merged, one_value_each, releasing, scatter, to_bytes, with_answers
 from rivulet.llm.frames import pack, unpack
 
 _RESULTS = T.StructType([
@@ -117,21 +117,6 @@ def _least(names: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return names[start], np.minimum.reduceat(ranks, start), np.maximum.reduceat(ranks, start)
 
 
-def _merged(parts: list[tuple[np.ndarray, np.ndarray]], pick: np.ufunc = np.minimum) -> tuple[np.ndarray, np.ndarray]:
-    """Merge sorted names with one rank each, a sixteenth of the names at a time."""
-    out = [(np.zeros(0, np.uint64), np.zeros(0, np.int32))]
-    cuts = [np.searchsorted(p[0], np.arange(1, 16, dtype=np.uint64) << np.uint64(60)) for p in parts]
-    for k in range(16 if parts else 0):
-        slices = [slice(c[k - 1] if k else 0, c[k] if k < 15 else None) for c in cuts]
-        names, ranks = (np.concatenate([p[i][s] for p, s in zip(parts, slices, strict=True)]) for i in range(2))
-        order = np.argsort(names, kind="stable")
-        names = names[order]
-        start = np.flatnonzero(np.r_[True, names[1:] != names[:-1]][:len(names)])
-        if len(start):
-            out.append((names[start], pick.reduceat(ranks[order], start)))
-    return np.concatenate([o[0] for o in out]), np.concatenate([o[1] for o in out])
-
-
 def _answer(asked: Iterable[tuple]) -> Iterator[tuple]:
     """For each name asked about: does another partition know it, with a smaller key if keys are given?"""
     topics: dict[tuple, list] = {}
@@ -174,8 +159,8 @@ class _Finder:
         for run, sums in texts.runs():
             at, names = texts.sampled(run, sums)
             found.append(_least(names, texts.ranks[run.first + np.searchsorted(run.bounds[1:], at, side="right")]))
-        names, least = _merged([(names, least) for names, least, _ in found])
-        return names, least < _merged([(names, most) for names, _, most in found], np.maximum)[1]
+        names, least = merged([(names, least) for names, least, _ in found])
+        return names, least < merged([(names, most) for names, _, most in found], np.maximum)[1]
 
     def first(self, part: int, texts: _Texts) -> Iterator[tuple]:
         yield from ask(part, "bucket", self._buckets_of(texts)[0], None, self.buckets)
@@ -194,7 +179,7 @@ class _Finder:
 
     def second(self, part: int, texts: _Texts, answers: list[tuple]) -> Iterator[tuple]:
         _, suspects = self._refined(texts, answers)
-        names, least = _merged([_least(names, texts.ranks[owners])[:2] for _, _, names, owners in suspects])
+        names, least = merged([_least(names, texts.ranks[owners])[:2] for _, _, names, owners in suspects])
         yield from ask(part, "string", names, texts.keys[least], self.buckets)
 
     def result(self, texts: _Texts, answers: list[tuple]) -> Iterator[pa.Table]:
@@ -203,7 +188,7 @@ class _Finder:
         for run, starts, own, owners in suspects:
             found.append((run, starts.astype(np.int32 if len(run.data) < 1 << 31 else np.int64), own))
             strings.append(_least(own, texts.ranks[owners])[:2])
-        names, least = _merged(strings)
+        names, least = merged(strings)
         del strings
         earlier = _read(answers, "string")
         for run, starts, own in found:
@@ -239,10 +224,10 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     """
     spark = docs.sparkSession
     packed = pack(docs, key=F.col(key).cast("long"))
+    if docs.isEmpty():
+        return unpack(packed.select("row", *[F.lit(None).cast(f.dataType).alias(f.name) for f in _RESULTS]), *_RESULTS.names)
     parts = one_value_each(packed)
     count = parts.getNumPartitions()
-    if not count:
-        return unpack(packed.select("row", *[F.lit(None).cast(f.dataType).alias(f.name) for f in _RESULTS]), *_RESULTS.names)
     buckets = max(count, int(spark.conf.get("spark.sql.shuffle.partitions")))
     finder = _Finder(length, buckets)
 
@@ -250,14 +235,14 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
         return _Texts(pa.ipc.open_stream(rows).read_all(), text, length)
 
     def first(part: int, held: Iterator[bytes]) -> Iterator[tuple]:
-        return (q for rows in held if rows for q in finder.first(part, opened(rows)))
+        return releasing(q for rows in held if rows for q in finder.first(part, opened(rows)))
 
     def second(part: int, held: Iterator[tuple]) -> Iterator[tuple]:
-        return (q for rows, told in held if rows for q in finder.second(part, opened(rows), told))
+        return releasing(q for rows, told in held if rows for q in finder.second(part, opened(rows), told))
 
     def last(held: Iterator[tuple]) -> Iterator[tuple]:
-        return ((bytearray(to_bytes(table.to_batches())),) for rows, told in held if rows
-                for table in finder.result(opened(rows), told))
+        return releasing((bytearray(to_bytes(table.to_batches())),) for rows, told in held if rows
+                         for table in finder.result(opened(rows), told))
 
     shared = answers(parts.mapPartitionsWithIndex(first), _answer, buckets, count)
     known = answers(with_answers(parts, shared).mapPartitionsWithIndex(second), _answer, buckets, count, shared)
