@@ -19,26 +19,41 @@ _trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # where the C library h
 
 
 def squeeze(values: np.ndarray) -> bytes:
-    """Bytes of equal weight next to each other, so that Spark's compression removes the empty ones."""
-    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+    """64-bit numbers without the byte positions that are zero in all of them."""
+    planes = values.view(np.uint8).reshape(-1, 8).T
+    used = planes.any(axis=1)
+    return np.packbits(used).tobytes() + planes[used].tobytes()
 
 
-def expand(data: bytes, kind: type) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(kind).ravel()
+def expand(data: bytes, size: int, kind: type) -> np.ndarray:
+    used = np.unpackbits(np.frombuffer(data, np.uint8, 1)).astype(bool)
+    planes = np.zeros((8, size), np.uint8)
+    planes[used] = np.frombuffer(data, np.uint8, offset=1).reshape(-1, size)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
-def merged(parts: list[tuple[np.ndarray, np.ndarray]], pick: np.ufunc = np.minimum) -> tuple[np.ndarray, np.ndarray]:
-    """Merge lists of sorted names with one number each, a sixteenth of the names at a time to save memory."""
-    out = [(np.zeros(0, np.uint64), parts[0][1][:0] if parts else np.zeros(0, np.int64))]
-    cuts = [np.searchsorted(p[0], np.arange(1, 16, dtype=np.uint64) << np.uint64(60)) for p in parts]
-    for k in range(16 if parts else 0):
-        slices = [slice(c[k - 1] if k else 0, c[k] if k < 15 else None) for c in cuts]
-        names, numbers = (np.concatenate([p[i][s] for p, s in zip(parts, slices, strict=True)]) for i in range(2))
+def names_in(size: int, gaps: bytes) -> np.ndarray:
+    """The sorted names of a question."""
+    return np.cumsum(expand(gaps, size, np.uint64), dtype=np.uint64)
+
+
+def _merge_slices(parts: list[tuple[np.ndarray, np.ndarray]], pick: np.ufunc, slices: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Merge lists of sorted names with one number each, one range of names after the other to save memory."""
+    limits = (np.arange(1, slices, dtype=object) * (1 << 64) // slices).astype(np.uint64)
+    cuts = [np.r_[0, np.searchsorted(p[0], limits), len(p[0])] for p in parts]
+    for k in range(slices if parts else 0):
+        names, numbers = (np.concatenate([p[i][c[k]:c[k + 1]] for p, c in zip(parts, cuts, strict=True)]) for i in range(2))
         order = np.argsort(names, kind="stable")
         names = names[order]
         start = np.flatnonzero(np.r_[True, names[1:] != names[:-1]][:len(names)])
         if len(start):
-            out.append((names[start], pick.reduceat(numbers[order], start)))
+            yield k, names[start], pick.reduceat(numbers[order], start)
+
+
+def merged(parts: list[tuple[np.ndarray, np.ndarray]], pick: np.ufunc = np.minimum) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct names in order; ``pick`` joins the numbers of equal ones."""
+    out = [(names, numbers) for _, names, numbers in _merge_slices(parts, pick, 16)]
+    out = out or [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
     return np.concatenate([o[0] for o in out]), np.concatenate([o[1] for o in out])
 
 
@@ -50,14 +65,15 @@ def releasing(results: Iterable) -> Iterator:
         _trim(0)
 
 
-def ask(part: int, topic: str, names: np.ndarray, keys: np.ndarray | None, buckets: int) -> Iterator[tuple]:
-    """Questions about sorted names, dealt by their size over the buckets."""
-    limits = (np.arange(1, buckets, dtype=object) * (1 << 64) // buckets).astype(np.uint64)
-    cuts = np.r_[0, np.searchsorted(names, limits), len(names)]
-    for bucket, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)):
-        if b > a:
-            gaps = np.diff(names[a:b], prepend=np.uint64(0))
-            yield bucket, (part, topic, bucket, squeeze(gaps), squeeze(keys[a:b]) if keys is not None else None)
+def ask(part: int, topic: str, parts: list[tuple[np.ndarray, np.ndarray]], buckets: int, pick: np.ufunc = np.minimum,
+        tell: Callable | None = None) -> Iterator[tuple]:
+    """Questions about the distinct names in ``parts``, dealt by their size over the buckets.
+
+    Each is ``(part, topic, bucket, size, names, numbers)``; the numbers are what ``tell`` makes of them.
+    """
+    for bucket, names, numbers in _merge_slices(parts, pick, buckets):
+        gaps = squeeze(np.diff(names, prepend=np.uint64(0)))
+        yield bucket, (part, topic, bucket, len(names), gaps, squeeze(tell(numbers).astype(np.int64)) if tell else None)
 
 
 def to_bytes(batches: Iterable[pa.RecordBatch]) -> pa.Buffer:

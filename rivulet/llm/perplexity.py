@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rivulet.llm import text as tx
-from rivulet.llm.exchange import answers, ask, expand, merged, one_value_each, releasing, scatter, to_bytes, with_answers
+from rivulet.llm.exchange import answers, ask, expand, merged, names_in, one_value_each, releasing, scatter, to_bytes, with_answers
 from rivulet.llm.frames import pack, unpack
 
 FEATURES = 1 << 15
@@ -113,8 +113,8 @@ def _count(part: int, rows: pa.Table, buckets: int) -> Iterator[tuple]:
     for run in tx.runs(rows["body"].combine_chunks()):
         names, first = tokens(run)
         counted = np.repeat(learn[run.first:run.first + len(run)], np.diff(first))
-        held.append(_add(names, counted.astype(np.int64)))
-    yield from ask(part, "count", *merged(held, np.add), buckets)
+        held.append(_add(names, counted.astype(np.int32)))
+    yield from ask(part, "count", held, buckets, np.add, tell=np.asarray)
 
 
 def _add(names: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -127,8 +127,8 @@ def _add(names: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray
 def _totals(asked: Iterable[tuple]) -> Iterator[tuple[list[tuple[int, np.ndarray]], np.ndarray, np.ndarray]]:
     """The questions of each bucket, all names in them, and their totals."""
     by_bucket: dict[int, list] = {}
-    for _, (part, _, bucket, gaps, amounts) in asked:
-        by_bucket.setdefault(bucket, []).append((part, np.cumsum(expand(gaps, np.uint64), dtype=np.uint64), expand(amounts, np.int64)))
+    for _, (part, _, bucket, size, gaps, amounts) in asked:
+        by_bucket.setdefault(bucket, []).append((part, names_in(size, gaps), expand(amounts, size, np.int64)))
     for bucket, questions in by_bucket.items():
         names, totals = _add(np.concatenate([q[1] for q in questions]), np.concatenate([q[2] for q in questions]))
         yield bucket, [(part, own) for part, own, _ in questions], names, totals

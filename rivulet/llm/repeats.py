@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rivulet.llm import text as tx
-from rivulet.llm.exchange import answers, ask, expand, merged, one_value_each, releasing, scatter, to_bytes, with_answers
+from rivulet.llm.exchange import answers, ask, expand, merged, names_in, one_value_each, releasing, scatter, to_bytes, with_answers
 from rivulet.llm.frames import pack, unpack
 
 _RESULTS = T.StructType([
@@ -71,6 +71,9 @@ class _Texts:
             self._samples[run.first] = self._sample(run, sums)
         return self._samples[run.first]
 
+    def forget_samples(self) -> None:
+        self._samples.clear()
+
     def _sample(self, run: tx.Run, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if len(run.data) < self.length:
             return np.zeros(0, np.int64), np.zeros(0, np.uint64)
@@ -120,11 +123,11 @@ def _least(names: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray
 def _answer(asked: Iterable[tuple]) -> Iterator[tuple]:
     """For each name asked about: does another partition know it, with a smaller key if keys are given?"""
     topics: dict[tuple, list] = {}
-    for _, (part, topic, bucket, gaps, keys) in asked:
-        topics.setdefault((topic, bucket), []).append((part, gaps, keys))
+    for _, (part, topic, bucket, size, gaps, keys) in asked:
+        topics.setdefault((topic, bucket), []).append((part, names_in(size, gaps), expand(keys, size, np.int64) if keys else None))
     for (topic, bucket), questions in topics.items():
         questions.sort(key=lambda q: q[0])
-        names = [np.cumsum(expand(gaps, np.uint64), dtype=np.uint64) for _, gaps, _ in questions]
+        names = [own for _, own, _ in questions]
         sizes = [len(n) for n in names]
         every = np.concatenate(names)
         order = np.argsort(every, kind="stable")
@@ -132,7 +135,7 @@ def _answer(asked: Iterable[tuple]) -> Iterator[tuple]:
         if questions[0][2] is None:
             ranked = np.repeat(np.diff(np.r_[start, len(every)]) > 1, np.diff(np.r_[start, len(every)]))
         else:
-            keys = np.concatenate([expand(k, np.int64) for _, _, k in questions])[order]
+            keys = np.concatenate([k for _, _, k in questions])[order]
             ranked = np.repeat(np.minimum.reduceat(keys, start), np.diff(np.r_[start, len(every)])) < keys
         yes = np.empty(len(every), bool)
         yes[order] = ranked
@@ -153,24 +156,28 @@ class _Finder:
     def __init__(self, length: int, buckets: int):
         self.length, self.buckets = length, buckets
 
-    def _buckets_of(self, texts: _Texts) -> tuple[np.ndarray, np.ndarray]:
-        """Sampled identifiers, and which of them two keys of this partition share."""
+    def _buckets_of(self, texts: _Texts) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Sampled identifiers run by run, with their smallest and largest rank."""
         found = []
         for run, sums in texts.runs():
             at, names = texts.sampled(run, sums)
             found.append(_least(names, texts.ranks[run.first + np.searchsorted(run.bounds[1:], at, side="right")]))
+        return found
+
+    def _shared(self, texts: _Texts, answers: list[tuple]) -> np.ndarray:
+        """Sampled identifiers that two keys share, here or elsewhere."""
+        found = self._buckets_of(texts)
         names, least = merged([(names, least) for names, least, _ in found])
-        return names, least < merged([(names, most) for names, _, most in found], np.maximum)[1]
+        here = least < merged([(names, most) for names, _, most in found], np.maximum)[1]
+        return names[_read(answers, "bucket") | here]
 
     def first(self, part: int, texts: _Texts) -> Iterator[tuple]:
-        yield from ask(part, "bucket", self._buckets_of(texts)[0], None, self.buckets)
-        names, least, _ = _least(texts.wholes(), texts.ranks)
-        yield from ask(part, "copy", names, texts.keys[least], self.buckets)
+        yield from ask(part, "bucket", [f[:2] for f in self._buckets_of(texts)], self.buckets)
+        yield from ask(part, "copy", [_least(texts.wholes(), texts.ranks)[:2]], self.buckets, tell=texts.keys.take)
 
     def _refined(self, texts: _Texts, answers: list[tuple]) -> tuple[np.ndarray, Iterator[tuple]]:
         """Texts that copy an earlier one, and the suspects of the others run by run."""
-        names, shared = self._buckets_of(texts)
-        shared = names[_read(answers, "bucket") | shared]
+        shared = self._shared(texts, answers)
         wholes = texts.wholes()
         copied, earliest, _ = _least(wholes, texts.ranks)
         place = np.searchsorted(copied, wholes)
@@ -179,8 +186,8 @@ class _Finder:
 
     def second(self, part: int, texts: _Texts, answers: list[tuple]) -> Iterator[tuple]:
         _, suspects = self._refined(texts, answers)
-        names, least = merged([_least(names, texts.ranks[owners])[:2] for _, _, names, owners in suspects])
-        yield from ask(part, "string", names, texts.keys[least], self.buckets)
+        strings = [_least(names, texts.ranks[owners])[:2] for _, _, names, owners in suspects]
+        yield from ask(part, "string", strings, self.buckets, tell=texts.keys.take)
 
     def result(self, texts: _Texts, answers: list[tuple]) -> Iterator[pa.Table]:
         copies, suspects = self._refined(texts, answers)
@@ -188,6 +195,7 @@ class _Finder:
         for run, starts, own, owners in suspects:
             found.append((run, starts.astype(np.int32 if len(run.data) < 1 << 31 else np.int64), own))
             strings.append(_least(own, texts.ranks[owners])[:2])
+        texts.forget_samples()
         names, least = merged(strings)
         del strings
         earlier = _read(answers, "string")
