@@ -1,8 +1,9 @@
 """Let partitions of a table ask each other about very many names, without moving the table.
 
-A partition is one value: its rows in Arrow's format. It deals its distinct, sorted 64-bit names over
-buckets; each bucket answers every partition; and the answers return to the partition that asked, in
-the order of its names. A name that occurs everywhere costs one question per partition.
+A partition is a list of blocks: some rows each, in Arrow's format, small enough to work on in little
+memory. A block deals its distinct, sorted 64-bit names over buckets; each bucket answers every block; and
+the answers return to the partition that asked, in the order of the names. A name that occurs everywhere
+costs one question per block.
 """
 
 from __future__ import annotations
@@ -15,6 +16,9 @@ import pyarrow as pa
 from pyspark import RDD
 from pyspark.sql import DataFrame
 
+#: Rows are worked on in blocks of about this size.
+BLOCK_BYTES = 12 << 20
+
 _trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # where the C library has it
 
 
@@ -57,19 +61,24 @@ def merged(parts: list[tuple[np.ndarray, np.ndarray]], pick: np.ufunc = np.minim
     return np.concatenate([o[0] for o in out]), np.concatenate([o[1] for o in out])
 
 
-def releasing(results: Iterable) -> Iterator:
-    """Pass results on, then give freed memory back: Spark keeps Python workers for later tasks."""
-    yield from results
+def _release() -> None:
     pa.default_memory_pool().release_unused()
     if _trim:
         _trim(0)
 
 
-def ask(part: int, topic: str, parts: list[tuple[np.ndarray, np.ndarray]], buckets: int, pick: np.ufunc = np.minimum,
+def releasing(results: Iterable) -> Iterator:
+    """Pass results on and give freed memory back: Spark keeps Python workers for later tasks."""
+    _release()
+    yield from results
+    _release()
+
+
+def ask(part: tuple[int, int], topic: str, parts: list[tuple[np.ndarray, np.ndarray]], buckets: int, pick: np.ufunc = np.minimum,
         tell: Callable | None = None) -> Iterator[tuple]:
     """Questions about the distinct names in ``parts``, dealt by their size over the buckets.
 
-    Each is ``(part, topic, bucket, size, names, numbers)``; the numbers are what ``tell`` makes of them.
+    Each is ``(part, topic, bucket, size, names, numbers)``, with the partition and block that ask as ``part``; the numbers are what ``tell`` makes of them.
     """
     for bucket, names, numbers in _merge_slices(parts, pick, buckets):
         gaps = squeeze(np.diff(names, prepend=np.uint64(0)))
@@ -88,10 +97,19 @@ def to_bytes(batches: Iterable[pa.RecordBatch]) -> pa.Buffer:
 
 
 def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The whole partition as one value; a partition without rows gives an empty value."""
-    rows = to_bytes(batches)
-    sizes = pa.py_buffer(np.array([0, rows.size], np.int32))
-    yield from releasing([pa.RecordBatch.from_arrays([pa.Array.from_buffers(pa.binary(), 1, [None, sizes, rows])], ["rows"])])
+    """Rows as a few compressed blocks."""
+    def block() -> pa.RecordBatch:
+        return pa.RecordBatch.from_pydict({"rows": pa.array([to_bytes(held).to_pybytes()], pa.binary())})
+
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= BLOCK_BYTES:
+            yield block()
+            held, size = [], 0
+    if held:
+        yield block()
 
 
 def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,14 +126,26 @@ def answers(asked: RDD, answer: Callable, buckets: int, parts: int, more: RDD |
     return answered.partitionBy(parts, int).mapPartitions(lambda found: [[answer for _, answer in found]])
 
 
-def one_value_each(rows: DataFrame) -> RDD:
-    """Every partition's rows as one value; empty for a partition without rows."""
-    return rows.mapInArrow(gather, "rows binary").rdd.mapPartitions(lambda held: releasing(bytes(r[0]) for r in held))
+def one_list_each(rows: DataFrame) -> RDD:
+    """Every partition's blocks as one list; empty for a partition without rows."""
+    conf, name = rows.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = conf.get(name)
+    conf.set(name, "1000")  # blocks are cut between batches
+    try:
+        blocks = rows.mapInArrow(lambda batches: releasing(gather(batches)), "rows binary").rdd
+        blocks.getNumPartitions()
+    finally:
+        conf.set(name, before)
+    return blocks.mapPartitions(lambda held: releasing([[bytes(r[0]) for r in held]]))
+
+
+def opened(rows: bytes) -> pa.Table:
+    return pa.ipc.open_stream(rows).read_all()
 
 
 def with_answers(parts: RDD, answered: RDD) -> RDD:
-    """Pair each partition's rows with its answers, where nothing has to move."""
+    """Pair each partition's blocks with its answers, where nothing has to move."""
     spare = answered.getNumPartitions() - parts.getNumPartitions()
     if spare:  # sessions may deal into more partitions than asked for
-        parts = parts.union(parts.context.parallelize([b""] * spare, spare))
+        parts = parts.union(parts.context.parallelize([[]] * spare, spare))
     return parts.zip(answered)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rivulet.llm import text as tx
-from rivulet.llm.exchange import answers, ask, expand, merged, names_in, one_value_each, releasing, scatter, to_bytes, with_answers
+from rivulet.llm.exchange import answers, ask, expand, merged, names_in, one_list_each, opened, releasing, scatter, squeeze, to_bytes, with_answers
 from rivulet.llm.frames import pack, unpack
 
 FEATURES = 1 << 15
@@ -106,7 +106,12 @@ def train(texts: Iterable[pa.Array], counts: Counts, weights: np.ndarray) -> np.
     return weights
 
 
-def _count(part: int, rows: pa.Table, buckets: int) -> Iterator[tuple]:
+def _texts(rows: bytes, text: str) -> pa.Table:
+    table = opened(rows)
+    return table.append_column("body", pc.struct_field(table["row"].combine_chunks(), text))
+
+
+def _count(part: tuple[int, int], rows: pa.Table, buckets: int) -> Iterator[tuple]:
     """Ask for the totals of all words here, telling how often the training texts here have them."""
     learn = rows["learn"].combine_chunks().to_numpy(zero_copy_only=False)
     held: list[tuple[np.ndarray, np.ndarray]] = []
@@ -137,7 +142,7 @@ def _totals(asked: Iterable[tuple]) -> Iterator[tuple[list[tuple[int, np.ndarray
 def _answer(asked: Iterable[tuple]) -> Iterator[tuple]:
     for bucket, questions, names, totals in _totals(asked):
         for part, own in questions:
-            yield part, (bucket, totals[np.searchsorted(names, own)].astype(np.int64).tobytes())
+            yield part[0], (part[1], bucket, len(own), squeeze(totals[np.searchsorted(names, own)].astype(np.int64)))
 
 
 def _summary(asked: Iterable[tuple]) -> Iterator[tuple]:
@@ -167,7 +172,7 @@ def _result(rows: pa.Table, told: list[tuple], counts: Counts, weights: np.ndarr
     each = [np.unique(tokens(run)[0]) for run in tx.runs(body)]
     names = merged([(own, np.zeros(len(own), np.int8)) for own in each])[0]
     del each
-    totals = np.concatenate([np.frombuffer(own, np.int64) for _, own in sorted(told)])
+    totals = np.concatenate([expand(own, size, np.int64) for _, _, size, own in sorted(told)])
     space = np.append(np.log10(np.maximum(counts.by_ending.sum(axis=0) + 1, 1)), np.zeros(HEADS))
     for run in tx.runs(body):
         own, first = tokens(run)
@@ -185,20 +190,25 @@ def _result(rows: pa.Table, told: list[tuple], counts: Counts, weights: np.ndarr
         yield pa.Table.from_arrays([asked.slice(run.first, len(run)), *map(pa.array, columns)], ["row", *_RESULTS.names])
 
 
-def _learn(parts: RDD, counts: Counts) -> np.ndarray:
+def _learn(parts: RDD, text: str, counts: Counts) -> np.ndarray:
     """Average the weights that the partitions reach, round by round, each on its share of the texts."""
     sc, weights = parts.context, np.zeros((FEATURES, CLASSES), np.float32)
     for number in range(ROUNDS):
         start = sc.broadcast(weights)
 
-        def steps(held: Iterator[bytes], number: int = number, start=start) -> Iterator[tuple]:
-            for rows in filter(None, held):
-                table = pa.ipc.open_stream(rows).read_all()
-                turn = np.arange(len(table)) % ROUNDS == number
-                texts = table["body"].combine_chunks().filter(pc.and_(table["learn"].combine_chunks(), pa.array(turn)))
-                moved = train([texts], counts, start.value)
+        def steps(held: Iterator[list], number: int = number, start=start) -> Iterator[tuple]:
+            seen = [0]
+
+            def texts() -> Iterator[pa.Array]:
+                for table in (_texts(rows, text) for blocks in held for rows in blocks):
+                    turn = np.arange(len(table)) % ROUNDS == number
+                    yield table["body"].combine_chunks().filter(pc.and_(table["learn"].combine_chunks(), pa.array(turn)))
+                    seen[0] += int(turn.sum())
+
+            moved = train(texts(), counts, start.value)
+            if seen[0]:
                 for k, piece in enumerate(np.split(moved, 16)):
-                    yield k, (piece, len(texts))
+                    yield k, (piece, seen[0])
 
         def weigh(a: tuple, b: tuple) -> tuple:
             both = max(1, a[1] + b[1])
@@ -220,22 +230,22 @@ def score_texts(docs: DataFrame, learn: Column, text: str = "text") -> DataFrame
     replaced. The input is read several times and must give the same rows each time, as files do.
     """
     spark = docs.sparkSession
-    packed = pack(docs, body=F.coalesce(F.col(text), F.lit("")), learn=F.coalesce(learn, F.lit(False)))
+    packed = pack(docs, learn=F.coalesce(learn, F.lit(False)))
     if docs.isEmpty():
         return unpack(packed.select("row", *[F.lit(None).cast(f.dataType).alias(f.name) for f in _RESULTS]), *_RESULTS.names)
-    lean, parts = one_value_each(packed.select("body", "learn")), one_value_each(packed)
+    parts = one_list_each(packed)
     count, buckets = parts.getNumPartitions(), max(parts.getNumPartitions(), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
-    def first(part: int, held: Iterator[bytes]) -> Iterator[tuple]:
-        return releasing(q for rows in held if rows for q in _count(part, pa.ipc.open_stream(rows).read_all(), buckets))
+    def first(part: int, held: Iterator[list]) -> Iterator[tuple]:
+        return releasing(q for blocks in held for n, rows in enumerate(blocks) for q in _count((part, n), _texts(rows, text), buckets))
 
-    asked = lean.mapPartitionsWithIndex(first).partitionBy(buckets, int)
+    asked = parts.mapPartitionsWithIndex(first).partitionBy(buckets, int)
     counts = _count_corpus(asked)
-    weights = spark.sparkContext.broadcast(_learn(lean, counts))
+    weights = spark.sparkContext.broadcast(_learn(parts, text, counts))
 
     def last(held: Iterator[tuple]) -> Iterator[tuple]:
-        return releasing((bytearray(to_bytes(table.to_batches())),) for rows, told in held if rows
-                         for table in _result(pa.ipc.open_stream(rows).read_all(), told, counts, weights.value))
+        return releasing((bytearray(to_bytes(table.to_batches())),) for blocks, told in held for n, rows in enumerate(blocks)
+                         for table in _result(_texts(rows, text), [a for a in told if a[0] == n], counts, weights.value))
 
     scored = with_answers(parts, answers(asked, _answer, buckets, count)).mapPartitions(last)
     result = spark.createDataFrame(scored, "rows binary").mapInArrow(scatter, T.StructType([packed.schema["row"], *_RESULTS]))

@@ -8,7 +8,7 @@ the first step has made for every offset: the two identifiers together name the
 
 For the first step a sample is enough: of the offsets in each string of ``length`` bytes the one with
 the smallest identifier is looked up, so equal strings look up the same one. Identifiers are 64-bit
-hashes. Each partition of texts asks about each identifier once, however often it occurs, and gets one
+hashes. Each block of texts asks about each identifier once, however often it occurs, and gets one
 bit back, so common passages are no burden. The texts themselves are read again instead of shuffled.
 """
 
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rivulet.llm import text as tx
-from rivulet.llm.exchange import answers, ask, expand, merged, names_in, one_value_each, releasing, scatter, to_bytes, with_answers
+from rivulet.llm.exchange import answers, ask, expand, merged, names_in, one_list_each, opened, releasing, scatter, to_bytes, with_answers
 from rivulet.llm.frames import pack, unpack
 
 _RESULTS = T.StructType([
@@ -45,13 +45,13 @@ def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
 
 
 class _Texts:
-    """The texts of one partition, and what their strings are called."""
+    """The texts of one block, and what their strings are called."""
 
     def __init__(self, batch: pa.Table, text: str, length: int):
         self.length, self.half = length, (length + 1) // 2
         keys = batch["key"].combine_chunks().fill_null(_NO_KEY).to_numpy(zero_copy_only=False)
         self.keys, ranks = np.unique(keys, return_inverse=True)
-        self.ranks = ranks.astype(np.int32)  # of each text's key among the partition's
+        self.ranks = ranks.astype(np.int32)  # of each text's key among the block's
         self.rows = batch["row"].combine_chunks()
         self.texts = pc.struct_field(self.rows, text)
         self._samples: dict[int, tuple[np.ndarray, np.ndarray]] = {}
@@ -121,7 +121,7 @@ def _least(names: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def _answer(asked: Iterable[tuple]) -> Iterator[tuple]:
-    """For each name asked about: does another partition know it, with a smaller key if keys are given?"""
+    """For each name asked about: does another block know it, with a smaller key if keys are given?"""
     topics: dict[tuple, list] = {}
     for _, (part, topic, bucket, size, gaps, keys) in asked:
         topics.setdefault((topic, bucket), []).append((part, names_in(size, gaps), expand(keys, size, np.int64) if keys else None))
@@ -140,18 +140,18 @@ def _answer(asked: Iterable[tuple]) -> Iterator[tuple]:
         yes = np.empty(len(every), bool)
         yes[order] = ranked
         for (part, _, _), own in zip(questions, np.split(yes, np.cumsum(sizes)[:-1]), strict=True):
-            yield part, (topic, bucket, len(own), np.packbits(own).tobytes())
+            yield part[0], (part[1], topic, bucket, len(own), np.packbits(own).tobytes())
 
 
 def _read(answers: list[tuple], topic: str) -> np.ndarray:
     """The answers to one topic, in the order of the sorted names."""
-    own = sorted((bucket, size, bits) for t, bucket, size, bits in answers if t == topic)
+    own = sorted((bucket, size, bits) for _, t, bucket, size, bits in answers if t == topic)
     return np.concatenate([np.unpackbits(np.frombuffer(bits, np.uint8), count=size).astype(bool) for _, size, bits in own]
                           or [np.zeros(0, bool)])
 
 
 class _Finder:
-    """The steps on one partition; each returns questions, and takes the answers to those before it."""
+    """The steps on one block; each returns questions, and takes the answers to those before it."""
 
     def __init__(self, length: int, buckets: int):
         self.length, self.buckets = length, buckets
@@ -171,7 +171,7 @@ class _Finder:
         here = least < merged([(names, most) for names, _, most in found], np.maximum)[1]
         return names[_read(answers, "bucket") | here]
 
-    def first(self, part: int, texts: _Texts) -> Iterator[tuple]:
+    def first(self, part: tuple[int, int], texts: _Texts) -> Iterator[tuple]:
         yield from ask(part, "bucket", [f[:2] for f in self._buckets_of(texts)], self.buckets)
         yield from ask(part, "copy", [_least(texts.wholes(), texts.ranks)[:2]], self.buckets, tell=texts.keys.take)
 
@@ -184,7 +184,7 @@ class _Finder:
         copies = _read(answers, "copy")[place] | (earliest[place] < texts.ranks) if len(wholes) else np.zeros(0, bool)
         return copies, ((run, *texts.suspects(run, sums, shared, copies)) for run, sums in texts.runs())
 
-    def second(self, part: int, texts: _Texts, answers: list[tuple]) -> Iterator[tuple]:
+    def second(self, part: tuple[int, int], texts: _Texts, answers: list[tuple]) -> Iterator[tuple]:
         _, suspects = self._refined(texts, answers)
         strings = [_least(names, texts.ranks[owners])[:2] for _, _, names, owners in suspects]
         yield from ask(part, "string", strings, self.buckets, tell=texts.keys.take)
@@ -234,23 +234,25 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
     packed = pack(docs, key=F.col(key).cast("long"))
     if docs.isEmpty():
         return unpack(packed.select("row", *[F.lit(None).cast(f.dataType).alias(f.name) for f in _RESULTS]), *_RESULTS.names)
-    parts = one_value_each(packed)
+    parts = one_list_each(packed)
     count = parts.getNumPartitions()
     buckets = max(count, int(spark.conf.get("spark.sql.shuffle.partitions")))
     finder = _Finder(length, buckets)
 
-    def opened(rows: bytes) -> _Texts:
-        return _Texts(pa.ipc.open_stream(rows).read_all(), text, length)
+    def first(part: int, held: Iterator[list]) -> Iterator[tuple]:
+        return releasing(q for blocks in held for n, rows in enumerate(blocks)
+                         for q in finder.first((part, n), _Texts(opened(rows), text, length)))
 
-    def first(part: int, held: Iterator[bytes]) -> Iterator[tuple]:
-        return releasing(q for rows in held if rows for q in finder.first(part, opened(rows)))
+    def told(held: Iterator[tuple]) -> Iterator[tuple]:
+        return ((n, _Texts(opened(rows), text, length), [a for a in every if a[0] == n])
+                for blocks, every in held for n, rows in enumerate(blocks))
 
     def second(part: int, held: Iterator[tuple]) -> Iterator[tuple]:
-        return releasing(q for rows, told in held if rows for q in finder.second(part, opened(rows), told))
+        return releasing(q for n, texts, known in told(held) for q in finder.second((part, n), texts, known))
 
     def last(held: Iterator[tuple]) -> Iterator[tuple]:
-        return releasing((bytearray(to_bytes(table.to_batches())),) for rows, told in held if rows
-                         for table in finder.result(opened(rows), told))
+        return releasing((bytearray(to_bytes(table.to_batches())),) for _, texts, known in told(held)
+                         for table in finder.result(texts, known))
 
     shared = answers(parts.mapPartitionsWithIndex(first), _answer, buckets, count)
     known = answers(with_answers(parts, shared).mapPartitionsWithIndex(second), _answer, buckets, count, shared)
