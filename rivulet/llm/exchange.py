@@ -10,11 +10,13 @@ from __future__ import annotations
 
 import ctypes
 from collections.abc import Callable, Iterable, Iterator
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 
 #: Rows are worked on in blocks of about this size.
 BLOCK_BYTES = 12 << 20
@@ -96,20 +98,18 @@ def to_bytes(batches: Iterable[pa.RecordBatch]) -> pa.Buffer:
     return sink.getvalue()
 
 
-def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _blocks(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[bytes]:
     """Rows as a few compressed blocks."""
-    def block() -> pa.RecordBatch:
-        return pa.RecordBatch.from_pydict({"rows": pa.array([to_bytes(held).to_pybytes()], pa.binary())})
-
     held, size = [], 0
-    for batch in batches:
-        held.append(batch)
-        size += batch.nbytes
+    for some in batched(rows, 500):
+        columns = [pa.array(values, field.type) for values, field in zip(zip(*map(tuple, some), strict=True), schema, strict=True)]
+        held.append(pa.RecordBatch.from_arrays(columns, schema=schema))
+        size += held[-1].nbytes
         if size >= BLOCK_BYTES:
-            yield block()
+            yield to_bytes(held).to_pybytes()
             held, size = [], 0
     if held:
-        yield block()
+        yield to_bytes(held).to_pybytes()
 
 
 def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,15 +128,8 @@ def answers(asked: RDD, answer: Callable, buckets: int, parts: int, more: RDD |
 
 def one_list_each(rows: DataFrame) -> RDD:
     """Every partition's blocks as one list; empty for a partition without rows."""
-    conf, name = rows.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
-    before = conf.get(name)
-    conf.set(name, "1000")  # blocks are cut between batches
-    try:
-        blocks = rows.mapInArrow(lambda batches: releasing(gather(batches)), "rows binary").rdd
-        blocks.getNumPartitions()
-    finally:
-        conf.set(name, before)
-    return blocks.mapPartitions(lambda held: releasing([[bytes(r[0]) for r in held]]))
+    schema = to_arrow_schema(rows.schema)
+    return rows.rdd.mapPartitions(lambda held: releasing([list(_blocks(held, schema))]))
 
 
 def opened(rows: bytes) -> pa.Table:
