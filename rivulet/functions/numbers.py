@@ -21,14 +21,19 @@ def is_decimal_literal(text: Column) -> Column:
 def truncated_long(text: Column) -> Column:
     """The literal's value truncated toward zero as a bigint, or null if it does not fit.
 
-    Literals without an exponent are truncated on their text, so long fractions cannot
-    round up across an integer. Literals with an exponent go through a wide decimal.
+    Works on the digits, so long fractions cannot round up across an integer: an exponent
+    moves the decimal point, and what stands before the point is the result.
     """
-    has_exponent = text.rlike("[eE]")
-    integer_part = F.regexp_extract(text, r"^([+-]?[0-9]+)", 1)
-    plain = integer_part.try_cast("bigint")
-    scaled = text.try_cast("decimal(38,18)").try_cast("bigint")
-    return F.when(is_decimal_literal(text), F.when(has_exponent, scaled).otherwise(plain))
+    whole = F.regexp_extract(text, r"^[+-]?([0-9]*)", 1)
+    digits = F.concat(whole, F.regexp_extract(text, r"\.([0-9]*)", 1))
+    power = F.regexp_extract(text, r"[eE]([+-]?[0-9]+)$", 1)
+    shift = F.when(power == "", F.lit(0)).otherwise(
+        F.coalesce(power.try_cast("int"), F.when(power.startswith("-"), F.lit(-1000000)).otherwise(F.lit(1000000))))
+    point = F.length(whole) + F.greatest(F.least(shift, F.lit(1000000)), F.lit(-1000000))
+    before = F.substr(F.rpad(digits, F.greatest(F.length(digits), F.least(point, F.length(digits) + 40)), F.lit("0")), F.lit(1), point)
+    signed = F.concat(F.when(text.startswith("-"), "-").otherwise(""), before).try_cast("bigint")
+    return F.when(is_decimal_literal(text), F.when(~digits.rlike("[1-9]") | (point <= 0), F.lit(0).cast("bigint"))
+                  .when(point <= F.length(digits) + 40, signed))
 
 
 def is_negative_literal(text: Column) -> Column:

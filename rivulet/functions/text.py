@@ -95,6 +95,11 @@ def body_text(raw: Column) -> Column:
             .otherwise(stripped)
 
 
+def without_comments(body: Column) -> Column:
+    """Body without %%comments%%."""
+    return F.regexp_replace(body, r"%%[\s\S]*?%%", "")
+
+
 def masked_body(body: Column) -> Column:
     """Body without %%comments%% and with fenced blocks and inline code blanked out."""
     out = F.regexp_replace(body, r"%%[\s\S]*?%%", "")
@@ -122,7 +127,7 @@ def fm_entries(block: Column) -> Column:
             F.filter(F.split(F.regexp_replace(inline, r"^\[|\]$", ""), ","), lambda s: F.trim(s) != ""),
             lambda s: _unquote(F.trim(s))))
         items = F.when((inline == "") & (F.length(e["d"]) > 0), dash_items).otherwise(flow)
-        text = F.when(inline != "", _unquote(inline))
+        text = F.when(~inline.isin("", "~", "null", "Null", "NULL"), _unquote(inline))
         quoted = inline.rlike(r"^([\"']).*\1$")
         return F.struct(F.trim(e["k"]).alias("key"), text.alias("value"), items.alias("items"),
                         quoted.alias("quoted"))

@@ -153,12 +153,15 @@ def url_catalog(pub: DataFrame, dates: DataFrame, base: str = BASE_URL) -> DataF
                     F.date_format("modified", "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'").alias("lastmod")))
 
 
-def natural_key(name: Column, width: int = 20) -> Column:
-    """Sort key for natural name order: digit runs zero-padded, compared ignoring case
-    and accents through the UNICODE_CI_AI collation."""
-    padded = F.regexp_replace(name, r"(\d+)", "0" * width + "$1")
-    trimmed = F.regexp_replace(padded, r"0*(\d{" + str(width) + r"})(?!\d)", "$1")
-    return F.collate(trimmed, "UNICODE_CI_AI")
+def natural_key(name: Column) -> Column:
+    """Sort key for natural name order: each digit run is led by its length, so runs of any
+    length compare by value; case and accents are ignored through the UNICODE_CI_AI collation."""
+    def part(piece: Column) -> Column:
+        digits = F.regexp_replace(piece, "^0+", "")
+        return F.when(piece.rlike("^[0-9]"), F.concat(F.lpad(F.length(digits).cast("string"), 9, "0"), digits)).otherwise(piece)
+
+    pieces = F.regexp_extract_all(name, F.lit(r"[0-9]+|[^0-9]+"), F.lit(0))
+    return F.collate(F.array_join(F.transform(pieces, part), ""), "UNICODE_CI_AI")
 
 
 def explorer_order(nodes: DataFrame, hidden: str = "tags", by: str = "name",

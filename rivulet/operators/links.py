@@ -28,9 +28,9 @@ def alias_table(pub: DataFrame) -> DataFrame:
     with_md = F.when(F.col("alias").endswith(".md"), F.col("alias")).otherwise(F.concat(F.col("alias"), F.lit(".md")))
     raw_slug = tx.slugify_path(with_md)
     relative = F.col("alias").startswith("./") | F.col("alias").startswith("../")
-    folder = F.when(F.col("simple_slug").endswith("/"),
+    folder = F.when(F.col("simple_slug") == "/", F.array().cast("array<string>")) \
+              .when(F.col("simple_slug").endswith("/"),
                     F.split(F.regexp_replace(F.col("simple_slug"), "/$", ""), "/")) \
-              .when(F.col("simple_slug") == "/", F.array().cast("array<string>")) \
               .otherwise(_folder_segments(F.col("simple_slug")))
     resolved = F.array_join(resolve_segments(folder, _segments(raw_slug)), "/")
     alias_rows = aliases.select(F.when(relative, resolved).otherwise(raw_slug).alias("alias_slug"),

@@ -26,7 +26,9 @@ WORDS_PER_MINUTE = 200
 # Date-time layouts accepted in front matter (all read as UTC unless an offset is given).
 DATE_LAYOUTS = ("yyyy-MM-dd'T'HH:mm:ss.SSSXXX", "yyyy-MM-dd'T'HH:mm:ssXXX",
                 "yyyy-MM-dd'T'HH:mm:ss.SSS", "yyyy-MM-dd'T'HH:mm:ss", "yyyy-MM-dd'T'HH:mmXXX",
-                "yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd HH:mm", "yyyy-MM-dd")
+                "yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd HH:mm", "yyyy-MM-dd",
+                "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "yyyy-MM-dd HH:mm:ss.SSSSSS",
+                "yyyy-MM-dd'T'HH:mm:ssXX", "yyyy-MM-dd'T'HH:mm:ss.SSSXX", "yyyy-MM-dd HH:mm:ssXXX", "yyyy-MM-dd HH:mm:ssXX")
 
 
 def with_keys(files: DataFrame) -> DataFrame:
@@ -45,7 +47,7 @@ def corpus_listing(files: DataFrame, ignore: Sequence[str] = IGNORE_SEGMENTS) ->
 
 
 def notes_frame(files: DataFrame) -> DataFrame:
-    """Markdown notes with front matter lifted into columns and the masked body.
+    """Markdown notes with front matter lifted into columns and the body without comments.
 
     Columns added: slug, simple_slug, fm (entries), body, title, tags, aliases,
     permalink, description, is_draft, is_publish, toc_enabled.
@@ -54,7 +56,7 @@ def notes_frame(files: DataFrame) -> DataFrame:
     raw = F.coalesce(F.col("raw"), F.lit(""))
     notes = notes.withColumns({
         "fm": tx.fm_entries(F.coalesce(tx.front_matter_block(raw), F.lit(""))),
-        "body": tx.masked_body(tx.body_text(raw)),
+        "body": tx.without_comments(tx.body_text(raw)),
     })
     fm = F.col("fm")
     title = tx.fm_value(fm, "title")
@@ -91,7 +93,7 @@ def published(notes: DataFrame, explicit: bool = False) -> DataFrame:
 
 def note_tags(notes: DataFrame) -> DataFrame:
     """Distinct (path, tag) from front matter and inline #tags, with the tag's source."""
-    inline = F.transform(tx.inline_tags(F.col("body")), lambda t: tx.slug_tag(t))
+    inline = F.transform(tx.inline_tags(tx.masked_body(F.col("body"))), lambda t: tx.slug_tag(t))
     fm_tags = F.coalesce(F.col("tags"), F.array().cast("array<string>"))
     rows = notes.select("path", fm_tags.alias("_fm"), F.array_distinct(F.concat(fm_tags, inline)).alias("_all"))
     return rows.select("path", F.explode("_all").alias("tag"), "_fm").select(
@@ -103,7 +105,7 @@ def note_tags(notes: DataFrame) -> DataFrame:
 
 def note_links(notes: DataFrame) -> DataFrame:
     """Every link occurrence of note bodies: wiki links, embeds, Markdown links, URLs."""
-    found = notes.select("path", F.posexplode(tx.link_occurrences(F.col("body"))).alias("_i", "m"))
+    found = notes.select("path", F.posexplode(tx.link_occurrences(tx.masked_body(F.col("body")))).alias("_i", "m"))
     m = F.col("m")
     kind = F.when(m["wmark"] != "", "wiki").when(m["mmark"] != "", "markdown").otherwise("url")
     dest = F.when(m["mmark"] != "", m["mdest"]).otherwise(m["url"])
@@ -174,7 +176,7 @@ def note_dates(notes: DataFrame, history: DataFrame | None, run_ts: dt.datetime)
 def headings(notes: DataFrame) -> DataFrame:
     """All ATX headings of masked bodies: (path, idx, level, text), idx from 0."""
     pattern = r"(?m)^(#{1,6})[ \t]+([^\r\n]*)$"
-    found = F.regexp_extract_all(F.col("body"), F.lit(pattern), 0)
+    found = F.regexp_extract_all(tx.masked_body(F.col("body")), F.lit(pattern), 0)
     parts = F.transform(found, lambda h: F.struct(F.regexp_extract(h, r"^(#{1,6})", 1).alias("l"),
                                                   F.regexp_extract(h, r"^#{1,6}[ \t]+(.*)$", 1).alias("t")))
     rows = notes.select("path", "toc_enabled", F.posexplode(parts).alias("idx", "h"))
@@ -213,8 +215,10 @@ def plain_text(notes: DataFrame) -> DataFrame:
     t = F.regexp_replace(t, r"!?\[([^\[\]]*)\]\([^()]*\)", "$1")
     t = F.regexp_replace(t, r"(?m)^#{1,6}[ \t]+", "")
     t = F.regexp_replace(t, r"(?m)[ \t]\^[A-Za-z0-9-]+$", "")
-    t = F.regexp_replace(t, r"<[^>]*>", "")
-    t = F.regexp_replace(t, r"[*_~]{1,3}", "")
+    t = F.regexp_replace(t, r"(?m)^```[^\n]*$|`", "")
+    t = F.regexp_replace(t, r"</?[A-Za-z][^<>\n]*>|<!--[\s\S]*?-->", "")
+    # emphasis marks stand at the edge of a word; inside one they belong to it
+    t = F.regexp_replace(t, r"(?<![\p{L}\p{N}/])[*_~]{1,3}(?=\S)|(?<=\S)[*_~]{1,3}(?![\p{L}\p{N}/])", "")
     t = F.regexp_replace(t, r"https?://([^\s/]+)(/[^\s?#]*)?[^\s]*", "$1$2")
     t = F.trim(F.regexp_replace(t, r"\s+", " "))
     escaped = t
@@ -232,7 +236,7 @@ def excerpt(notes: DataFrame, target: int = 150, cap: int = 300) -> DataFrame:
     least one); the result is cut at ``cap`` characters with '...'.
     """
     text = plain_text(notes).select("path", "text")
-    sentences = F.regexp_extract_all(F.col("text"), F.lit(r"[^.!?]+[.!?]*\s*"), 0)
+    sentences = F.regexp_extract_all(F.col("text"), F.lit(r"(?s).+?(?:[.!?]+(?=\s|$)\s*|$)"), 0)
     joined = F.aggregate(
         sentences, F.struct(F.lit("").alias("acc"), F.lit(False).alias("stop")),
         lambda st, s: F.when(st["stop"], st).when(

@@ -13,6 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rivulet.functions import text as tx
 from rivulet.operators import changes as ch
 from rivulet.operators import embeds as em
 from rivulet.operators import hierarchy as hi
@@ -216,7 +217,7 @@ def embed_resolve(spark: SparkSession, tables_dir: str) -> DataFrame:
     with_source = links.join(c.pub.select("path", "slug", "simple_slug"), "path")
     resolved = lk.resolve_links(with_source.select("path", "slug", "target", "pos"), c.known, "shortest", keep=("pos",))
     embeds = with_source.select("path", "pos", "anchor").join(resolved, ["path", "pos"]).withColumnRenamed("target", "target_slug")
-    return em.resolve_embeds(embeds, c.pub.select("simple_slug", "body"))
+    return em.resolve_embeds(embeds, c.pub.select("simple_slug", tx.masked_body(F.col("body")).alias("body")))
 
 
 def alias_redirects(spark: SparkSession, tables_dir: str) -> DataFrame:

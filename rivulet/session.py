@@ -67,14 +67,11 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def spread(df, min_partitions: int | None = None):
-    """Round-robin a scan that yields fewer partitions than the session has cores.
+def spread(df):
+    """Deal a scan over the number of partitions in ``spark.rivulet.scanPartitions``, if that is set.
 
-    A single large file with one row group is read by one task; spreading it lets the
-    parsing stages use every core. Inputs that already arrive in many splits (the
-    normal case at scale) are returned unchanged, so no extra shuffle is added.
+    Worth setting only for small inputs that lie in one unsplittable file, which a single
+    task would read and parse. It costs a shuffle of the raw text, so it is off by default.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    partitions = df.sparkSession.conf.get("spark.rivulet.scanPartitions", None)
+    return df.repartition(int(partitions)) if partitions else df

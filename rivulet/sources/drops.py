@@ -60,16 +60,25 @@ def decoded_file_name(encoded: Column) -> Column:
     return F.coalesce(F.try_url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))), encoded)
 
 
+# Key of the object that is put after each line, to see that the line is one whole object.
+END_MARK = "\u2402end-of-line"
+
+
 def object_fields(line: Column, fields: Sequence[str]) -> Column:
-    """Array parse of ``[line,{}]``; a valid line yields exactly two structs."""
-    schema = T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in fields]))
-    wrapped = F.concat(F.lit("["), line, F.lit(",{}]"))
-    return F.from_json(wrapped, schema, STRICT_JSON)
+    """Array parse of the line and an end mark; a valid line yields exactly these two structs.
+
+    The fields are named by position (``f0``, ``f1``, ...), so keys may differ in case only or
+    hold a dot. The last field is the end mark's.
+    """
+    schema = T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in (*fields, END_MARK)]))
+    wrapped = F.concat(F.lit("["), line, F.lit(f',{{"{END_MARK}":"1"}}]'))
+    named = ",".join(f"f{i}:string" for i in range(len(fields))) + ("," if fields else "")
+    return F.from_json(wrapped, schema, STRICT_JSON).cast(f"array<struct<{named}end:string>>")
 
 
 def is_object_line(line: Column, parsed: Column) -> Column:
     """True when the trimmed line is exactly one JSON object."""
-    return F.coalesce(line.rlike(r"\A\s*\{") & (F.size(parsed) == 2), F.lit(False))
+    return F.coalesce(line.rlike(r"\A\s*\{") & (F.size(parsed) == 2) & F.get(parsed, F.lit(1))["end"].isNotNull(), F.lit(False))
 
 
 def is_blank(line: Column) -> Column:
@@ -88,7 +97,7 @@ def parse_lines(lines: DataFrame, fields: Sequence[str] = PAYLOAD_FIELDS,
     staged = lines.select(*keep, F.col("line"), parsed.alias("_objs"))
     one = F.when(is_object_line(F.col("line"), F.col("_objs")), F.slice("_objs", 1, 1))
     exploded = staged.select(*keep, F.explode(one).alias("_obj"))
-    return exploded.select(*keep, *[F.col(f"_obj.{f}").alias(f) for f in fields])
+    return exploded.select(*keep, *[F.col("_obj")[f"f{i}"].alias(f) for i, f in enumerate(fields)])
 
 
 def classify_lines(lines: DataFrame, fields: Sequence[str] = PAYLOAD_FIELDS,
@@ -102,7 +111,7 @@ def classify_lines(lines: DataFrame, fields: Sequence[str] = PAYLOAD_FIELDS,
     kind = (F.when(is_object_line(F.col("line"), F.col("_objs")), "object")
             .when(is_blank(F.col("line")), "blank").otherwise("corrupt"))
     obj = F.when(kind == "object", F.element_at("_objs", 1))
-    return staged.select(*keep, kind.alias("_kind"), *[obj[f].alias(f) for f in fields])
+    return staged.select(*keep, kind.alias("_kind"), *[obj[f"f{i}"].alias(f) for i, f in enumerate(fields)])
 
 
 def corrupt_lines(lines: DataFrame) -> DataFrame:
