@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from rivulet.llm import text as tx
 from rivulet.llm.ftrl import Ftrl, counted, softmax
-from rivulet.llm.sampling import bounded_sample
+from rivulet.llm.sampling import chosen_rows, in_one_partition
 
 FEATURES = 1 << 15
 SIZES = (1, 2, 3)
@@ -123,7 +123,7 @@ def train_language(rows: DataFrame, text: str = "text", label: str = "lang", key
     held[counts["feature"]] = counts["texts"]
     idf = np.log((1 + held[0]) / (1 + held)) / np.log(2 + held[0]) + 0.1
     idf[0] = 1
-    fitted = bounded_sample(known, key, label, most).select(text, label).mapInArrow(
+    fitted = in_one_partition(chosen_rows(known, key, label, most), key).select(text, label).mapInArrow(
         _fitter(idf, languages), "weights binary, temperature double").first()
     return LanguageModel(languages, np.frombuffer(bytes(fitted[0]), np.float32).reshape(FEATURES, -1), fitted[1])
 

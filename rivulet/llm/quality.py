@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from rivulet.llm import text as tx
 from rivulet.llm.ftrl import Ftrl, counted, sigmoid
-from rivulet.llm.sampling import bounded_sample
+from rivulet.llm.sampling import chosen_rows, in_one_partition
 
 FEATURE_BITS = 18
 _AGAIN = np.uint64(0x5EED)
@@ -70,14 +70,15 @@ def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_pydict({"weights": [model.weights()[:, 0].astype(np.float32).tobytes()]})
 
 
-def train_quality(rows: DataFrame, text: str = "text", label: str = "quality", key: str = "doc_id",
+def train_quality(docs: DataFrame, marks: DataFrame, text: str = "text", label: str = "quality", key: str = "doc_id",
                   most: int = 12_000) -> QualityModel:
-    """Fit on at most about ``most`` labelled rows. ``label`` is 1 for good texts and 0 for bad ones.
+    """Fit on at most about ``most`` of the ``marks``: a key of ``docs`` and 1 for good texts, 0 for bad ones.
 
-    Rows without a label or key are left out. Without any rows every text scores 0.5.
+    The sample is drawn from the marks and sent to the texts, which stay where they are. Rows without a label or key are left out. Without any rows every text scores 0.5.
     """
-    known = rows.filter(F.col(label).isNotNull() & F.col(key).isNotNull()).select(key, text, F.col(label).cast("double").alias("wanted"))
-    fitted = bounded_sample(known, key, "wanted", most).select(text, "wanted").mapInArrow(_fit, "weights binary").first()
+    known = marks.filter(F.col(label).isNotNull() & F.col(key).isNotNull()).select(key, F.col(label).cast("double").alias("wanted"))
+    rows = docs.select(key, text).join(F.broadcast(chosen_rows(known, key, "wanted", most)), key)
+    fitted = in_one_partition(rows, key).select(text, "wanted").mapInArrow(_fit, "weights binary").first()
     return QualityModel(np.frombuffer(bytes(fitted[0]), np.float32) if fitted else np.zeros(1 << FEATURE_BITS, np.float32))
 
 

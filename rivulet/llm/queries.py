@@ -66,7 +66,7 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chance that each document is of good quality; one fold in five is held out of the training."""
     docs = read(spark, tables_dir, "documents").select("doc_id", "text")
     marks = read(spark, tables_dir, "labels").groupBy("doc_id").agg(F.avg("quality").alias("quality"))
-    model = quality.train_quality(docs.join(marks.filter(remainder(5) != 0), "doc_id"))
+    model = quality.train_quality(docs, marks.filter(remainder(5) != 0))
     scored = docs.select("doc_id", F.coalesce(remainder(5) == 0, F.lit(False)).alias("held_out"),
                          quality.quality_score(model, docs).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))

@@ -108,7 +108,7 @@ def test_languages_and_quality(docs):
     assert all(got[i]["lang"] == ("xx" if i < 12 else "yy") for i in range(24))
     assert {got[i]["lang"] for i in (26, 27, 28)} == {"und"}
     marked = docs.withColumn("quality", (docs["doc_id"] < 12).cast("int")).filter("doc_id < 24")
-    fitted = quality.train_quality(marked)
+    fitted = quality.train_quality(docs, marked)
     scores = dict(docs.select("doc_id", quality.quality_score(fitted, docs)).collect())
     assert min(scores[i] for i in range(12)) > max(scores[i] for i in range(12, 24))
 
