@@ -1,7 +1,7 @@
 """Last-wins deduplication by key.
 
 ``latest_by_key`` keeps, per key, the row with the greatest ordering tuple. It is a
-hash aggregation of ``max(struct(order..., payload...))`` rather than a window:
+partial aggregation of ``max(struct(order..., payload...))`` rather than a window:
 Spark pre-aggregates it inside each task before the shuffle, so a hot key (a faulty
 station reporting all day, or the null-id key of a date) reaches the reducer as one
 row per task instead of all its rows. Ties in the ordering fall back to the payload

@@ -1,48 +1,74 @@
 """Embed resolution: fill ``![[target]]``, ``![[target#heading]]`` and ``![[target#^block]]``.
 
-Target bodies become a line table. A section runs from its heading to the next
-heading of the same or a higher level: for every level L, one window over the
-headings of level <= L gives each level-L heading its end, so no pairs of headings
-are formed. A block is the first line ending in its ``^id``. Resolution is one
-level deep and text only; a target or anchor that does not exist stays unresolved.
+Only headings and block ids of the target bodies become rows. A section runs from its
+heading to the next heading of the same or a higher level: for every level L, one window
+over the headings of level <= L gives each level-L heading its end, so no pairs of headings
+are formed. Its text is then cut from the target's body. A block is the first line ending
+in its ``^id``. Code is part of the text, but holds no headings or blocks. Resolution is
+one level deep and text only; a target or anchor that does not exist stays unresolved.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rivulet.functions import text as tx
 from rivulet.operators.notes import anchor_of
 
 HEADING = r"^(#{1,6})[ \t]+(.*?)[ \t]*#*[ \t]*$"
 BLOCK_ID = r"[ \t]\^([A-Za-z0-9-]+)[ \t]*$"
 
 
-def body_lines(targets: DataFrame) -> DataFrame:
-    """(simple_slug, idx, line, level, anchor, block) for every line of every target body."""
-    lines = targets.select("simple_slug", F.posexplode(F.split(F.col("body"), r"\r?\n")).alias("idx", "line"))
+def lines_of(body: Column) -> Column:
+    return F.split(body, r"\r?\n")
+
+
+def body_marks(targets: DataFrame) -> DataFrame:
+    """(simple_slug, idx, line, level, anchor, block) for every heading and block line outside code."""
+    lines = targets.select("simple_slug", F.posexplode(lines_of(F.col("body"))).alias("idx", "line"))
+    fence = F.col("line").startswith("```")
+    lines = lines.filter(fence | F.col("line").rlike(HEADING) | F.col("line").rlike(BLOCK_ID))
+    note = Window.partitionBy("simple_slug")
+    before = F.count_if(fence).over(note.orderBy("idx"))
+    in_code = fence | ((before % 2 == 1) & (before < F.count_if(fence).over(note)))
     level = F.length(F.regexp_extract("line", HEADING, 1))
-    return lines.select(
+    return lines.withColumn("_code", in_code).filter(~F.col("_code")).select(
         "simple_slug", "idx", "line",
         F.when(level > 0, level).alias("level"),
         F.when(level > 0, anchor_of(F.regexp_extract("line", HEADING, 2))).alias("anchor"),
         F.when(F.col("line").rlike(BLOCK_ID), F.regexp_extract("line", BLOCK_ID, 1)).alias("block"))
 
 
-def section_ends(lines: DataFrame) -> DataFrame:
-    """(simple_slug, idx, end) for every heading: the index of the next heading of the
-    same or a higher level, or past the last line."""
-    heads = lines.filter(F.col("level").isNotNull()).select("simple_slug", "idx", "level")
-    last = lines.groupBy("simple_slug").agg((F.max("idx") + 1).alias("_stop"))
-    parts = []
+def section_ends(marks: DataFrame) -> DataFrame:
+    """(simple_slug, idx, anchor, end) for every heading: the index of the next heading of the
+    same or a higher level, null if there is none."""
+    heads = marks.filter(F.col("level").isNotNull()).select("simple_slug", "idx", "level", "anchor")
+    w = Window.partitionBy("simple_slug").orderBy("idx")
+    ends = None
     for lvl in range(1, 7):
-        w = Window.partitionBy("simple_slug").orderBy("idx")
-        upto = heads.filter(F.col("level") <= lvl).withColumn("_next", F.lead("idx").over(w))
-        parts.append(upto.filter(F.col("level") == lvl).select("simple_slug", "idx", "_next"))
-    ends = parts[0]
-    for p in parts[1:]:
-        ends = ends.unionByName(p)
-    return ends.join(last, "simple_slug").select("simple_slug", "idx", F.coalesce("_next", "_stop").alias("end"))
+        upto = heads.filter(F.col("level") <= lvl).withColumn("end", F.lead("idx").over(w))
+        own = upto.filter(F.col("level") == lvl).select("simple_slug", "idx", "anchor", "end")
+        ends = ends.unionByName(own) if ends else own
+    return ends
+
+
+def anchor_key(anchor: Column) -> Column:
+    """What an anchor is looked up by: ``^id`` for a block, else the heading's anchor."""
+    return F.when(anchor.startswith("^"), anchor).otherwise(anchor_of(anchor))
+
+
+def anchor_places(marks: DataFrame) -> DataFrame:
+    """(target_slug, _key, start, end, line) of every heading and block; of equal ones the first."""
+    sections = (section_ends(marks).groupBy("simple_slug", "anchor")
+                .agg(F.min(F.struct("idx", "end")).alias("m"))
+                .select(F.col("simple_slug").alias("target_slug"), F.col("anchor").alias("_key"),
+                        F.col("m.idx").alias("start"), "m.end", F.lit(None).cast("string").alias("line")))
+    blocks = (marks.filter(F.col("block").isNotNull()).groupBy("simple_slug", "block")
+              .agg(F.min(F.struct("idx", "line")).alias("m"))
+              .select(F.col("simple_slug").alias("target_slug"), F.concat(F.lit("^"), "block").alias("_key"),
+                      F.col("m.idx").alias("start"), F.lit(None).cast("int").alias("end"), "m.line"))
+    return sections.unionByName(blocks)
 
 
 def resolve_embeds(embeds: DataFrame, targets: DataFrame) -> DataFrame:
@@ -51,32 +77,26 @@ def resolve_embeds(embeds: DataFrame, targets: DataFrame) -> DataFrame:
     Output: path, pos, target_slug, anchor, kind ('document', 'section', 'block' or
     'unresolved') and content.
     """
-    lines = body_lines(targets)
+    places = anchor_places(body_marks(targets))
     whole = targets.select(F.col("simple_slug").alias("target_slug"), F.col("body").alias("_doc"))
-    req = embeds.withColumns({
-        "_is_block": F.coalesce(F.col("anchor").startswith("^"), F.lit(False)),
-        "_key": F.when(F.col("anchor").startswith("^"), F.substring("anchor", 2, 1 << 30))
-                 .when(F.col("anchor").isNotNull(), anchor_of(F.col("anchor")))})
-    # first heading with the anchor, first line with the block id
-    first_head = (lines.filter(F.col("anchor").isNotNull()).groupBy("simple_slug", "anchor")
-                  .agg(F.min("idx").alias("_start")).join(section_ends(lines), ["simple_slug"])
-                  .filter(F.col("idx") == F.col("_start")).select("simple_slug", "anchor", "_start", "end"))
-    first_block = (lines.filter(F.col("block").isNotNull()).groupBy("simple_slug", "block")
-                   .agg(F.min(F.struct("idx", "line")).alias("_b")))
-    sections = req.filter(~F.col("_is_block") & F.col("_key").isNotNull()).join(
-        first_head, (F.col("target_slug") == first_head["simple_slug"]) & (F.col("_key") == first_head["anchor"]))
-    section_text = (sections.select("path", "pos", "target_slug", "_start", "end")
-                    .join(lines.withColumnRenamed("simple_slug", "target_slug"), "target_slug")
-                    .filter((F.col("idx") >= F.col("_start")) & (F.col("idx") < F.col("end")))
-                    .groupBy("path", "pos").agg(F.array_join(F.transform(
-                        F.array_sort(F.collect_list(F.struct("idx", "line"))), lambda x: x["line"]), "\n").alias("_section")))
-    blocks = (req.filter(F.col("_is_block")).join(
-        first_block, (F.col("target_slug") == first_block["simple_slug"]) & (F.col("_key") == first_block["block"]))
-        .select("path", "pos", F.regexp_replace(F.col("_b.line"), BLOCK_ID, "").alias("_block")))
-    out = (req.join(whole, "target_slug", "left").join(section_text, ["path", "pos"], "left")
-           .join(blocks, ["path", "pos"], "left"))
+    out = (embeds.withColumn("_key", anchor_key(F.col("anchor")))
+           .join(places, ["target_slug", "_key"], "left").join(whole, "target_slug", "left"))
+    lines = lines_of(F.col("_doc"))
+    section = F.array_join(F.slice(lines, F.col("start") + 1, F.coalesce("end", F.size(lines)) - F.col("start")), "\n")
+    is_block = F.col("anchor").startswith("^")
     content = (F.when(F.col("anchor").isNull(), F.col("_doc"))
-               .when(F.col("_is_block"), F.col("_block")).otherwise(F.col("_section")))
+               .when(F.col("start").isNull(), F.lit(None).cast("string"))
+               .when(is_block, F.regexp_replace("line", BLOCK_ID, "")).otherwise(section))
     kind = (F.when(content.isNull(), "unresolved").when(F.col("anchor").isNull(), "document")
-            .when(F.col("_is_block"), "block").otherwise("section"))
+            .when(is_block, "block").otherwise("section"))
     return out.select("path", "pos", "target_slug", "anchor", kind.alias("kind"), content.alias("content"))
+
+
+def broken_anchors(links: DataFrame, targets: DataFrame) -> DataFrame:
+    """Links ``(path, pos, kind, target_slug, anchor)`` to a target note that lacks the heading or block."""
+    anchor = F.when(F.col("kind") == "markdown", tx.uri_decode(F.col("anchor"))).otherwise(F.col("anchor"))
+    reaching = links.filter(F.col("anchor").isNotNull()).join(
+        targets.select(F.col("simple_slug").alias("target_slug")), "target_slug", "left_semi")
+    return (reaching.withColumn("_key", anchor_key(anchor))
+            .join(anchor_places(body_marks(targets)), ["target_slug", "_key"], "left_anti")
+            .select("path", "pos", "target_slug", "anchor"))

@@ -21,8 +21,17 @@ def prefixes(path: Column) -> Column:
                        lambda n: F.array_join(F.slice(segs, F.lit(1), n), "/"))
 
 
+def one_note_each(pub: DataFrame, key: str, *columns: str) -> DataFrame:
+    """One row per value of ``key``: of notes that share it, the one with the smallest path."""
+    first = pub.groupBy(key).agg(F.min_by(F.struct(*columns), "path").alias("_note"))
+    return first.select(key, *[F.col("_note").getField(c).alias(c) for c in columns])
+
+
 def folder_hierarchy(pub: DataFrame) -> DataFrame:
-    """Folder and file nodes of the site tree with parent, depth and display name."""
+    """Folder and file nodes of the site tree with parent, depth and display name.
+
+    One row per node. A note that shares its slug with a folder is that folder's node.
+    """
     segs = F.split(F.col("slug"), "/")
     n = F.size(segs)
     path_segs = F.split(F.regexp_replace(F.col("path"), r"\.md$", ""), "/")
@@ -34,14 +43,15 @@ def folder_hierarchy(pub: DataFrame) -> DataFrame:
     folder_nodes = folder_nodes.groupBy("node").agg(F.min("orig").alias("orig"), F.first("seg").alias("seg"),
                                                    F.first("depth").alias("depth"))
     index_titles = (pub.filter(F.col("slug").endswith("/index"))
-                    .select(F.regexp_replace("slug", r"/index$", "").alias("node"),
-                            F.col("title").alias("index_title")))
+                    .groupBy(F.regexp_replace("slug", r"/index$", "").alias("node"))
+                    .agg(F.min_by("title", "path").alias("index_title")))
     folder_rows = (folder_nodes.join(index_titles, "node", "left")
                    .select("node", F.col("depth").cast("int").alias("depth"), F.lit(True).alias("is_folder"),
                            F.coalesce("index_title", "orig", "seg").alias("name")))
-    files = pub.filter(F.element_at(segs, -1) != "index").select(
-        F.col("slug").alias("node"), n.cast("int").alias("depth"), F.lit(False).alias("is_folder"),
-        F.col("title").alias("name"))
+    files = (one_note_each(pub.filter(F.element_at(segs, -1) != "index"), "slug", "title")
+             .join(folder_nodes.select(F.col("node").alias("slug")), "slug", "left_anti")
+             .select(F.col("slug").alias("node"), n.cast("int").alias("depth"), F.lit(False).alias("is_folder"),
+                     F.col("title").alias("name")))
     nodes = folder_rows.unionByName(files)
     parent = F.regexp_extract(F.col("node"), r"^(.*)/[^/]*$", 1)
     return nodes.select("node", parent.alias("parent"), "depth", "is_folder", "name")
@@ -68,8 +78,9 @@ def breadcrumbs(pub: DataFrame, nodes: DataFrame) -> DataFrame:
     segs = F.split(F.col("slug"), "/")
     is_index = F.element_at(segs, -1) == "index"
     depth = F.when(is_index, F.size(segs) - 1).otherwise(F.size(segs))
-    rows = pub.select("slug", "simple_slug", "title", is_index.alias("_index"), segs.alias("_segs"),
-                      F.explode(F.sequence(F.lit(0), depth)).alias("level"), depth.alias("_last"))
+    rows = one_note_each(pub, "slug", "simple_slug", "title").select(
+        "slug", "simple_slug", "title", is_index.alias("_index"), segs.alias("_segs"),
+        F.explode(F.sequence(F.lit(0), depth)).alias("level"), depth.alias("_last"))
     folder = F.array_join(F.slice("_segs", F.lit(1), F.greatest(F.col("level"), F.lit(1))), "/")
     names = nodes.filter("is_folder").select(F.col("node").alias("_folder"), F.col("name").alias("_fname"))
     rows = rows.withColumn("_folder", F.when(F.col("level") > 0, folder)).join(names, "_folder", "left")

@@ -50,7 +50,7 @@ def notes_frame(files: DataFrame) -> DataFrame:
     """Markdown notes with front matter lifted into columns and the body without comments.
 
     Columns added: slug, simple_slug, fm (entries), body, title, tags, aliases,
-    permalink, description, is_draft, is_publish, toc_enabled.
+    permalink, description, inline_tags, is_draft, is_publish, toc_enabled.
     """
     notes = with_keys(files.filter(F.col("path").endswith(".md")))
     raw = F.coalesce(F.col("raw"), F.lit(""))
@@ -73,6 +73,7 @@ def notes_frame(files: DataFrame) -> DataFrame:
         "aliases": tx.fm_first_list(fm, "aliases", "alias"),
         "permalink": tx.fm_value(fm, "permalink"),
         "description": tx.fm_value(fm, "description"),
+        "inline_tags": F.transform(tx.inline_tags(tx.masked_body(F.col("body"))), lambda t: tx.slug_tag(t)),
         "is_draft": F.coalesce(draft_true, F.lit(False)),
         "is_publish": F.coalesce(publish_true, F.lit(False)),
         "toc_enabled": ~F.coalesce(toc["value"].isin("false", "False", "FALSE") & ~toc["quoted"], F.lit(False)),
@@ -93,9 +94,8 @@ def published(notes: DataFrame, explicit: bool = False) -> DataFrame:
 
 def note_tags(notes: DataFrame) -> DataFrame:
     """Distinct (path, tag) from front matter and inline #tags, with the tag's source."""
-    inline = F.transform(tx.inline_tags(tx.masked_body(F.col("body"))), lambda t: tx.slug_tag(t))
     fm_tags = F.coalesce(F.col("tags"), F.array().cast("array<string>"))
-    rows = notes.select("path", fm_tags.alias("_fm"), F.array_distinct(F.concat(fm_tags, inline)).alias("_all"))
+    rows = notes.select("path", fm_tags.alias("_fm"), F.array_distinct(F.concat(fm_tags, "inline_tags")).alias("_all"))
     return rows.select("path", F.explode("_all").alias("tag"), "_fm").select(
         "path", "tag",
         F.when(F.array_contains("_fm", F.col("tag")), "frontmatter").otherwise("inline").alias("source"))

@@ -49,24 +49,26 @@ def notes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nt.notes_frame(files(spark, tables_dir))
 
 
-def materialized_notes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def materialized_notes(spark: SparkSession, tables_dir: str, with_body: bool = True) -> DataFrame:
     """The notes frame computed once and checkpointed (reliably, to the shared folder).
 
     Jobs that read the notes in several branches (links, tags, text, dates) reuse
     it instead of re-running the text extraction per branch, and their plans start
-    from a plain scan instead of the long expression lineage.
+    from a plain scan instead of the long expression lineage. Jobs on metadata and tags
+    leave the bodies out.
     """
     checkpoint_root(spark)
-    return notes(spark, tables_dir).drop("raw").checkpoint(eager=True)
+    unused = ["raw"] if with_body else ["raw", "body"]
+    return notes(spark, tables_dir).drop(*unused).checkpoint(eager=True)
 
 
 class Corpus:
     """Shared inputs of one corpus job, each derived at most once."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, materialize: bool = True):
+    def __init__(self, spark: SparkSession, tables_dir: str, materialize: bool = True, with_body: bool = True):
         self.spark = spark
         self.tables_dir = tables_dir
-        self.notes = materialized_notes(spark, tables_dir) if materialize else notes(spark, tables_dir)
+        self.notes = materialized_notes(spark, tables_dir, with_body) if materialize else notes(spark, tables_dir)
         self.pub = nt.published(self.notes)
         self._cache: dict = {}
 
@@ -97,6 +99,20 @@ class Corpus:
             return lk.resolve_links(internal, self.known if strategy == "shortest" else None, strategy)
         return self._get(("targets", strategy), build)
 
+    @property
+    def link_places(self) -> DataFrame:
+        """Every internal and same-page link of published notes with the simple slug it leads to."""
+        links = nt.note_links(self.pub).filter(F.col("class") != "external").join(self.pub.select("path", "slug", "simple_slug"), "path")
+        found = lk.resolve_links(links.filter(F.col("class") == "internal"), self.known, "shortest", keep=("pos",))
+        return (links.join(found.withColumnRenamed("target", "_found"), ["path", "pos"], "left")
+                .withColumn("target_slug", F.when(F.col("class") == "same-page", F.col("simple_slug")).otherwise(F.col("_found")))
+                .select("path", "pos", "kind", "is_embed", "class", "anchor", "target_slug"))
+
+    @property
+    def bodies(self) -> DataFrame:
+        """Body of each published page, by simple slug."""
+        return hi.one_note_each(self.pub, "simple_slug", "body")
+
     @property
     def edges(self) -> DataFrame:
         return self._get("edges", lambda: lk.graph_edges(self.pub, self.targets("shortest"), self.tags))
@@ -213,11 +229,14 @@ def broken_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 def embed_resolve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Embeds of published notes filled with the target note, section or block."""
     c = Corpus(spark, tables_dir)
-    links = nt.note_links(c.pub).filter(F.col("is_embed") & (F.col("kind") == "wiki") & (F.col("class") == "internal"))
-    with_source = links.join(c.pub.select("path", "slug", "simple_slug"), "path")
-    resolved = lk.resolve_links(with_source.select("path", "slug", "target", "pos"), c.known, "shortest", keep=("pos",))
-    embeds = with_source.select("path", "pos", "anchor").join(resolved, ["path", "pos"]).withColumnRenamed("target", "target_slug")
-    return em.resolve_embeds(embeds, c.pub.select("simple_slug", tx.masked_body(F.col("body")).alias("body")))
+    embeds = c.link_places.filter(F.col("is_embed") & (F.col("kind") == "wiki") & (F.col("class") == "internal"))
+    return em.resolve_embeds(embeds.select("path", "pos", "target_slug", "anchor"), c.bodies)
+
+
+def broken_anchors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links and embeds that reach a published note without the heading or block they name."""
+    c = Corpus(spark, tables_dir)
+    return em.broken_anchors(c.link_places, c.bodies)
 
 
 def alias_redirects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -261,13 +280,13 @@ def folder_hierarchy(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def folder_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Direct children counts of each folder page."""
-    c = Corpus(spark, tables_dir)
+    c = Corpus(spark, tables_dir, with_body=False)
     return hi.folder_summary(c.pub, c.nodes)
 
 
 def breadcrumbs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ancestor chains of published notes."""
-    c = Corpus(spark, tables_dir)
+    c = Corpus(spark, tables_dir, with_body=False)
     return hi.breadcrumbs(c.pub, c.nodes)
 
 
@@ -279,25 +298,25 @@ def tag_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_notes_per_tag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First ten notes of each tag page in listing order, with the total."""
-    c = Corpus(spark, tables_dir)
+    c = Corpus(spark, tables_dir, with_body=False)
     return hi.top_per_tag(c.pub, c.tags, c.dates)
 
 
 def recent_notes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Three newest published notes and how many remain."""
-    c = Corpus(spark, tables_dir)
+    c = Corpus(spark, tables_dir, with_body=False)
     return hi.recent_notes(c.pub, c.dates)
 
 
 def feed_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten newest published notes with absolute links, for the feed."""
-    c = Corpus(spark, tables_dir)
+    c = Corpus(spark, tables_dir, with_body=False)
     return hi.feed_entries(c.pub, c.dates)
 
 
 def url_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Absolute location and last-modified time of every published note."""
-    c = Corpus(spark, tables_dir)
+    c = Corpus(spark, tables_dir, with_body=False)
     return hi.url_catalog(c.pub, c.dates)
 
 
@@ -365,7 +384,7 @@ def changed_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
 def search_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Postings of title, content and tag tokens of published notes."""
     c = Corpus(spark, tables_dir)
-    return se.postings(c.pub, c.content)
+    return se.postings(c.pub, c.tags, c.content)
 
 
 def title_search_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -375,7 +394,7 @@ def title_search_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tag_search_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """'#tag' queries against note tags, best eight per query."""
-    c = Corpus(spark, tables_dir)
+    c = Corpus(spark, tables_dir, with_body=False)
     return se.tag_hits(c.pub, c.tags, search_log(spark, tables_dir))
 
 
@@ -393,6 +412,13 @@ def search_snippets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return se.snippets(hits, log, c.pub, c.content)
 
 
+def search_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each search text was asked and how often it found nothing."""
+    c = Corpus(spark, tables_dir)
+    log = search_log(spark, tables_dir)
+    return se.demand(log, se.search_hits(c.pub, c.tags, c.content, log))
+
+
 def site_search(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whole search job: hits with their field, score and snippet."""
     c = Corpus(spark, tables_dir)

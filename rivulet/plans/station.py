@@ -311,6 +311,19 @@ def station_status_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
                             & ~F.col("estado").eqNullSafe(F.col("previous_estado")))
 
 
+def station_full_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unbroken runs of days on which a station had no free dock.
+
+    Full days that follow each other share the difference between date and row number.
+    """
+    from pyspark.sql import Window
+    full = silver_frame(spark, tables_dir).filter(F.col("id").isNotNull() & (F.col("slots_libres") == 0))
+    place = F.row_number().over(Window.partitionBy("id").orderBy("extraction_date"))
+    return (full.withColumn("_run", F.date_sub("extraction_date", place)).groupBy("id", "_run")
+            .agg(F.min("extraction_date").alias("first_date"), F.max("extraction_date").alias("last_date"),
+                 F.count(F.lit(1)).alias("days"), F.max_by("barrio", "extraction_date").alias("barrio")).drop("_run"))
+
+
 def duplicate_observation_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Station-days reported by more than one valid line, with conflict counts."""
     valid = valid_rows(checked(parsed(read_lines(spark, tables_dir))))
