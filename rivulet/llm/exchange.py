@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
 #: Rows are worked on in blocks of about this size.
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 5 << 20
 
 _trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # where the C library has it
 
