@@ -5,10 +5,12 @@ stood before. A sketch takes the few shingles that are smallest under one hash f
 order in the text, so texts with the same sketch tend to agree in long stretches, in order. Many
 sketches make it near certain that similar texts share one.
 
-Texts that are equal word for word are one class from the start. Within a group of classes that share a
-sketch, each is compared with the group's smallest and largest class, never all with all. A comparison
-aligns the shingles of both texts within a band around the diagonal; texts are linked if the aligned
-shingles make up at least ``min_similarity`` of all shingles of both. Groups are what links connect.
+Texts that are equal word for word are one class from the start. All classes that share a sketch are
+candidates. Each is first compared with the smallest and the largest class of the sketch, which connects
+most of them. What is still apart is then compared in blocks, where pairs that are connected already are
+passed over, as they can't change a group. A comparison aligns the shingles of both texts within a band
+around the diagonal; texts are linked if the aligned shingles make up at least ``min_similarity`` of all
+shingles of both. Groups are what links connect.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ from rivulet.session import checkpoint_root
 WORDS = 5
 SKETCHES = 20
 MINIMA = 4
+BLOCK = 1024
+BLOCK_BYTES = 4 << 20
 _SEEDS = np.random.default_rng(71).integers(1, 1 << 63, (2, SKETCHES)).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -129,23 +133,123 @@ def _comparison(min_similarity: float):
     return compare
 
 
-def _links(docs: DataFrame, sketched: DataFrame, text: str, min_similarity: float) -> DataFrame:
-    """Pairs of wordings that are similar enough, among those that share a sketch."""
-    held = sketched.filter("wording IS NOT NULL").groupBy("wording").agg(F.first("keys").alias("keys")).select(
-        "wording", F.explode("keys").alias("key"))
-    shared = held.groupBy("key").agg(F.min("wording").alias("least"), F.max("wording").alias("most")).filter("least != most")
+def _bodies(docs: DataFrame, text: str, asked: DataFrame) -> DataFrame:
+    """One text for each of the wordings asked for."""
+    return (docs.select(wording(F.col(text)).alias("wording"), F.col(text).alias("body")).join(asked, "wording", "left_semi")
+            .groupBy("wording").agg(F.min("body").alias("body")))
+
+
+def _first_links(docs: DataFrame, held: DataFrame, shared: DataFrame, text: str, min_similarity: float) -> DataFrame:
+    """Links of each wording with the smallest and the largest one that share a sketch with it."""
     pairs = (
         held.join(shared, "key")
         .select("wording", F.explode(F.array("least", "most")).alias("other")).filter("wording != other")
         .select(F.least("wording", "other").alias("a"), F.greatest("wording", "other").alias("b")).distinct().checkpoint())
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("wording")).distinct()
-    texts = (docs.select(wording(F.col(text)).alias("wording"), F.col(text).alias("body")).join(asked, "wording", "left_semi")
-             .groupBy("wording").agg(F.min("body").alias("body")))
+    texts = _bodies(docs, text, pairs.select(F.explode(F.array("a", "b")).alias("wording")).distinct())
     both = (pairs.join(texts.select(F.col("wording").alias("a"), F.col("body").alias("left")), "a")
             .join(texts.select(F.col("wording").alias("b"), F.col("body").alias("right")), "b"))
     return both.filter(_comparison(min_similarity)("left", "right") > 0).select("a", "b")
 
 
+def shared_counts(found: list[np.ndarray]) -> np.ndarray:
+    """For every two texts the number of shingles they share, in whatever order."""
+    everything = np.concatenate(found)
+    order = np.argsort(everything, kind="stable")
+    owner = np.repeat(np.arange(len(found)), [len(f) for f in found])[order]
+    _, column, times = np.unique(everything[order], return_inverse=True, return_counts=True)
+    repeated = times[column] > 1
+    owner, column = owner[repeated], (np.cumsum(times > 1) - 1)[column[repeated]]
+    counts, width = np.zeros((len(found), len(found)), np.int32), 4096
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+        a, b = np.searchsorted(column, [start, start + width])
+        holds = np.zeros((len(found), width), np.float32)
+        holds[owner[a:b], column[a:b] - start] = 1
+        counts += (holds @ holds.T).astype(np.int32)
+    return counts
+
+
+def connecting_links(found: list[np.ndarray], parts: np.ndarray, slots: np.ndarray, min_similarity: float) -> list[tuple[int, int]]:
+    """Links that connect texts of different parts; with two slots, only between the slots."""
+    sizes = np.array([len(f) for f in found])
+    needed = min_similarity * (sizes[:, None] + sizes) / (1 + min_similarity)
+    counts = shared_counts(found)
+    open_pairs = np.triu((counts >= needed) & (parts[:, None] != parts), 1)
+    if (slots != slots[0]).any():
+        open_pairs &= slots[:, None] != slots
+    left, right = np.nonzero(open_pairs)
+    links, parts = [], parts.copy()
+    for k in np.argsort(-counts[left, right], kind="stable"):
+        a, b = left[k], right[k]
+        if parts[a] != parts[b] and alignment(found[a], found[b], min_similarity):
+            links.append((a, b))
+            parts[parts == parts[b]] = parts[a]
+    return links
+
+
+def _apart(crowded: DataFrame, joined: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Members of crowded sketches with their components, and the sketches whose members aren't all connected.
+
+    Of sketches with the same members one is enough. ``top`` is the component with most members.
+    """
+    members = (crowded.join(joined.withColumnRenamed("node", "wording"), "wording", "left")
+               .withColumn("component", F.coalesce("component", "wording")))
+    parts = members.groupBy("key", "component").agg(
+        F.count("*").alias("n"), F.sum("size").alias("size"), F.expr("bit_xor(xxhash64(wording))").alias("mark"))
+    slots = lambda n, size: F.greatest(F.ceil(n / BLOCK), F.ceil(size / BLOCK_BYTES)).cast("int")
+    biggest = F.max(F.struct("n", "component", "size"))
+    sketches_apart = (
+        parts.groupBy("key").agg(biggest.alias("top"), F.sum("n").alias("n"), F.sum("size").alias("size"),
+                                 F.expr("bit_xor(mark)").alias("mark"), F.count("*").alias("parts"))
+        .filter("parts > 1").groupBy("mark", "n").agg(F.min(F.struct("key", "top", "size")).alias("one"))
+        .select("one.key", F.col("one.top.component").alias("top"), slots(F.col("one.top.n"), F.col("one.top.size")).alias("top_slots"),
+                slots(F.col("n") - F.col("one.top.n"), F.col("one.size") - F.col("one.top.size")).alias("rest_slots")))
+    return members, sketches_apart.checkpoint()
+
+
+def _block_links(docs: DataFrame, members: DataFrame, apart: DataFrame, text: str, min_similarity: float, among_rest: bool) -> DataFrame:
+    """Links between the largest component of a sketch and the rest, and, if asked for, among the rest."""
+    placed = members.join(apart, "key")
+    rest, spot = F.col("component") != F.col("top"), F.xxhash64("wording")
+    first = F.lit(0) if among_rest else F.col("rest_slots")
+    placed = placed.select(
+        "key", "wording", "component",
+        F.when(rest, F.pmod(spot, "rest_slots")).otherwise(F.col("rest_slots") + F.pmod(spot, "top_slots")).cast("int").alias("slot"),
+        F.explode(F.when(rest, F.sequence(first, F.col("rest_slots") + F.col("top_slots") - 1))
+                  .otherwise(F.sequence(F.lit(0), F.col("rest_slots") - 1))).alias("with"))
+    texts = _bodies(docs, text, placed.select("wording").distinct())
+
+    def compare(block: pa.Table) -> pa.Table:
+        nodes, parts, slots = (block[c].to_numpy() for c in ("wording", "component", "slot"))
+        links = []
+        if (parts != parts[0]).any():
+            found = [shingles(words) for words in _per_text(block["body"].combine_chunks())]
+            links = connecting_links(found, parts, slots, min_similarity)
+        return pa.table({"a": pa.array([nodes[a] for a, _ in links], pa.int64()), "b": pa.array([nodes[b] for _, b in links], pa.int64())})
+
+    return (placed.join(texts, "wording").withColumns({"low": F.least("slot", "with"), "high": F.greatest("slot", "with")})
+            .groupBy("key", "low", "high").applyInArrow(compare, "a long, b long"))
+
+
+def _connected(docs: DataFrame, sketched: DataFrame, text: str, min_similarity: float) -> DataFrame:
+    """Components of wordings, linked wherever two that share a sketch are similar enough."""
+    held = sketched.filter("wording IS NOT NULL").groupBy("wording").agg(F.first("keys").alias("keys"), F.max("size").alias("size")).select(
+        "wording", "size", F.explode("keys").alias("key"))
+    shared = held.groupBy("key").agg(
+        F.min("wording").alias("least"), F.max("wording").alias("most"), F.count("*").alias("n")).filter("least != most")
+    links = _first_links(docs, held, shared, text, min_similarity).checkpoint()
+    joined = components(links)
+    crowded = held.join(shared.filter("n > 3").select("key"), "key", "left_semi").checkpoint()  # up to three are all compared by now
+    for among_rest in (False, True):
+        members, apart = _apart(crowded, joined)
+        if not among_rest:  # in large sketches, growing the largest component first leaves less to compare
+            apart = apart.filter("rest_slots > 1")
+        if apart.isEmpty():
+            continue
+        links = links.unionByName(_block_links(docs, members, apart, text, min_similarity, among_rest)).checkpoint()
+        joined = components(links)
+    return joined
+
+
 def group_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", min_similarity: float = 0.8) -> DataFrame:
     """One row per document: its key, ``group_id``, ``group_size`` and ``kept``.
 
@@ -155,9 +259,9 @@ def group_near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text",
     table gives an empty result.
     """
     checkpoint_root(docs.sparkSession)
-    sketched = (docs.select(F.col(key).alias("key"), _sketch(F.col(text)).alias("found"))
-                .select("key", "found.wording", "found.keys").checkpoint())
-    joined = components(_links(docs, sketched, text, min_similarity)).select(F.col("node").alias("wording"), "component")
+    sketched = (docs.select(F.col(key).alias("key"), F.octet_length(F.col(text)).alias("size"), _sketch(F.col(text)).alias("found"))
+                .select("key", "size", "found.wording", "found.keys").checkpoint())
+    joined = _connected(docs, sketched, text, min_similarity).select(F.col("node").alias("wording"), "component")
     placed = sketched.select("key", "wording").join(joined, "wording", "left").withColumn("component", F.coalesce("component", "wording"))
     first = F.min(F.struct(F.col("key").isNull().alias("no_key"), F.col("key").alias("group_id"), F.col("wording").alias("chosen")))
     groups = placed.filter("component IS NOT NULL").groupBy("component").agg(first.alias("first"), F.count("*").alias("group_size"))

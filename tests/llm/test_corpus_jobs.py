@@ -57,6 +57,22 @@ def test_near_copies(docs):
     assert left.columns == docs.columns and {r["doc_id"] for r in left.collect()} == set(got) - {24, 25}
 
 
+def test_copies_that_only_resemble_the_original_are_one_group(spark):
+    """300 made-up copies with five other words each: 0.84 like the original, 0.71 like each other."""
+    rng = random.Random(8)
+    original = [rng.randrange(10**9) for _ in range(300)]
+    texts = [original]
+    for _ in range(300):
+        copy = list(original)
+        for place in range(10, 285, 55):
+            copy[place + rng.randrange(40)] = rng.randrange(10**9)
+        texts.append(copy)
+    first, one, other = (near_text.shingles(np.array(t, np.uint64)) for t in texts[:3])
+    assert near_text.alignment(first, one, 0.8) and not near_text.alignment(one, other, 0.8)
+    rows = spark.createDataFrame([(i, " ".join(f"w{n}" for n in t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {r["group_size"] for r in near_text.group_near_copies(rows).collect()} == {301}
+
+
 def test_alignment_respects_order():
     a = np.arange(1, 101, dtype=np.uint64)
     assert near_text.alignment(a, a, 0.8) == 1
