@@ -23,10 +23,14 @@ SOURCE_EXPONENT = 0.7
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language and fill in missing languages."""
+    """Drop documents without a recognisable language and fill in missing languages.
+
+    If no document names its language, none can be learnt, and all texts that hold a letter stay.
+    """
     model = language.train_language(docs)
     found = docs.withColumn("_found", language.predict_language(model, docs))
-    return (found.filter(F.col("_found.score") >= MIN_LANGUAGE_SCORE)
+    recognised = F.col("_found.score") >= MIN_LANGUAGE_SCORE if model.languages else F.col("text").rlike(r"\p{L}")
+    return (found.filter(recognised)
             .withColumn("lang", F.coalesce("lang", "_found.lang")).drop("_found"))
 
 

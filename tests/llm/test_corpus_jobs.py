@@ -8,7 +8,9 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from rivulet.llm import decontaminate, language, licenses, mixing, near_text, near_vectors, perplexity, quality, repeats, url_rules
 from rivulet.llm.workers import ship_package
 
@@ -129,6 +131,12 @@ def test_languages_and_quality(docs):
     assert min(scores[i] for i in range(12)) > max(scores[i] for i in range(12, 24))
 
 
+def test_documents_stay_if_no_language_can_be_learnt(spark, docs):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    left = by_id(corpus_pipeline.keep_known_languages(spark, unlabelled, ""))
+    assert set(left) == {*range(26), 29} and {r["lang"] for r in left.values()} == {"und"}
+
+
 def test_likelihoods(docs):
     rows = perplexity.score_texts(docs, docs["doc_id"] < 20).collect()
     tokens = {r["doc_id"]: [*re.findall(r"[^\x20\x09-\x0D]+", r["text"] or ""), None] for r in rows}
