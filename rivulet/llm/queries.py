@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.llm import decontaminate, language, licenses, mixing, near_text, near_vectors, perplexity, quality, repeats, url_rules
+from rivulet.llm import alignment, decontaminate, language, licenses, mixing, near_text, near_vectors, perplexity, quality, repeats, shards, url_rules
 from rivulet.llm.workers import ship_package
 from rivulet.session import table_path
 
@@ -18,6 +18,8 @@ URL_RULES = (
 )
 #: Sources in name order weigh one, two and three parts in turn.
 SOURCE_WEIGHTS = (1.0, 2.0, 3.0)
+#: Shards that documents are dealt over.
+SHARDS = 40
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -102,3 +104,17 @@ def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of near-equal embeddings within each label, and which one to keep."""
     return near_vectors.group_near_vectors(read(spark, tables_dir, "embeddings"))
+
+
+def tokenizer_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How two tokenizers cut each document, and how usual the token pairs are that this links."""
+    bytes_file, pieces_file = (alignment.tokenizer_path(name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    aligned = alignment.align_texts(read(spark, tables_dir, "documents"), bytes_file, pieces_file)
+    digest = F.when(F.col("n_a") > 0, F.sha2(F.col("groups").cast("binary"), 256)).otherwise("")
+    return alignment.add_pair_counts(aligned.withColumn("groups_sha256", digest).drop("groups"), alignment.piece_count(pieces_file))
+
+
+def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A shard and slot for each document; the shards have equally many documents."""
+    placed = shards.place_texts(read(spark, tables_dir, "documents"), SHARDS)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
