@@ -182,30 +182,49 @@ def bronze_batch(parsed_df: DataFrame) -> DataFrame:
     return parsed_df.withColumn("ingest_date", F.to_date(F.col("_ingest_ts")))
 
 
+BRONZE_ORDER = ("_ts", "_batch_id", "_file", "_line", "_ingest_ts", "_source_file",
+                "barrio", "estado", "slots_libres", "extraction_date", "ingest_date")
+
+
+def _newest_bronze(rows: DataFrame) -> DataFrame:
+    """One all-text row per (id, date): the newest, then the last of its files and lines."""
+    return latest_by_key(rows, ["id", "_date"], BRONZE_ORDER,
+                         columns=[*layers.BRONZE_COLUMNS, "_ts", "_file", "_line"]).select(*layers.BRONZE_COLUMNS)
+
+
+def _batch_rows(batch: DataFrame) -> DataFrame:
+    order_cols = {"_ts": F.col("_ingest_ts"), "_date": F.col("extraction_date"),
+                  "_file": F.col("file_name"), "_line": F.col("line_no")}
+    return layers.as_bronze_text(batch.withColumns(order_cols), extra=list(order_cols))
+
+
+def _stored_rows(text: DataFrame) -> DataFrame:
+    typed = layers.bronze_typed(text.select(*layers.BRONZE_COLUMNS), keep_raw=True)
+    return typed.select(
+        *[F.col(c) for c in layers.BRONZE_COLUMNS if c not in ("_ingest_ts", "extraction_date", "ingest_date")],
+        F.col("_ingest_ts").alias("_ts"), F.col("extraction_date").alias("_date"),
+        F.lit(None).cast("string").alias("_file"), F.lit(None).cast("long").alias("_line"),
+        F.col("_raw_ts").alias("_ingest_ts"), F.col("_raw_date").alias("extraction_date"),
+        F.col("_raw_ingest_date").alias("ingest_date"))
+
+
+def newest_of_batch(batch: DataFrame) -> DataFrame:
+    """The batch's last row per (id, extraction_date), rendered as bronze text."""
+    return _newest_bronze(_batch_rows(batch))
+
+
+def newest_stored(text: DataFrame) -> DataFrame:
+    """An older bronze table reduced to its newest row per (id, extraction_date)."""
+    return _newest_bronze(_stored_rows(text))
+
+
 def merge_bronze(prior_text: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Upsert a batch into bronze: per (id, extraction_date) the newest row wins.
 
-    Order: ``_ingest_ts``, then ``_batch_id``, then the batch's (file_name, line_no).
     Prior rows keep their stored text; batch rows are rendered as bronze text.
     """
-    order_cols = {"_ts": F.col("_ingest_ts"), "_date": F.col("extraction_date"),
-                  "_file": F.col("file_name"), "_line": F.col("line_no")}
-    batch_rows = layers.as_bronze_text(batch.withColumns(order_cols), extra=list(order_cols))
-    combined = batch_rows
-    if prior_text is not None:
-        typed = layers.bronze_typed(prior_text.select(*layers.BRONZE_COLUMNS), keep_raw=True)
-        prior_rows = typed.select(
-            *[F.col(c) for c in layers.BRONZE_COLUMNS if c not in ("_ingest_ts", "extraction_date", "ingest_date")],
-            F.col("_ingest_ts").alias("_ts"), F.col("extraction_date").alias("_date"),
-            F.lit(None).cast("string").alias("_file"), F.lit(None).cast("long").alias("_line"),
-            F.col("_raw_ts").alias("_ingest_ts"), F.col("_raw_date").alias("extraction_date"),
-            F.col("_raw_ingest_date").alias("ingest_date"))
-        combined = union_evolving(batch_rows, prior_rows)
-    order = ["_ts", "_batch_id", "_file", "_line", "_ingest_ts", "_source_file",
-             "barrio", "estado", "slots_libres", "extraction_date", "ingest_date"]
-    merged = latest_by_key(combined, ["id", "_date"], order,
-                           columns=[*layers.BRONZE_COLUMNS, "_ts", "_file", "_line"])
-    return merged.select(*layers.BRONZE_COLUMNS)
+    rows = _batch_rows(batch)
+    return _newest_bronze(rows if prior_text is None else union_evolving(rows, _stored_rows(prior_text)))
 
 
 def bronze_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
