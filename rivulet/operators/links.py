@@ -35,7 +35,7 @@ def alias_table(pub: DataFrame) -> DataFrame:
     resolved = F.array_join(resolve_segments(folder, _segments(raw_slug)), "/")
     alias_rows = aliases.select(F.when(relative, resolved).otherwise(raw_slug).alias("alias_slug"),
                                 "slug", "simple_slug")
-    perma = pub.filter(F.col("permalink").isNotNull()).select(
+    perma = pub.filter(F.col("permalink") != "").select(
         F.col("permalink").alias("alias_slug"), "slug", "simple_slug")
     return alias_rows.unionByName(perma).distinct()
 
@@ -117,11 +117,14 @@ def broken_links(links: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def backlinks(pub: DataFrame, targets: DataFrame) -> DataFrame:
-    """(slug, source_slug, source_title): published notes linking to each published note."""
+    """(slug, source_slug, source_title): published notes linking to each published note.
+
+    Notes that share a slug count one by one, so a pair of slugs can repeat.
+    """
     sources = pub.select("path", F.col("slug").alias("source_slug"), F.col("title").alias("source_title"))
     notes = pub.select("slug", F.col("simple_slug").alias("target"))
     return (targets.join(sources, "path").join(notes, "target")
-            .select("slug", "source_slug", "source_title").distinct())
+            .select("slug", "source_slug", "source_title"))
 
 
 def graph_edges(pub: DataFrame, targets: DataFrame, tags: DataFrame, show_tags: bool = True,

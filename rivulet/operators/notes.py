@@ -23,12 +23,11 @@ MODIFIED_KEYS = ("modified", "lastmod", "updated", "last-modified")
 PUBLISHED_KEYS = ("published", "publishDate", "date")
 # Reading speed for the reading-time estimate, in words per minute.
 WORDS_PER_MINUTE = 200
-# Date-time layouts accepted in front matter (all read as UTC unless an offset is given).
-DATE_LAYOUTS = ("yyyy-MM-dd'T'HH:mm:ss.SSSXXX", "yyyy-MM-dd'T'HH:mm:ssXXX",
-                "yyyy-MM-dd'T'HH:mm:ss.SSS", "yyyy-MM-dd'T'HH:mm:ss", "yyyy-MM-dd'T'HH:mmXXX",
-                "yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd HH:mm", "yyyy-MM-dd",
-                "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "yyyy-MM-dd HH:mm:ss.SSSSSS",
-                "yyyy-MM-dd'T'HH:mm:ssXX", "yyyy-MM-dd'T'HH:mm:ss.SSSXX", "yyyy-MM-dd HH:mm:ssXXX", "yyyy-MM-dd HH:mm:ssXX")
+# Date-time layouts accepted in front matter (read as UTC unless an offset is given).
+DATE_LAYOUTS = ("yyyy-MM-dd'T'HH:mm[:ss][.SSSSSS][XXX]", "yyyy-MM-dd HH:mm[:ss][.SSSSSS][XXX]", "yyyy-MM-dd")
+# Marks that stand for a piece of code while markup is removed; Unicode reserves them for such uses.
+CODE_START, CODE_END = "\ufdd0", "\ufdd1"
+CODE = r"(?m)^[ \t]*```[^\n]*\n[\s\S]*?^[ \t]*```[ \t]*$|(`+)[^`\n](?:[^\n]*?[^`\n])?\1(?!`)"
 
 
 def with_keys(files: DataFrame) -> DataFrame:
@@ -139,7 +138,9 @@ def _candidate(fm: Column, keys: Sequence[str]) -> Column:
 
 def parse_note_time(text: Column) -> Column:
     """Front-matter date text as a UTC timestamp; null when it does not parse."""
-    t = F.trim(text)
+    t = F.regexp_replace(F.trim(text), r"(:\d{2}\.\d{6})\d+", "$1")  # finer than a timestamp holds
+    t = F.regexp_replace(t, r"(:\d{2}(?:\.\d+)?) ?([+-]\d{2}):?(\d{2})$", "$1$2:$3")
+    t = F.regexp_replace(t, r"(:\d{2}(?:\.\d+)?) ?([+-]\d{2})$", "$1$2:00")
     return F.coalesce(*[F.try_to_timestamp(t, F.lit(f)) for f in DATE_LAYOUTS])
 
 
@@ -207,19 +208,44 @@ def outline(notes: DataFrame, max_depth: int = 3, min_entries: int = 1) -> DataF
                     "text", "anchor"))
 
 
-def plain_text(notes: DataFrame) -> DataFrame:
-    """Plain text of each note: markup removed, HTML-escaped, with word count and minutes."""
-    body = F.col("body")
-    t = F.regexp_replace(body, r"!?\[\[([^\[\]|#]*)(#[^\[\]|]*)?\|([^\[\]]*)\]\]", "$3")
+def _code_aside(body: Column) -> tuple[Column, Column]:
+    """The body with a numbered mark for each piece of code, and the pieces without their fences."""
+    clean = F.regexp_replace(body, f"[{CODE_START}{CODE_END}]", "")
+    pieces = F.transform(F.regexp_extract_all(clean, F.lit(CODE), 0), lambda code: F.when(
+        F.ltrim(code).startswith("```") & code.contains("\n"), F.regexp_replace(code, r"^[^\n]*\n|[^\n]*$", ""))
+        .otherwise(F.regexp_replace(code, r"^`+|`+$", "")))
+    parts = F.split(F.regexp_replace(clean, CODE, CODE_START), CODE_START)
+    marked = F.transform(parts, lambda part, i: F.when(i == 0, part).otherwise(
+        F.concat(F.lit(CODE_START), (i - 1).cast("string"), F.lit(CODE_END), part)))
+    return F.array_join(marked, ""), pieces
+
+
+def _code_back(text: Column, pieces: Column) -> Column:
+    """Put each piece of code in the place of its mark."""
+    parts = F.transform(F.split(text, CODE_START), lambda part, i: F.when(i == 0, part).otherwise(F.concat(
+        F.get(pieces, F.substring_index(part, CODE_END, 1).try_cast("int")), F.substring_index(part, CODE_END, -1))))
+    return F.array_join(parts, "")
+
+
+def without_markup(body: Column) -> Column:
+    """Text of a Markdown body as a reader sees it; code stays as written, without its fences."""
+    t, code = _code_aside(body)
+    t = F.regexp_replace(t, r"!?\[\[([^\[\]|#]*)(#[^\[\]|]*)?\|([^\[\]]*)\]\]", "$3")
     t = F.regexp_replace(t, r"!?\[\[([^\[\]|#]*)(#[^\[\]|]*)?\]\]", "$1")
     t = F.regexp_replace(t, r"!?\[([^\[\]]*)\]\([^()]*\)", "$1")
-    t = F.regexp_replace(t, r"(?m)^#{1,6}[ \t]+", "")
+    t = F.regexp_replace(t, r"(?m)^[ \t]*(?:([-*_])(?:[ \t]*\1){2,}[ \t]*$|(?:>[ \t]?)+)", "")
+    t = F.regexp_replace(t, r"(?m)^[ \t]*(?:[-*+]|\d{1,9}[.)])[ \t]+(?:\[[ xX]\][ \t]+)?|^#{1,6}[ \t]+", "")
     t = F.regexp_replace(t, r"(?m)[ \t]\^[A-Za-z0-9-]+$", "")
-    t = F.regexp_replace(t, r"(?m)^```[^\n]*$|`", "")
     t = F.regexp_replace(t, r"</?[A-Za-z][^<>\n]*>|<!--[\s\S]*?-->", "")
-    # emphasis marks stand at the edge of a word; inside one they belong to it
-    t = F.regexp_replace(t, r"(?<![\p{L}\p{N}/])[*_~]{1,3}(?=\S)|(?<=\S)[*_~]{1,3}(?![\p{L}\p{N}/])", "")
+    for _ in range(3):  # emphasis can stand in emphasis; a mark without its partner is text
+        t = F.regexp_replace(t, r"(?<![\p{L}\p{N}*_~/])(\*{1,3}|_{1,3}|~~)(?=[^\s*_~]|[*_~]+[^\s*_~])([^\n]*?\S)\1(?![\p{L}\p{N}*_~])", "$2")
     t = F.regexp_replace(t, r"https?://([^\s/]+)(/[^\s?#]*)?[^\s]*", "$1$2")
+    return _code_back(t, code)
+
+
+def plain_text(notes: DataFrame) -> DataFrame:
+    """Plain text of each note: markup removed, HTML-escaped, with word count and minutes."""
+    t = without_markup(F.col("body"))
     t = F.trim(F.regexp_replace(t, r"\s+", " "))
     escaped = t
     for char, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ('"', "&quot;"), ("'", "&#039;")):
