@@ -141,5 +141,6 @@ def predict_language(model: LanguageModel, docs: DataFrame, text: str = "text")
         names = pa.array(shared.value.languages).take(pa.array(best))
         return pa.StructArray.from_arrays([names, pa.array(scores[np.arange(len(best)), best])], names=["lang", "score"])
 
+    predict = predict.asNondeterministic()  # or a filter on the result would run the model a second time
     unknown = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"))
     return F.when(F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)), predict(F.col(text))).otherwise(unknown)

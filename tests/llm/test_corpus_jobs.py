@@ -163,3 +163,9 @@ def test_empty_tables(spark, docs):
     assert repeats.remove_repeats(none).count() == perplexity.score_texts(none, none["doc_id"] > 0).count() == 0
     assert near_text.drop_near_copies(none).count() == mixing.draw_mix(none, mixing.cycling_weights([1])).count() == 0
     assert language.train_language(none).languages == []
+
+
+def test_language_model_runs_once_per_document(spark, docs):
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1 and kept.columns == docs.columns
