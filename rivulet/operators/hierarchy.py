@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rivulet.functions import text as tx
+from rivulet.operators.ranking import add_row_numbers
 
 BASE_URL = "https://example.org/site/"
 
@@ -179,6 +180,8 @@ def explorer_order(nodes: DataFrame, hidden: str = "tags", by: str = "name",
                    dates: DataFrame | None = None) -> DataFrame:
     """Rank siblings: folders first, then natural name order, then node; hides a folder tree.
 
+    A folder may hold most of all notes: its children are ranked by many tasks.
+
     ``by="date"`` ranks files newest first (folders keep name order) and needs
     ``dates`` with (node, modified) for file nodes.
     """
@@ -189,8 +192,9 @@ def explorer_order(nodes: DataFrame, hidden: str = "tags", by: str = "name",
         order.append(F.when(~F.col("is_folder"), F.col("modified")).desc_nulls_last())
     elif by != "name":
         raise ValueError(f"unknown order {by}")
-    w = Window.partitionBy("parent").orderBy(*order, natural_key(F.col("name")), F.col("node"))
-    return visible.select("node", "parent", F.row_number().over(w).cast("int").alias("rank"))
+    keyed = visible.withColumn("_name", natural_key(F.col("name")))
+    numbered = add_row_numbers(keyed, ["parent"], [*order, F.col("_name"), F.col("node")], "_number")
+    return numbered.select("node", "parent", (F.col("_number") + 1).cast("int").alias("rank"))
 
 
 def folder_dates(pub: DataFrame, nodes: DataFrame, dates: DataFrame, run_ts) -> DataFrame:

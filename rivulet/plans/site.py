@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from rivulet.functions import text as tx
 from rivulet.operators import changes as ch
 from rivulet.operators import embeds as em
+from rivulet.operators import graph
 from rivulet.operators import hierarchy as hi
 from rivulet.operators import links as lk
 from rivulet.operators import notes as nt
@@ -265,6 +266,20 @@ def node_degree(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lk.node_degree(Corpus(spark, tables_dir).edges)
 
 
+def local_graphs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The local graph of every page: the edges among it and the nodes one hop away."""
+    c = Corpus(spark, tables_dir)
+    edges = lk.graph_edges(c.pub, c.targets("shortest"), c.tags)
+    return graph.local_graphs(edges, c.pub.select(F.col("simple_slug").alias("page")))
+
+
+def note_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PageRank of every published note over the links between notes."""
+    c = Corpus(spark, tables_dir)
+    links = lk.graph_edges(c.pub, c.targets("shortest"), c.tags, show_tags=False)
+    return graph.importance(links, c.pub.select(F.col("simple_slug").alias("slug")))
+
+
 def orphan_notes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Published notes with no link edge to or from another note."""
     c = Corpus(spark, tables_dir)
