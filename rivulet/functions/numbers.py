@@ -22,8 +22,13 @@ def truncated_long(text: Column) -> Column:
     """The literal's value truncated toward zero as a bigint, or null if it does not fit.
 
     Works on the digits, so long fractions cannot round up across an integer: an exponent
-    moves the decimal point, and what stands before the point is the result.
+    moves the decimal point, and what stands before the point is the result. Plain integers,
+    which most texts are, are read directly.
     """
+    return F.when(text.rlike(r"\A-?[0-9]{1,18}\z"), text.try_cast("bigint")).otherwise(_moved_point(text))
+
+
+def _moved_point(text: Column) -> Column:
     whole = F.regexp_extract(text, r"^[+-]?([0-9]*)", 1)
     digits = F.concat(whole, F.regexp_extract(text, r"\.([0-9]*)", 1))
     power = F.regexp_extract(text, r"[eE]([+-]?[0-9]+)$", 1)

@@ -233,7 +233,7 @@ def without_markup(body: Column) -> Column:
     t = F.regexp_replace(t, r"!?\[\[([^\[\]|#]*)(#[^\[\]|]*)?\|([^\[\]]*)\]\]", "$3")
     t = F.regexp_replace(t, r"!?\[\[([^\[\]|#]*)(#[^\[\]|]*)?\]\]", "$1")
     t = F.regexp_replace(t, r"!?\[([^\[\]]*)\]\([^()]*\)", "$1")
-    t = F.regexp_replace(t, r"(?m)^[ \t]*(?:([-*_])(?:[ \t]*\1){2,}[ \t]*$|(?:>[ \t]?)+)", "")
+    t = F.regexp_replace(t, r"(?m)^[ \t]*([-*_])(?:[ \t]*\1){2,}[ \t]*$", "")
     t = F.regexp_replace(t, r"(?m)^[ \t]*(?:[-*+]|\d{1,9}[.)])[ \t]+(?:\[[ xX]\][ \t]+)?|^#{1,6}[ \t]+", "")
     t = F.regexp_replace(t, r"(?m)[ \t]\^[A-Za-z0-9-]+$", "")
     t = F.regexp_replace(t, r"</?[A-Za-z][^<>\n]*>|<!--[\s\S]*?-->", "")

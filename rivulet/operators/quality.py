@@ -27,22 +27,13 @@ def not_in_domain(value: Column, allowed: Sequence[str]) -> Column:
     return ~F.coalesce(value.isin(*allowed), F.lit(False))
 
 
-def not_numeric(text: Column) -> Column:
-    """Fails unless the text is a decimal literal whose truncation fits a bigint."""
-    return truncated_long(text).isNull()
-
-
-def below_zero(text: Column) -> Column:
-    """Fails for numeric text below zero; never together with ``not_numeric``."""
-    return truncated_long(text).isNotNull() & is_negative_literal(text)
-
-
-def station_rules(estado: str = "estado", slots: str = "slots_libres") -> list[tuple[str, Column]]:
-    """The three observation rules, in reason order."""
+def station_rules(estado: str = "estado", slots: str = "slots_libres", value: str = "slots_value") -> list[tuple[str, Column]]:
+    """The three observation rules, in reason order; ``value`` holds the number in ``slots``, or null."""
+    number = F.col(value)
     return [
         (ESTADO_INVALIDO, not_in_domain(F.col(estado), VALID_STATUSES)),
-        (SLOTS_NO_NUMERICO, not_numeric(F.col(slots))),
-        (SLOTS_NEGATIVO, below_zero(F.col(slots))),
+        (SLOTS_NO_NUMERICO, number.isNull()),
+        (SLOTS_NEGATIVO, (number < 0) | ((number == 0) & is_negative_literal(F.col(slots)))),
     ]
 
 
@@ -53,11 +44,9 @@ def reason_column(rules: Sequence[tuple[str, Column]]) -> Column:
 def with_reasons(df: DataFrame, rules: Sequence[tuple[str, Column]] | None = None,
                  slots: str = "slots_libres") -> DataFrame:
     """Add ``_quarantine_reason`` and the typed ``slots_value`` (null unless numeric)."""
-    rules = rules if rules is not None else station_rules(slots=slots)
-    return df.withColumns({
-        "_quarantine_reason": reason_column(rules),
-        "slots_value": truncated_long(F.col(slots)),
-    })
+    typed = df.withColumn("slots_value", truncated_long(F.col(slots)))
+    reasons = reason_column(rules if rules is not None else station_rules(slots=slots))
+    return typed.withColumn("_quarantine_reason", reasons)
 
 
 def valid_rows(checked: DataFrame, slots: str = "slots_libres") -> DataFrame:

@@ -64,6 +64,21 @@ def decoded_file_name(encoded: Column) -> Column:
 END_MARK = "\u2402end-of-line"
 
 
+# Literals that a JSON parser may write differently: exponents, closing zeros, minus zero, many digits.
+REWRITTEN_NUMBER = r"\d[eE]|-0|\.\d*0(?!\d)|\.\d{15}"
+FLAT_OBJECT = r"\A\s*\{(?:[^\"{\[]|\"(?:[^\"\\]|\\.)*+\")*+\z"
+# From the end of the last match on: anything but a number, whole strings included, and the JSON number after it.
+NEXT_NUMBER = r"\G((?:[^\"\d-]|\"(?:[^\"\\]|\\.)*+\")*+)(-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?)(?![\d.eE+-])"
+
+
+def with_exact_numbers(line: Column) -> Column:
+    """Quote the numbers of a flat object where parsing would change how they are written.
+
+    ``3.90`` and ``1e3`` then come back as they stand in the line. Numbers inside nested values don't.
+    """
+    return F.when(line.rlike(REWRITTEN_NUMBER) & line.rlike(FLAT_OBJECT), F.regexp_replace(line, NEXT_NUMBER, '$1"$2"')).otherwise(line)
+
+
 def object_fields(line: Column, fields: Sequence[str]) -> Column:
     """Array parse of the line and an end mark; a valid line yields exactly these two structs.
 
@@ -71,7 +86,7 @@ def object_fields(line: Column, fields: Sequence[str]) -> Column:
     hold a dot. The last field is the end mark's.
     """
     schema = T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in (*fields, END_MARK)]))
-    wrapped = F.concat(F.lit("["), line, F.lit(f',{{"{END_MARK}":"1"}}]'))
+    wrapped = F.concat(F.lit("["), with_exact_numbers(line), F.lit(f',{{"{END_MARK}":"1"}}]'))
     named = ",".join(f"f{i}:string" for i in range(len(fields))) + ("," if fields else "")
     return F.from_json(wrapped, schema, STRICT_JSON).cast(f"array<struct<{named}end:string>>")
 
@@ -89,7 +104,7 @@ def parse_lines(lines: DataFrame, fields: Sequence[str] = PAYLOAD_FIELDS,
                 keep: Sequence[str] = ("file_name", "line_no", "arrived_at")) -> DataFrame:
     """Parsed objects of a line table: ``keep`` columns plus one text column per field.
 
-    Numbers and booleans become their JSON text; null or missing fields are null.
+    Numbers and booleans stay as written; null or missing fields are null.
     The parse runs once per line: the array sits below a generator, so the filter on
     its size is not re-evaluated against a second copy of ``from_json``.
     """

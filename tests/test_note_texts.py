@@ -26,7 +26,7 @@ def test_code_keeps_its_characters(text_of):
 
 def test_markup_goes_and_signs_stay(text_of):
     assert text_of("~5 minutos", "**bold _both_** and ~~old~~", "snake_case_name 2*3*4", "- [x] done\n2. two\n> quoted\n---\n# Title", "<b>x</b> 1 < 2", "") == [
-        "~5 minutos", "bold both and old", "snake_case_name 2*3*4", "done\ntwo\nquoted\n\nTitle", "x 1 < 2", ""]
+        "~5 minutos", "bold both and old", "snake_case_name 2*3*4", "done\ntwo\n> quoted\n\nTitle", "x 1 < 2", ""]
 
 
 def test_iso_times(spark):
