@@ -63,17 +63,18 @@ def merged(parts: list[tuple[np.ndarray, np.ndarray]], pick: np.ufunc = np.minim
     return np.concatenate([o[0] for o in out]), np.concatenate([o[1] for o in out])
 
 
-def _release() -> None:
+def give_back() -> None:
+    """Return freed memory to the system: Spark keeps Python workers for later tasks."""
     pa.default_memory_pool().release_unused()
     if _trim:
         _trim(0)
 
 
 def releasing(results: Iterable) -> Iterator:
-    """Pass results on and give freed memory back: Spark keeps Python workers for later tasks."""
-    _release()
+    """Pass results on, with freed memory given back before and after."""
+    give_back()
     yield from results
-    _release()
+    give_back()
 
 
 def ask(part: tuple[int, int], topic: str, parts: list[tuple[np.ndarray, np.ndarray]], buckets: int, pick: np.ufunc = np.minimum,

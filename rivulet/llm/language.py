@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rivulet.llm import text as tx
+from rivulet.llm.exchange import give_back, releasing
 from rivulet.llm.ftrl import Ftrl, counted, softmax
 from rivulet.llm.sampling import chosen_rows, in_one_partition
 
@@ -104,7 +105,7 @@ def _fitter(idf: np.ndarray, languages: list[str]):
         best = min(np.geomspace(0.2, 5, 65), key=loss)
         yield pa.RecordBatch.from_pydict({"weights": [(weights * idf[:, None]).astype(np.float32).tobytes()], "temperature": [float(best)]})
 
-    return fit
+    return lambda batches: releasing(fit(batches))
 
 
 def train_language(rows: DataFrame, text: str = "text", label: str = "lang", key: str = "doc_id",
@@ -117,7 +118,7 @@ def train_language(rows: DataFrame, text: str = "text", label: str = "lang", key
     languages = [r[0] for r in known.select(label).distinct().orderBy(label).collect()]
     if not languages:
         return LanguageModel([], np.zeros((FEATURES, 0), np.float32))
-    counts = (known.select(text).mapInArrow(_count_texts, "feature int, texts long")
+    counts = (known.select(text).mapInArrow(lambda batches: releasing(_count_texts(batches)), "feature int, texts long")
               .groupBy("feature").agg(F.sum("texts").alias("texts")).toPandas())
     held = np.zeros(FEATURES)
     held[counts["feature"]] = counts["texts"]
@@ -139,6 +140,7 @@ def predict_language(model: LanguageModel, docs: DataFrame, text: str = "text")
         scores = shared.value.scores(texts)
         best = scores.argmax(axis=1)
         names = pa.array(shared.value.languages).take(pa.array(best))
+        give_back()
         return pa.StructArray.from_arrays([names, pa.array(scores[np.arange(len(best)), best])], names=["lang", "score"])
 
     predict = predict.asNondeterministic()  # or a filter on the result would run the model a second time

@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from rivulet.llm import text as tx
 from rivulet.llm.components import components
+from rivulet.llm.exchange import give_back
 from rivulet.llm.frames import pack, unpack
 from rivulet.session import checkpoint_root
 
@@ -121,6 +122,7 @@ def _sketch(texts: pa.Array) -> pa.Array:
     for words in _per_text(texts):
         numbers.append(_wording(words))
         keys.append(sketches(shingles(words)).view(np.int64) if len(words) else None)
+    give_back()
     return pa.StructArray.from_arrays([pa.array(numbers, pa.int64()), pa.array(keys, pa.list_(pa.int64()))], names=["wording", "keys"])
 
 

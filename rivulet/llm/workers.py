@@ -29,3 +29,14 @@ def ship_package(spark: SparkSession) -> None:
                     out.write(path, os.path.relpath(path, os.path.dirname(top)))
     sc.addPyFile(archive)
     _shipped.add(sc.applicationId)
+
+
+#: Rows that go to a Python worker at a time. Documents are long, and each batch is held several times over.
+BATCH_ROWS = 1000
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Let tasks send documents to Python in smaller batches than Spark's default of 10,000 rows."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= BATCH_ROWS:
+        spark.conf.set(name, BATCH_ROWS)
