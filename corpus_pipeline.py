@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rivulet.llm import decontaminate, language, mixing, near_text, repeats
 from rivulet.llm.queries import read
+from rivulet.llm.workers import small_batches
 from rivulet.session import work_folder
 
 #: A document stays if some language is at least this likely; texts without a letter have none.
@@ -27,6 +28,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
     If no document names its language, none can be learnt, and all texts that hold a letter stay.
     """
+    small_batches(spark)
     model = language.train_language(docs)
     found = docs.withColumn("_found", language.predict_language(model, docs))
     recognised = F.col("_found.score") >= MIN_LANGUAGE_SCORE if model.languages else F.col("text").rlike(r"\p{L}")
@@ -36,11 +38,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near copies."""
+    small_batches(spark)
     return near_text.drop_near_copies(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages that stand in earlier documents; documents of which nothing is left go."""
+    small_batches(spark)
     found = repeats.remove_repeats(docs)
     return (found.filter(F.col("kept_text").rlike(r"\S") | (F.col("n_removed") == 0))
             .withColumns({"text": F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text")),
@@ -50,6 +54,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
+    small_batches(spark)
     return decontaminate.drop_leaks(docs, read(spark, tables_dir, "benchmark"))
 
 
