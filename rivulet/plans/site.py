@@ -18,6 +18,7 @@ from rivulet.operators import changes as ch
 from rivulet.operators import embeds as em
 from rivulet.operators import graph
 from rivulet.operators import hierarchy as hi
+from rivulet.operators import ignores
 from rivulet.operators import links as lk
 from rivulet.operators import notes as nt
 from rivulet.operators import search as se
@@ -159,6 +160,11 @@ def corpus_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nt.corpus_listing(files(spark, tables_dir)).select("path", "slug", "is_note", "has_text")
 
 
+def ignored_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files that the corpus's own .gitignore files keep off the site, with the deciding rule."""
+    return ignores.ignored_files(files(spark, tables_dir).select("path"), spark.read.parquet(table_path(tables_dir, "ignore_files")))
+
+
 def file_slugs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """URL key and simple slug of every file."""
     return nt.with_keys(files(spark, tables_dir)).select("path", "slug", "simple_slug")
