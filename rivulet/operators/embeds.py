@@ -5,7 +5,8 @@ heading to the next heading of the same or a higher level: for every level L, on
 over the headings of level <= L gives each level-L heading its end, so no pairs of headings
 are formed. Its text is then cut from the target's body. A block is the first line ending
 in its ``^id``. Code is part of the text, but holds no headings or blocks. Resolution is
-one level deep and text only; a target or anchor that does not exist stays unresolved.
+text only; a target or anchor that does not exist stays unresolved. Embeds inside embedded
+text are filled in rounds.
 """
 
 from __future__ import annotations
@@ -15,8 +16,10 @@ from pyspark.sql import functions as F
 
 from rivulet.functions import text as tx
 from rivulet.operators.notes import anchor_of
+from rivulet.session import checkpoint_root
 
 HEADING = r"^(#{1,6})[ \t]+(.*?)[ \t]*#*[ \t]*$"
+EMBED = r"!\[\[([^\[\]|#]*)(#[^\[\]|]*)?(?:\|[^\[\]]*)?\]\]"
 BLOCK_ID = r"[ \t]\^([A-Za-z0-9-]+)[ \t]*$"
 
 
@@ -92,6 +95,45 @@ def resolve_embeds(embeds: DataFrame, targets: DataFrame) -> DataFrame:
     return out.select("path", "pos", "target_slug", "anchor", kind.alias("kind"), content.alias("content"))
 
 
+def expand_nested(filled: DataFrame, marks: DataFrame) -> DataFrame:
+    """Fill the embeds inside embedded text, and those inside them, to any depth.
+
+    ``filled`` comes from :func:`resolve_embeds`; ``marks`` tells where the embeds of each note lead:
+    (simple_slug, target, anchor, target_slug), with ``target`` as written. Every piece of text is put
+    together once, as soon as all pieces in it are complete, so there are as many rounds as levels. What
+    then remains embeds itself in the end: there the embeds that close the circle stay as written.
+    """
+    checkpoint_root(filled.sparkSession)
+    key = lambda slug, anchor: F.to_json(F.array(slug, F.coalesce(anchor, F.lit(""))))
+    filled = filled.withColumn("_piece", key(F.col("target_slug"), F.col("anchor"))).checkpoint()
+    pieces = filled.filter("content is not null").groupBy("_piece", "target_slug").agg(F.min("content").alias("text"))
+    mark = F.get(F.regexp_extract_all("text", F.lit(EMBED), 0), F.col("i"))
+    parts = (pieces.select("_piece", "target_slug", "text", F.posexplode(F.split("text", EMBED)).alias("i", "before"))
+             .select("_piece", F.col("target_slug").alias("simple_slug"), "i", "before", F.coalesce(mark, F.lit("")).alias("mark")))
+    named = parts.select("*", F.trim(F.regexp_extract("mark", EMBED, 1)).alias("target"),
+                         F.regexp_replace(F.regexp_extract("mark", EMBED, 2), "^#+", "").alias("anchor"))
+    leads = marks.select("simple_slug", "target", F.coalesce("anchor", F.lit("")).alias("anchor"), key(F.col("target_slug"), F.col("anchor")).alias("inner"))
+    known = pieces.select(F.col("_piece").alias("inner"))
+    parts = (named.join(leads.distinct().join(known, "inner", "left_semi"), ["simple_slug", "target", "anchor"], "left")
+             .select("_piece", "i", "before", "mark", "inner").checkpoint())
+
+    def joined(rows: DataFrame) -> DataFrame:
+        both = F.concat("before", F.coalesce("inner_text", "mark"))
+        whole = F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("i", both.alias("t")))), lambda p: p["t"]), "")
+        return rows.groupBy("_piece").agg(whole.alias("full"), F.count_if(F.col("inner").isNotNull() & F.col("inner_text").isNull()).alias("missing"))
+
+    done = filled.sparkSession.createDataFrame([], "_piece string, full string")
+    while True:
+        texts = done.select(F.col("_piece").alias("inner"), F.col("full").alias("inner_text"))
+        rest = joined(parts.join(done, "_piece", "left_anti").join(texts, "inner", "left")).checkpoint()
+        complete = rest.filter("missing = 0").select("_piece", "full")
+        if complete.isEmpty():
+            break
+        done = done.unionByName(complete)
+    return (filled.join(done.unionByName(rest.select("_piece", "full")), "_piece", "left")
+            .select("path", "pos", "target_slug", "anchor", "kind", F.coalesce("full", "content").alias("content")))
+
+
 def broken_anchors(links: DataFrame, targets: DataFrame) -> DataFrame:
     """Links ``(path, pos, kind, target_slug, anchor)`` to a target note that lacks the heading or block."""
     anchor = F.when(F.col("kind") == "markdown", tx.uri_decode(F.col("anchor"))).otherwise(F.col("anchor"))

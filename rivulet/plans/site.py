@@ -108,7 +108,7 @@ class Corpus:
         found = lk.resolve_links(links.filter(F.col("class") == "internal"), self.known, "shortest", keep=("pos",))
         return (links.join(found.withColumnRenamed("target", "_found"), ["path", "pos"], "left")
                 .withColumn("target_slug", F.when(F.col("class") == "same-page", F.col("simple_slug")).otherwise(F.col("_found")))
-                .select("path", "pos", "kind", "is_embed", "class", "anchor", "target_slug"))
+                .select("path", "pos", "kind", "is_embed", "class", "simple_slug", "target", "anchor", "target_slug"))
 
     @property
     def bodies(self) -> DataFrame:
@@ -236,8 +236,8 @@ def broken_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 def embed_resolve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Embeds of published notes filled with the target note, section or block."""
     c = Corpus(spark, tables_dir)
-    embeds = c.link_places.filter(F.col("is_embed") & (F.col("kind") == "wiki") & (F.col("class") == "internal"))
-    return em.resolve_embeds(embeds.select("path", "pos", "target_slug", "anchor"), c.bodies)
+    embeds = c.link_places.filter(F.col("is_embed") & (F.col("kind") == "wiki") & (F.col("class") == "internal")).checkpoint()
+    return em.expand_nested(em.resolve_embeds(embeds.select("path", "pos", "target_slug", "anchor"), c.bodies), embeds)
 
 
 def broken_anchors(spark: SparkSession, tables_dir: str) -> DataFrame:
