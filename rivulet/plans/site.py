@@ -13,7 +13,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rivulet.functions import text as tx
 from rivulet.operators import changes as ch
 from rivulet.operators import embeds as em
 from rivulet.operators import graph
