@@ -1,11 +1,13 @@
 """Find groups of near-equal embedding vectors by refining a graph of nearest neighbours (NN-descent).
 
 Vectors with the same direction bits under a few random projections make up the first neighbour lists.
-Then neighbours of neighbours are compared round by round, and each vector keeps the nearest. After
-each round an audit compares some vectors with all others; rounds go on until it finds (almost) no
-unknown link. Links at or above the threshold connect vectors into groups. A list of fixed length can't
-hold all links of a vector in a large group, so in the end lists are enlarged to the whole group, whose
-members are compared in blocks and only counted, never listed in pairs.
+Then neighbours of neighbours are compared round by round, and each vector keeps the nearest. Links at or
+above the threshold connect vectors into groups. The list of a vector in a tight group is soon full of its own
+group, so it is enlarged by as many places for vectors outside the group; these find the links between groups.
+Each round also draws new projections, so pairs that shared no direction bits before get another chance. After
+each round an audit compares one vector of some groups with all vectors; rounds go on until it finds (almost)
+no unknown link. In the end the members of each group are compared in blocks and only counted, never listed
+in pairs.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ NEIGHBOURS = 8
 TABLES = 6
 BLOCK = 512
 AUDITED = 256
-MAX_ROUNDS = 8
+MAX_ROUNDS = 24
 _EDGES = "node long, other long, cosine double"
 
 
@@ -44,20 +46,30 @@ def _usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def _nearest(nodes: np.ndarray, rows: np.ndarray, most: int) -> pa.Table:
-    """The nearest ``most`` others of each row."""
+def _nearest(nodes: np.ndarray, rows: np.ndarray, groups: np.ndarray, most: int) -> pa.Table:
+    """The nearest ``most`` others of each row, and as many outside its group."""
     cosine = rows @ rows.T
     np.fill_diagonal(cosine, -2)
     most = min(most, len(nodes) - 1)
-    near = np.argpartition(-cosine, most - 1, axis=1)[:, :most] if most else np.zeros((len(nodes), 0), int)
-    return pa.table({"node": np.repeat(nodes, most), "other": nodes[near].ravel(),
-                     "cosine": np.take_along_axis(cosine, near, 1).ravel()})
+    parts = []
+    for outside in (False, True) if most and len(np.unique(groups)) < len(nodes) else (False,):
+        if outside:
+            cosine[groups[:, None] == groups[None, :]] = -2
+        near = np.argpartition(-cosine, most - 1, axis=1)[:, :most] if most else np.zeros((len(nodes), 0), int)
+        found = np.take_along_axis(cosine, near, 1).ravel()
+        real = found > -1.5
+        parts.append(pa.table({"node": np.repeat(nodes, most)[real], "other": nodes[near].ravel()[real], "cosine": found[real]}))
+    return pa.concat_tables(parts)
 
 
-def _first_lists(nodes: DataFrame) -> DataFrame:
+def _direction_bits(nodes: DataFrame) -> int:
+    """How many bits leave about half a block of vectors to each key, in the largest kind."""
+    largest = nodes.groupBy("kind").count().agg(F.max("count")).first()[0] or 0
+    return max(0, math.ceil(math.log2(max(1, largest / (BLOCK / 2)))))
+
+
+def _drawn_lists(nodes: DataFrame, bits: int, number: int) -> DataFrame:
     """Neighbours among vectors that share direction bits; crowded blocks are dealt into smaller ones."""
-    kinds = nodes.groupBy("kind").count().agg(F.count("*"), F.sum("count"), F.max("count")).first()
-    bits = max(0, math.ceil(math.log2(max(1, (kinds[2] or 0) / (BLOCK / 2)))))
 
     @F.arrow_udf(T.ArrayType(T.LongType()))
     def direction(vectors: pa.Array) -> pa.Array:
@@ -65,53 +77,61 @@ def _first_lists(nodes: DataFrame) -> DataFrame:
         keys = np.zeros((len(vectors), TABLES), np.int64)
         for size in np.unique(lengths):  # one kind has one length, a batch may hold several kinds
             chosen = np.flatnonzero(lengths == size)
-            planes = np.random.default_rng(size).standard_normal((size, TABLES * bits))
+            planes = np.random.default_rng([size, number]).standard_normal((size, TABLES * bits))
             signs = (_matrix(vectors.take(pa.array(chosen))) @ planes > 0).reshape(len(chosen), TABLES, bits)
             keys[chosen] = signs @ (1 << np.arange(bits)) if bits else 0
         return pa.array(list(keys), pa.list_(pa.int64()))
 
-    dealt = nodes.select("node", "kind", "vector", F.posexplode(direction("vector")).alias("table", "key"))
+    dealt = nodes.select("node", "kind", "group", "vector", F.posexplode(direction("vector")).alias("table", "key"))
     crowd = dealt.groupBy("kind", "table", "key").count()
     slots = F.ceil(F.col("count") / BLOCK)
-    blocks = dealt.join(crowd, ["kind", "table", "key"]).withColumn("slot", F.pmod(F.xxhash64("node", "table"), slots))
+    blocks = dealt.join(crowd, ["kind", "table", "key"]).withColumn("slot", F.pmod(F.xxhash64("node", "table", F.lit(number)), slots))
 
     def compare(block: pa.Table) -> pa.Table:
-        return _nearest(block["node"].to_numpy(), _matrix(block["vector"]), NEIGHBOURS)
+        return _nearest(block["node"].to_numpy(), _matrix(block["vector"]), block["group"].to_numpy(), NEIGHBOURS)
 
     return blocks.groupBy("kind", "table", "key", "slot").applyInArrow(compare, _EDGES)
 
 
-def _keep_nearest(edges: DataFrame) -> DataFrame:
-    order = Window.partitionBy("node").orderBy(F.desc("cosine"), "other")
-    return (edges.groupBy("node", "other").agg(F.max("cosine").alias("cosine"))
+def _keep_nearest(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The nearest entries of each list, with as many places inside the vector's group as outside (``inside``)."""
+    own, others = nodes.select("node", "group"), nodes.select(F.col("node").alias("other"), F.col("group").alias("other_group"))
+    order = Window.partitionBy("node", "inside").orderBy(F.desc("cosine"), "other")
+    return (edges.groupBy("node", "other").agg(F.max("cosine").alias("cosine")).join(own, "node").join(others, "other")
+            .select("node", "other", "cosine", (F.col("group") == F.col("other_group")).alias("inside"))
             .withColumn("place", F.row_number().over(order)).filter(F.col("place") <= NEIGHBOURS).drop("place"))
 
 
 def _descend(lists: DataFrame, nodes: DataFrame) -> DataFrame:
     """Compare the neighbours of every vector with each other, in both directions of the lists."""
-    back = lists.select(F.col("other").alias("node"), F.col("node").alias("other"), "cosine")
-    order = Window.partitionBy("node").orderBy(F.xxhash64("node", "other"))
+    back = lists.select(F.col("other").alias("node"), F.col("node").alias("other"), "inside")
+    order = Window.partitionBy("node", "inside").orderBy(F.xxhash64("node", "other"))
     back = back.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= NEIGHBOURS).drop("place")
-    around = (lists.unionByName(back).select("node", "other").distinct()
-              .join(nodes.select(F.col("node").alias("other"), F.col("vector").cast("array<float>").alias("vector")), "other")
-              .groupBy("node").agg(F.collect_list("other").alias("others"), F.collect_list("vector").alias("vectors")))
+    around = (lists.select("node", "other").unionByName(back.select("node", "other")).distinct()
+              .join(nodes.select(F.col("node").alias("other"), "group", F.col("vector").cast("array<float>").alias("vector")), "other")
+              .groupBy("node").agg(F.collect_list("other").alias("others"), F.collect_list("group").alias("groups"),
+                                    F.collect_list("vector").alias("vectors")))
 
     @F.arrow_udf(T.ArrayType(T.StructType([T.StructField("node", T.LongType()), T.StructField("other", T.LongType()),
                                            T.StructField("cosine", T.DoubleType())])))
-    def compare(others: pa.Array, vectors: pa.Array) -> pa.Array:
+    def compare(others: pa.Array, groups: pa.Array, vectors: pa.Array) -> pa.Array:
         found, sizes = [], [0]
         for k in range(len(others)):
-            found.append(_nearest(others[k].values.to_numpy(), _matrix(vectors[k].values), 3))
+            found.append(_nearest(others[k].values.to_numpy(), _matrix(vectors[k].values), groups[k].values.to_numpy(), 3))
             sizes.append(sizes[-1] + len(found[-1]))
         flat = pa.concat_tables(found).combine_chunks().to_struct_array()
         return pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), flat.combine_chunks() if isinstance(flat, pa.ChunkedArray) else flat)
 
-    return around.select(F.explode(compare("others", "vectors")).alias("edge")).select("edge.*")
+    return around.select(F.explode(compare("others", "groups", "vectors")).alias("edge")).select("edge.*")
 
 
 def _audit(nodes: DataFrame, min_cosine: float, number: int) -> DataFrame:
-    """All links of some vectors, found by comparing them with every vector."""
-    asked = nodes.orderBy(F.xxhash64("node", F.lit(number))).limit(AUDITED).collect()
+    """All links (node, other) of some vectors ``other``, found by comparing them with every vector.
+
+    Each group, single vectors included, gives one vector at most, so a large group can't hide the small ones.
+    """
+    drawn = nodes.groupBy("group").agg(F.min_by(F.struct("node", "kind", "vector"), F.xxhash64("node", F.lit(number))).alias("one"))
+    asked = drawn.orderBy(F.xxhash64("group", F.lit(number))).limit(AUDITED).select("one.*").collect()
     by_kind: dict[int, tuple[list, list]] = {}
     for row in asked:
         ids, vectors = by_kind.setdefault(row["kind"], ([], []))
@@ -161,8 +181,9 @@ def group_near_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "embe
     Vectors are linked if their ``group`` values are equal and their cosine, in double precision, is at
     least ``min_cosine``. ``component_id`` is the smallest key that links lead to. Rows whose group is null or
     whose vector is null, empty, zero or not finite link with nothing. Repeated vectors are compared once and
-    count as links of each other. Vectors of different lengths are never linked. Rounds stop once the audit
-    knows ``min_recall`` of the links it finds. An empty table gives an empty result.
+    count as links of each other. Vectors of different lengths are never linked. Rounds stop once they join hardly any
+    groups and ``min_recall`` of the audited vectors' links are known, averaged over the vectors that have links; if
+    ``MAX_ROUNDS`` rounds don't get there, an error is raised. An empty table gives an empty result.
     """
     checkpoint_root(rows.sparkSession)
     doubles = F.col(vector).cast("array<double>")
@@ -172,21 +193,32 @@ def group_near_vectors(rows: DataFrame, key: str = "vec_id", vector: str = "embe
                         F.when(valid, F.xxhash64(F.col(group), doubles)).alias("node")).checkpoint()
     nodes = named.filter("node IS NOT NULL").groupBy("node").agg(
         F.first("kind").alias("kind"), F.first("vector").alias("vector"), F.count("*").alias("copies")).checkpoint()
-    lists, audited = _keep_nearest(_first_lists(nodes)).checkpoint(), None
+    bits, total = _direction_bits(nodes), nodes.count()
+    joined = rows.sparkSession.createDataFrame([], "node long, component long")
+    unknown, lists, n_groups = joined.toDF("node", "other"), None, total
     for number in range(MAX_ROUNDS):
-        lists = _keep_nearest(lists.unionByName(_descend(lists, nodes))).checkpoint()
-        links = lists.filter(F.col("cosine") >= min_cosine - 1e-5).select("node", "other")
-        links = _exact(links, nodes, min_cosine)
-        found = _audit(nodes, min_cosine, number).checkpoint()
-        audited = found if audited is None else audited.unionByName(found)
+        grouped = nodes.join(joined, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component").checkpoint()
+        edges = _drawn_lists(grouped, bits, number)
+        if lists is not None:
+            edges = edges.unionByName(_descend(lists, grouped)).unionByName(lists.drop("inside"))
+        lists = _keep_nearest(edges, grouped).checkpoint()
+        likely = lists.filter(~F.col("inside") & (F.col("cosine") >= min_cosine - 1e-5)).select("node", "other")
+        links = _exact(likely, nodes, min_cosine).unionByName(unknown).unionByName(joined.toDF("node", "other"))
         joined = components(links, "node", "other").checkpoint()
-        known = (found.join(joined, "node", "left")
+        found = (_audit(grouped, min_cosine, number).join(joined, "node", "left")
                  .join(joined.select(F.col("node").alias("other"), F.col("component").alias("same")), "other", "left")
-                 .agg(F.count("*"), F.count_if(F.col("component") == F.col("same"))).first())
-        if known[1] >= min_recall * known[0]:
+                 .select("node", "other", F.coalesce(F.col("component") == F.col("same"), F.lit(False)).alias("known")).checkpoint())
+        recall = found.groupBy("other").agg(F.avg(F.col("known").cast("int")).alias("share")).agg(F.avg("share")).first()[0]
+        unknown = found.filter(~F.col("known")).select("node", "other")
+        before, n_groups = n_groups, total - joined.filter("node != component").count()
+        settled = (before - n_groups) * 1000 <= before
+        if (recall is None or recall >= min_recall) and (settled or n_groups == total):
             break
-    if known[1] < known[0]:  # what the audits have found counts too
-        joined = components(links.unionByName(audited), "node", "other").checkpoint()
+    else:
+        if recall is not None and recall < min_recall:
+            raise RuntimeError(f"only {recall:.3f} of the audited vectors' links are known after {MAX_ROUNDS} rounds")
+    if not unknown.isEmpty():  # what the last audit has found counts too
+        joined = components(unknown.unionByName(joined.toDF("node", "other")), "node", "other").checkpoint()
     counted = _count_links(nodes.join(joined, "node"), min_cosine)
     placed = named.select("key", "node").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
     least = placed.filter("component IS NOT NULL").groupBy("component").agg(F.min("key").alias("least"))

@@ -158,6 +158,29 @@ def test_near_vectors(spark):
     assert all(got[i] == (0, i, True) for i in range(61, 66))
 
 
+def test_linked_clusters_equal_brute_force(spark, monkeypatch):
+    """Pairs of tight clusters, each larger than a neighbour list, that are linked with each other; the audit sees few."""
+    monkeypatch.setattr(near_vectors, "AUDITED", 4)
+    rng, rows = np.random.default_rng(5), []
+    unit = lambda v: v / np.linalg.norm(v)
+    for _ in range(40):
+        centre, side = unit(rng.standard_normal(32)), unit(rng.standard_normal(32))
+        for shift in (0.0, 0.3):
+            rows += [unit(centre + shift * side + 0.01 * rng.standard_normal(32)) for _ in range(12)]
+    rows += [unit(rng.standard_normal(32)) for _ in range(1000)]
+    near = np.array(rows) @ np.array(rows).T >= 0.93
+    least = np.arange(len(rows))
+    while True:
+        lower = np.array([least[n].min() for n in near])
+        if (lower == least).all():
+            break
+        least = lower
+    table = spark.createDataFrame([(i, r.tolist(), 1) for i, r in enumerate(rows)], "vec_id long, embedding array<double>, label int")
+    got = {r["vec_id"]: (r["n_links"], r["component_id"]) for r in near_vectors.group_near_vectors(table).collect()}
+    assert got == {i: (near[i].sum() - 1, least[i]) for i in range(len(rows))}
+    assert near_vectors.group_near_vectors(table.limit(0)).count() == 0
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert repeats.remove_repeats(none).count() == perplexity.score_texts(none, none["doc_id"] > 0).count() == 0
