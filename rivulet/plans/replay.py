@@ -149,11 +149,11 @@ def replay_runs(spark: SparkSession, lines: DataFrame, runs: list, paths) -> Dat
     replay restarts at the first unfinished run. Returns the metrics of every run.
     """
     from rivulet.plans.batch import run_batch
-    from rivulet.streaming.upsert import path_exists
 
     done_path = paths.bronze.rstrip("/").rsplit("/", 1)[0] + "/_replay_done"
+    marks = spark._jvm.org.apache.hadoop.fs.Path(done_path)
     done = set()
-    if path_exists(spark, done_path):
+    if marks.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marks):
         done = {r["batch_id"] for r in spark.read.parquet(done_path).select("batch_id").collect()}
     metrics = []
     for r in sorted(runs, key=lambda r: (r["started_us"], r["batch_id"])):
