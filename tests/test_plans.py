@@ -39,6 +39,11 @@ def test_site_plans(spark, sf_small, name):
     assert not any(op in plan for op in FORBIDDEN), plan
 
 
+def test_field_names_are_gathered_without_sorting_the_lines(spark, sf_small):
+    scan = plan_text(drops.first_places(station.read_lines(spark, sf_small))).rpartition("Exchange")[2]
+    assert "HashAggregate" in scan and "Sort" not in scan, scan
+
+
 def test_scan_prunes_and_pushes(spark, sf_small):
     plan = plan_text(station.drop_parse(spark, sf_small))
     assert "PushedFilters: [IsNotNull(file_name), StringEndsWith(file_name,.json)]" in plan
