@@ -44,6 +44,11 @@ def test_field_names_are_gathered_without_sorting_the_lines(spark, sf_small):
     assert "HashAggregate" in scan and "Sort" not in scan, scan
 
 
+def test_repeated_station_days_are_counted_without_copies_of_the_lines(spark, sf_small):
+    plan = plan_text(station.duplicate_observation_keys(spark, sf_small))
+    assert "Expand" not in plan, plan
+
+
 def test_scan_prunes_and_pushes(spark, sf_small):
     plan = plan_text(station.drop_parse(spark, sf_small))
     assert "PushedFilters: [IsNotNull(file_name), StringEndsWith(file_name,.json)]" in plan
