@@ -1,9 +1,9 @@
 """Embed resolution: fill ``![[target]]``, ``![[target#heading]]`` and ``![[target#^block]]``.
 
 Only headings and block ids of the target bodies become rows. A section runs from its
-heading to the next heading of the same or a higher level: for every level L, one window
-over the headings of level <= L gives each level-L heading its end, so no pairs of headings
-are formed. Its text is then cut from the target's body. A block is the first line ending
+heading to the next heading of the same or a higher level: one window, from the last heading
+up, keeps for every level L the nearest heading of level <= L, so no pairs of headings are
+formed and each body is read once. Its text is then cut from the target's body. A block is the first line ending
 in its ``^id``. Code is part of the text, but holds no headings or blocks. Resolution is
 text only; a target or anchor that does not exist stays unresolved. Embeds inside embedded
 text are filled in rounds.
@@ -43,17 +43,11 @@ def body_marks(targets: DataFrame) -> DataFrame:
         F.when(F.col("line").rlike(BLOCK_ID), F.regexp_extract("line", BLOCK_ID, 1)).alias("block"))
 
 
-def section_ends(marks: DataFrame) -> DataFrame:
-    """(simple_slug, idx, anchor, end) for every heading: the index of the next heading of the
-    same or a higher level, null if there is none."""
-    heads = marks.filter(F.col("level").isNotNull()).select("simple_slug", "idx", "level", "anchor")
-    w = Window.partitionBy("simple_slug").orderBy("idx")
-    ends = None
-    for lvl in range(1, 7):
-        upto = heads.filter(F.col("level") <= lvl).withColumn("end", F.lead("idx").over(w))
-        own = upto.filter(F.col("level") == lvl).select("simple_slug", "idx", "anchor", "end")
-        ends = ends.unionByName(own) if ends else own
-    return ends
+def with_section_ends(marks: DataFrame) -> DataFrame:
+    """Add ``end`` to every heading: the index of the next heading of the same or a higher level, null if there is none."""
+    below = Window.partitionBy("simple_slug").orderBy(F.desc("idx")).rowsBetween(Window.unboundedPreceding, -1)
+    ends = [F.last(F.when(F.col("level") <= level, F.col("idx")), ignorenulls=True).over(below) for level in range(1, 7)]
+    return marks.withColumn("end", F.get(F.array(*ends), F.col("level") - 1))
 
 
 def anchor_key(anchor: Column) -> Column:
@@ -63,15 +57,12 @@ def anchor_key(anchor: Column) -> Column:
 
 def anchor_places(marks: DataFrame) -> DataFrame:
     """(target_slug, _key, start, end, line) of every heading and block; of equal ones the first."""
-    sections = (section_ends(marks).groupBy("simple_slug", "anchor")
-                .agg(F.min(F.struct("idx", "end")).alias("m"))
-                .select(F.col("simple_slug").alias("target_slug"), F.col("anchor").alias("_key"),
-                        F.col("m.idx").alias("start"), "m.end", F.lit(None).cast("string").alias("line")))
-    blocks = (marks.filter(F.col("block").isNotNull()).groupBy("simple_slug", "block")
-              .agg(F.min(F.struct("idx", "line")).alias("m"))
-              .select(F.col("simple_slug").alias("target_slug"), F.concat(F.lit("^"), "block").alias("_key"),
-                      F.col("m.idx").alias("start"), F.lit(None).cast("int").alias("end"), "m.line"))
-    return sections.unionByName(blocks)
+    none = lambda kind: F.lit(None).cast(kind)
+    heading = F.struct(F.col("anchor").alias("_key"), F.col("idx").alias("start"), "end", none("string").alias("line"))
+    block = F.struct(F.concat(F.lit("^"), "block").alias("_key"), F.col("idx").alias("start"), none("int").alias("end"), "line")
+    places = with_section_ends(marks).select(F.col("simple_slug").alias("target_slug"), F.explode(F.array(heading, block)).alias("p"))
+    return (places.filter("p._key is not null").groupBy("target_slug", "p._key")
+            .agg(F.min(F.struct("p.start", "p.end", "p.line")).alias("m")).select("target_slug", "_key", "m.*"))
 
 
 def resolve_embeds(embeds: DataFrame, targets: DataFrame) -> DataFrame:

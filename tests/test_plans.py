@@ -8,6 +8,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from rivulet.operators import embeds
 from rivulet.plans import replay, site, station, station_sql, synth
 from rivulet.sources import drops
 from tests.oracle import assert_same
@@ -49,6 +50,15 @@ def test_repeated_station_days_are_counted_without_copies_of_the_lines(spark, sf
     assert "Expand" not in plan, plan
 
 
+def test_anchors_take_each_body_once(spark):
+    text = "# A\n## B\n### C ^c1\n## D\n# A\nx ^c1\n##### E\n### F"  # made up for the test
+    bodies = spark.createDataFrame([("n", text)], "simple_slug string, body string")
+    places = embeds.anchor_places(embeds.body_marks(bodies))
+    assert plan_text(places).count("Generate posexplode") == 1, plan_text(places)
+    assert {(r["_key"], r["start"], r["end"]) for r in places.collect()} == {
+        ("a", 0, 4), ("b", 1, 3), ("c-c1", 2, 3), ("d", 3, 4), ("e", 6, 7), ("f", 7, None), ("^c1", 2, None)}
+
+
 def test_scan_prunes_and_pushes(spark, sf_small):
     plan = plan_text(station.drop_parse(spark, sf_small))
     assert "PushedFilters: [IsNotNull(file_name), StringEndsWith(file_name,.json)]" in plan
