@@ -7,6 +7,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -37,6 +38,14 @@ def by_id(df):
     return {r["doc_id"]: r for r in df.collect()}
 
 
+def test_repeats_are_looked_up_in_even_buckets():
+    words = random.Random(5)
+    texts = [" ".join(str(words.random()) for _ in range(200)) for _ in range(40)]
+    block = repeats._Texts(pa.table({"key": range(40), "row": pa.array([{"text": t} for t in texts])}), "text", 50)
+    sizes = [question[3] for _, question in repeats._Finder(50, 32).first((0, 0), block) if question[1] == "bucket"]
+    assert len(sizes) == 32 and max(sizes) < 2 * sum(sizes) / 32
+
+
 def test_repeats_match_brute_force(docs):
     got, earlier = by_id(repeats.remove_repeats(docs)), set()
     for key, row in sorted(got.items()):
