@@ -121,8 +121,9 @@ def expand_nested(filled: DataFrame, marks: DataFrame) -> DataFrame:
         if complete.isEmpty():
             break
         done = done.unionByName(complete)
-    return (filled.join(done.unionByName(rest.select("_piece", "full")), "_piece", "left")
-            .select("path", "pos", "target_slug", "anchor", "kind", F.coalesce("full", "content").alias("content")))
+    # Only the places of the embeds go through the join: a text may be embedded in very many notes.
+    return (filled.drop("content").join(done.unionByName(rest.select("_piece", "full")), "_piece", "left")
+            .select("path", "pos", "target_slug", "anchor", "kind", F.col("full").alias("content")))
 
 
 def broken_anchors(links: DataFrame, targets: DataFrame) -> DataFrame:

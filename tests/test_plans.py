@@ -4,6 +4,7 @@ filters pushed to the scan, and the run replay and synthetic data checked whole.
 from __future__ import annotations
 
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -59,6 +60,16 @@ def test_anchors_take_each_body_once(spark):
         ("a", 0, 4), ("b", 1, 3), ("c-c1", 2, 3), ("d", 3, 4), ("e", 6, 7), ("f", 7, None), ("^c1", 2, None)}
 
 
+def test_embedded_texts_stay_out_of_the_join_with_their_embeds(spark):
+    filled = spark.createDataFrame([("a", 1, "n", None, "document", "text")],  # made up for the test
+                                   "path string, pos int, target_slug string, anchor string, kind string, content string")
+    marks = spark.createDataFrame([], "simple_slug string, target string, anchor string, target_slug string")
+    whole = embeds.expand_nested(filled, marks)
+    steps = [line for line in plan_text(whole).splitlines() if "Scan" not in line]
+    assert not any(re.search(r"(?<!AS )content#", line) for line in steps), steps
+    assert [r["content"] for r in whole.collect()] == ["text"]
+
+
 def test_scan_prunes_and_pushes(spark, sf_small):
     plan = plan_text(station.drop_parse(spark, sf_small))
     assert "PushedFilters: [IsNotNull(file_name), StringEndsWith(file_name,.json)]" in plan
